@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLE_NAMES = ["audit_log", "flow_log", "login_events", "iam_users", "builtin_policies", "account_policies",
@@ -29,6 +30,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm_value(v):
     if v is None:
         return None
+    if isinstance(v, np.generic):
+        v = v.item()
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -41,7 +44,7 @@ def _norm_value(v):
         return v.isoformat()
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x) for x in v)
-    if hasattr(v, "tolist"):
+    if isinstance(v, np.ndarray):
         return tuple(_norm_value(x) for x in v.tolist())
     try:
         if pd.isna(v):
