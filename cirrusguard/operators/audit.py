@@ -69,11 +69,13 @@ def flatten_audit(raw: DataFrame) -> DataFrame:
     return parse_payloads(dedupe_deliveries(raw)).select(*FLAT_COLUMNS)
 
 
-def curate_audit(raw: DataFrame) -> DataFrame:
-    """Raw audit export -> the curated event table (flat fields plus delivery, date and payload validity)."""
+def curate_audit(raw: DataFrame, keep_payload: bool = False) -> DataFrame:
+    """Raw audit export -> the curated event table (flat fields plus delivery, date and payload validity).
+    ``keep_payload`` also keeps the raw ``cloud_trail_event``, which later merges need to pick a winner."""
+    extra = ["cloud_trail_event"] if keep_payload else []
     return (parse_payloads(dedupe_deliveries(raw))
             .withColumn("event_date", F.to_date(F.col("event_time")))
-            .select(*CURATED_COLUMNS))
+            .select(*CURATED_COLUMNS, *extra))
 
 
 def event_hour(events: DataFrame) -> DataFrame:

@@ -25,3 +25,11 @@ TABLE_PROFILE_SQL = " UNION ALL ".join(
     f"(SELECT CAST(count(*) AS INTEGER) FROM (DESCRIBE {name})) AS n_columns, "
     f"(SELECT list(column_name) FROM (DESCRIBE {name})) AS columns"
     for name in PROFILED)
+
+THREAT_ROUTER_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, CASE "
+    f"WHEN (SELECT count(*) FROM (DESCRIBE {name}) WHERE column_name IN ('hour_of_day', 'failed_attempts')) = 2 "
+    f"THEN 'login_classifier' "
+    f"WHEN (SELECT count(*) FROM (DESCRIBE {name}) WHERE column_name IN ('event_name', 'event_time')) = 2 "
+    f"THEN 'audit_rules' ELSE 'unsupported' END AS route"
+    for name in ROUTED)

@@ -22,3 +22,11 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by:
     schema = df.schema
     write_table(df, path, partition_by)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath))
