@@ -6,4 +6,10 @@ configuration snapshots into security findings for a whole fleet of accounts.  E
 layout on disk, ``cirrusguard.streaming`` runs the continuous variants with Structured Streaming.
 """
 
+from cirrusguard.functions.shipping import ship_by_value
+
+# Functions that run inside Spark tasks (pandas UDFs, streaming state, model calls) travel with the task, so
+# executors need no installed copy of this package.
+ship_by_value(__name__)
+
 __all__ = ["session", "schemas", "rules"]

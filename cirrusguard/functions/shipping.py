@@ -1,6 +1,7 @@
-"""Make modules whose functions run inside Spark tasks usable on executors without installing the package.
+"""Make a package whose functions run inside Spark tasks usable on executors without installing it.
 
-Functions of a registered module are serialised by value together with the task, instead of by import path.
+Functions of a registered package (and its submodules) are serialised by value together with the task,
+instead of by import path.
 """
 
 from __future__ import annotations

@@ -18,9 +18,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cirrusguard.functions.shipping import ship_by_value
-
-ship_by_value(__name__)
 
 PROMPT_EXPLAIN = ("Explain to a beginner, in 2 to 3 sentences, the security risk of this cloud identity. "
                   "User: %s. Attached policies: %s. High-risk policies found: %s. Risk level: %s.")

@@ -30,9 +30,6 @@ from pyspark.sql import types as T
 
 from cirrusguard import rules
 from cirrusguard.functions.columns import unit_hash
-from cirrusguard.functions.shipping import ship_by_value
-
-ship_by_value(__name__)
 
 EULER_GAMMA = 0.5772156649
 
