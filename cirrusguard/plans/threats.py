@@ -10,7 +10,7 @@ from cirrusguard import rules, schemas
 from cirrusguard.operators import audit as audit_ops
 from cirrusguard.operators import isolation_forest as iforest
 from cirrusguard.plans.audit import audit_events
-from cirrusguard.session import fresh_dir
+from cirrusguard.session import fresh_dir, materialize
 from cirrusguard.sources import tables
 from cirrusguard.sources.outputs import write_and_read, write_table
 
@@ -27,7 +27,7 @@ def score_events(events: DataFrame, seed: int = rules.FOREST_SEED, contamination
     The exact threshold is computed on the distinct feature vectors weighted by multiplicity; the
     approximate one with a percentile sketch over the rows.
     """
-    featured = audit_ops.audit_features(events)
+    featured = materialize(audit_ops.audit_features(events))
     vectors, _ = iforest.isolation_scores(featured, FEATURES, GROUP, seed=seed)
     if not approximate:
         labelled = iforest.label_vectors(vectors, GROUP, contamination).drop("_weight")
@@ -67,7 +67,7 @@ def breakdown(flagged_labelled: DataFrame) -> DataFrame:
 
 def isolation_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     events = audit_events(spark, data_dir)
-    featured = audit_ops.audit_features(events)
+    featured = materialize(audit_ops.audit_features(events))
     vectors, _ = iforest.isolation_scores(featured, FEATURES, GROUP)
     return featured.join(vectors.drop("_weight"), GROUP + FEATURES).select("event_id", "account_id", "raw_score")
 

@@ -69,3 +69,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     root = checkpoint_root(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
+
+
+def materialize(df):
+    """Cut the lineage of a result that several later steps read: a reliable checkpoint into the shared
+    checkpoint folder, so recomputation and executor loss never repeat the work before it."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
