@@ -42,6 +42,8 @@ def count_rows(df: DataFrame, metric: str) -> DataFrame:
 
 def account_counts(accounts: DataFrame, parts: list[DataFrame], metrics=tuple(METRICS)) -> DataFrame:
     """Wide table: one row per account of ``accounts`` with one 0-filled bigint column per metric."""
+    if not parts:
+        return accounts.select("account_id", *[F.lit(0).cast("long").alias(m) for m in metrics])
     long = reduce(DataFrame.unionByName, parts)
     wide = long.groupBy("account_id").pivot("metric", list(metrics)).agg(F.sum("value"))
     out = accounts.join(wide, "account_id", "left")

@@ -6,8 +6,10 @@ from cirrusguard.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(master="local[4]", shuffle_partitions=8)
+def spark(tmp_path_factory):
+    checkpoints = str(tmp_path_factory.mktemp("checkpoints"))
+    session = build_session(master="local[4]", shuffle_partitions=8,
+                            extra={"spark.checkpoint.dir": checkpoints})
     yield session
 
 
@@ -16,11 +18,12 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
-@pytest.fixture(scope="session")
-def sf001(data_root):
-    return f"{data_root}/sf0.01"
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def table_dir(request, data_root):
+    """The folders whose tables the reference SQL is checked against."""
+    return f"{data_root}/{request.param}"
 
 
 @pytest.fixture(scope="session")
-def sf0001(data_root):
+def small_dir(data_root):
     return f"{data_root}/sf0.001"
