@@ -193,3 +193,21 @@ def first_events(events: DataFrame, n: int = 5, scope: tuple[str, ...] = ("accou
 def event_name_counts(events: DataFrame, scope: tuple[str, ...] = ("account_id",)) -> DataFrame:
     return (events.filter(F.col("event_name").isNotNull())
             .groupBy(*scope, "event_name").agg(F.count(F.lit(1)).alias("n")))
+
+
+def brute_force_bursts(flagged_events: DataFrame, gap_seconds: int = rules.BRUTE_FORCE_WINDOW_SECONDS,
+                       scope: tuple[str, ...] = ("account_id",)) -> DataFrame:
+    """Group each user's flagged logins into bursts: a gap of more than ``gap_seconds`` starts a new burst.
+
+    Works on flagged logins only (a small share of events), ordered per user by time and ``event_id``."""
+    user = [*scope, "user_name"]
+    w = Window.partitionBy(*user).orderBy("event_time", "event_id")
+    gap = epoch_micros(F.col("event_time")) - epoch_micros(F.lag("event_time").over(w))
+    starts = F.coalesce(gap > F.lit(gap_seconds * MICROS_PER_SECOND), F.lit(True)).cast("int")
+    numbered = (flagged_events.withColumn("_start", starts)
+                .withColumn("burst", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    return (numbered.groupBy(*user, "burst").agg(
+        F.min("event_time").alias("burst_start"), F.max("event_time").alias("burst_end"),
+        F.count(F.lit(1)).alias("flagged_logins"), F.count_distinct("source_ip").alias("source_addresses"),
+        F.min_by("event_id", F.struct("event_time", "event_id")).alias("first_event_id"))
+        .withColumn("burst", F.col("burst").cast("int")))

@@ -89,3 +89,16 @@ def latest_sample(lines: DataFrame, streams: int = 5, per_stream: int = 200) ->
               .withColumn("line_rank", F.row_number().over(newest))
               .filter(F.col("line_rank") <= per_stream))
     return ranked.join(kept, ["log_group", "log_stream"])
+
+
+def sensitive_port_rejects(flows: DataFrame, ports=rules.DANGEROUS_PORTS) -> DataFrame:
+    """Rejected flows aimed at a dangerous service port, per account, source and port.
+
+    The port list is a constant array, so matching is a row-local lookup with no join."""
+    catalogue = F.map_from_arrays(F.array(*[F.lit(str(p)) for p, _ in ports]),
+                                  F.array(*[F.lit(name) for _, name in ports]))
+    return (flows.filter((F.col("action") == F.lit(REJECT)) & F.col("dst_port").isNotNull())
+            .withColumn("service", F.element_at(catalogue, F.col("dst_port")))
+            .filter(F.col("service").isNotNull())
+            .groupBy("account_token", "src_ip", "dst_port", "service")
+            .agg(F.count(F.lit(1)).alias("rejected_attempts")))

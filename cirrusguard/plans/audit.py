@@ -63,6 +63,13 @@ def brute_force_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.brute_force_users(brute_force_events(spark, data_dir))
 
 
+def brute_force_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of flagged console logins per user, with their span, size and number of source addresses."""
+    return ops.brute_force_bursts(brute_force_events(spark, data_dir)).select(
+        "account_id", "user_name", "burst", "burst_start", "burst_end", "flagged_logins", "source_addresses",
+        "first_event_id")
+
+
 def audit_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.first_events(audit_events(spark, data_dir)).select(*ops.FLAT_COLUMNS, "position")
 
@@ -158,3 +165,20 @@ FROM audit_events QUALIFY position <= 5"""
 EVENT_NAME_COUNTS_SQL = f"""WITH {AUDIT_EVENTS_CTE}
 SELECT account_id, event_name, count(*) AS n FROM audit_events WHERE event_name IS NOT NULL
 GROUP BY account_id, event_name"""
+
+BRUTE_FORCE_BURSTS_SQL = f"""WITH {BRUTE_FORCE_CTE},
+logins AS (
+  SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
+                   OR epoch_us(event_time) - epoch_us(lag(event_time) OVER w) > 120000000 THEN 1 ELSE 0 END AS s
+  FROM flagged WHERE brute_force_detected
+  WINDOW w AS (PARTITION BY account_id, user_name ORDER BY event_time, event_id)
+),
+numbered AS (
+  SELECT *, CAST(sum(s) OVER (PARTITION BY account_id, user_name ORDER BY event_time, event_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS burst
+  FROM logins
+)
+SELECT account_id, user_name, burst, min(event_time) AS burst_start, max(event_time) AS burst_end,
+       count(*) AS flagged_logins, count(DISTINCT source_ip) AS source_addresses,
+       arg_min(event_id, (event_time, event_id)) AS first_event_id
+FROM numbered GROUP BY account_id, user_name, burst"""

@@ -35,6 +35,11 @@ def flow_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.flow_summary(flows, ops.port_scanners(flows))
 
 
+def sensitive_port_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected connection attempts to dangerous service ports, per account, source and port."""
+    return ops.sensitive_port_rejects(parsed_flows(spark, data_dir))
+
+
 def flow_latest_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.latest_sample(ops.distinct_lines(tables.flow_log(spark, data_dir))).select(
         "log_group", "log_stream", "line_id", "event_ts", "message", "stream_rank", "line_rank")
@@ -92,3 +97,9 @@ SELECT l.log_group, l.log_stream, l.line_id, l.event_ts, l.message, s.stream_ran
        CAST(row_number() OVER (PARTITION BY l.log_group, l.log_stream ORDER BY l.event_ts DESC, l.line_id DESC) AS INTEGER)
          AS line_rank
 FROM lines l JOIN streams s USING (log_group, log_stream) QUALIFY line_rank <= 200"""
+SENSITIVE_PORT_REJECTS_SQL = f"""WITH {FLOWS_CTE},
+dangerous(port, service) AS (VALUES ('22', 'SSH'), ('23', 'Telnet'), ('3389', 'RDP'), ('3306', 'MySQL'),
+                                    ('5432', 'PostgreSQL'), ('27017', 'MongoDB'), ('6379', 'Redis'))
+SELECT account_token, src_ip, dst_port, service, count(*) AS rejected_attempts
+FROM flows JOIN dangerous ON dst_port = port WHERE action = 'REJECT'
+GROUP BY account_token, src_ip, dst_port, service"""

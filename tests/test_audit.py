@@ -13,7 +13,8 @@ from tests import compare
 from tests.builders import audit_frame, audit_row
 
 ORACLE = ["audit_flatten", "event_hour", "event_flags", "event_rarity", "recent_failed_count", "audit_features",
-          "brute_force_flags", "brute_force_events", "brute_force_users", "audit_preview", "event_name_counts"]
+          "brute_force_flags", "brute_force_events", "brute_force_users", "audit_preview", "event_name_counts",
+          "brute_force_bursts"]
 
 
 @pytest.mark.parametrize("name", ORACLE)
