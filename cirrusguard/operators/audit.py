@@ -34,11 +34,11 @@ def delivery_order() -> F.Column:
     return F.struct(F.col("delivered_at"), F.col("cloud_trail_event").isNull(), F.col("cloud_trail_event"))
 
 
-def dedupe_deliveries(raw: DataFrame) -> DataFrame:
-    """One row per ``event_id``: the copy that was delivered first."""
-    others = [c for c in raw.columns if c != "event_id"]
+def dedupe_deliveries(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``event_id``: the copy that was delivered first, with ``columns`` (default: all)."""
+    keep = columns or [c for c in raw.columns if c != "event_id"]
     return (raw.groupBy("event_id")
-            .agg(F.min_by(F.struct(*others), delivery_order()).alias("_copy"))
+            .agg(F.min_by(F.struct(*keep), delivery_order()).alias("_copy"))
             .select("event_id", "_copy.*"))
 
 
@@ -65,15 +65,19 @@ def parse_payloads(events: DataFrame) -> DataFrame:
 
 
 def flatten_audit(raw: DataFrame) -> DataFrame:
-    """Raw audit export -> one flat typed row per distinct event (the audit event schema)."""
-    return parse_payloads(dedupe_deliveries(raw)).select(*FLAT_COLUMNS)
+    """Raw audit export -> one flat typed row per distinct event (the audit event schema).
+
+    The payload is parsed before the de-duplication, on the map side, so every later step that reads the
+    flat events reuses one shuffle instead of parsing the JSON again."""
+    return dedupe_deliveries(parse_payloads(raw), FLAT_COLUMNS[1:])
 
 
 def curate_audit(raw: DataFrame, keep_payload: bool = False) -> DataFrame:
     """Raw audit export -> the curated event table (flat fields plus delivery, date and payload validity).
     ``keep_payload`` also keeps the raw ``cloud_trail_event``, which later merges need to pick a winner."""
     extra = ["cloud_trail_event"] if keep_payload else []
-    return (parse_payloads(dedupe_deliveries(raw))
+    columns = [c for c in CURATED_COLUMNS if c not in ("event_id", "event_date")] + extra
+    return (dedupe_deliveries(parse_payloads(raw), columns)
             .withColumn("event_date", F.to_date(F.col("event_time")))
             .select(*CURATED_COLUMNS, *extra))
 

@@ -14,7 +14,7 @@ from cirrusguard.operators import risk as ops
 from cirrusguard.operators import trust as trust_ops
 from cirrusguard.plans.iam import iam_findings
 from cirrusguard.plans.threats import score_events
-from cirrusguard.session import fresh_dir
+from cirrusguard.session import fresh_dir, materialize
 from cirrusguard.sources import tables
 from cirrusguard.sources.outputs import write_and_read, write_table
 
@@ -29,7 +29,9 @@ def fleet_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def module_counts(spark: SparkSession, data_dir: str, with_anomalies: bool) -> DataFrame:
     """Per-account counts of every module's findings (anomalies only when asked: they need the forest)."""
     users = tables.iam_users(spark, data_dir)
-    events = audit_ops.flatten_audit(tables.audit_log(spark, data_dir))
+    # Parsed once: the brute-force rule and the forest both read the flat events.
+    events = materialize(audit_ops.flatten_audit(tables.audit_log(spark, data_dir))) if with_anomalies else \
+        audit_ops.flatten_audit(tables.audit_log(spark, data_dir))
     flagged = audit_ops.brute_force_flags(events)
     brute = flagged.filter(F.col("brute_force_detected"))
     iam = iam_findings(users, tables.managed_policies(spark, data_dir))

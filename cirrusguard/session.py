@@ -70,8 +70,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(root)
 
 
-def materialize(df):
-    """Cut the lineage of a result that several later steps read: a reliable checkpoint into the shared
-    checkpoint folder, so recomputation and executor loss never repeat the work before it."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df, name: str = "stage"):
+    """Cut the lineage of a result that several later steps read: write it as Parquet under the shared
+    checkpoint folder and read it back, so recomputation and executor loss never repeat the work before it, and
+    each later step reads only the columns it needs."""
+    spark = df.sparkSession
+    path = f"{fresh_dir(spark, name)}/data"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
