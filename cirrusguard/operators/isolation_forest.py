@@ -60,38 +60,67 @@ def _group_seed(key_values) -> int:
     return zlib.crc32("\x1f".join("" if v is None else str(v) for v in key_values).encode("utf-8"))
 
 
-def grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> list[tuple]:
-    """Grow one isolation tree on the rows of ``x``; returns node tuples (node, depth, feature, cut, left,
-    right, size), ``feature == -1`` for leaves.  Children always get higher node ids than their parent."""
-    nodes = []
-    stack = [(np.arange(len(x)), 0, 0)]
-    next_id = 1
-    slots: dict[int, tuple] = {}
-    while stack:
-        rows, depth, node_id = stack.pop()
-        size = len(rows)
-        if size <= 1 or depth >= max_depth:
-            slots[node_id] = (node_id, depth, -1, 0.0, -1, -1, size)
-            continue
-        sub = x[rows]
-        lo, hi = sub.min(axis=0), sub.max(axis=0)
-        varying = np.flatnonzero(hi > lo)
-        if varying.size == 0:
-            slots[node_id] = (node_id, depth, -1, 0.0, -1, -1, size)
-            continue
-        f = int(varying[rng.integers(varying.size)])
-        cut = float(rng.uniform(lo[f], hi[f]))
-        if cut <= lo[f]:
-            cut = float((lo[f] + hi[f]) / 2.0)
-        goes_left = sub[:, f] < cut
-        left_id, right_id = next_id, next_id + 1
-        next_id += 2
-        slots[node_id] = (node_id, depth, f, cut, left_id, right_id, size)
-        stack.append((rows[~goes_left], depth + 1, right_id))
-        stack.append((rows[goes_left], depth + 1, left_id))
-    for node_id in sorted(slots):
-        nodes.append(slots[node_id])
-    return nodes
+def grow_forest(x: np.ndarray, psi: int, trees: int, rng: np.random.Generator) -> pd.DataFrame:
+    """Grow ``trees`` isolation trees on ``psi`` rows of ``x`` each, all trees one level at a time.
+
+    A node splits on a random feature that varies among its rows, at a uniform cut between that feature's
+    minimum and maximum, until one row remains or the depth limit ceil(log2 psi) is reached.  Node ids are
+    breadth-first per tree; ``feature == -1`` marks a leaf."""
+    n = len(x)
+    max_depth = int(math.ceil(math.log2(psi))) if psi > 1 else 0
+    samples = [np.sort(rng.choice(n, size=psi, replace=False)) if n > psi else np.arange(n) for _ in range(trees)]
+    rows = np.concatenate(samples)
+    seg = np.repeat(np.arange(trees), [len(smp) for smp in samples])
+    act_tree = np.arange(trees)
+    act_local = np.zeros(trees, dtype=np.int64)
+    next_free = np.ones(trees, dtype=np.int64)
+    levels = []
+    for depth in range(max_depth + 1):
+        n_act = len(act_tree)
+        if n_act == 0:
+            break
+        order = np.argsort(seg, kind="stable")
+        rows, seg = rows[order], seg[order]
+        sizes = np.bincount(seg, minlength=n_act)
+        starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+        xs = x[rows]
+        lo = np.minimum.reduceat(xs, starts, axis=0)
+        hi = np.maximum.reduceat(xs, starts, axis=0)
+        varying = hi > lo
+        n_var = varying.sum(axis=1)
+        splits = (sizes > 1) & (n_var > 0) & (depth < max_depth)
+        pick = np.minimum((rng.random(n_act) * np.maximum(n_var, 1)).astype(np.int64), np.maximum(n_var - 1, 0))
+        feature = np.argmax(np.cumsum(varying, axis=1) > pick[:, None], axis=1)
+        idx = np.arange(n_act)
+        lo_f, hi_f = lo[idx, feature], hi[idx, feature]
+        cut = lo_f + rng.random(n_act) * (hi_f - lo_f)
+        cut = np.where(cut <= lo_f, (lo_f + hi_f) / 2.0, cut)
+        split_ids = np.flatnonzero(splits)
+        split_tree = act_tree[split_ids]
+        # Children ids: two consecutive free ids per splitting node, in order within each tree.
+        rank_in_tree = np.zeros(len(split_ids), dtype=np.int64)
+        if len(split_ids):
+            first = np.concatenate([[True], split_tree[1:] != split_tree[:-1]])
+            group_start = np.maximum.accumulate(np.where(first, np.arange(len(split_ids)), 0))
+            rank_in_tree = np.arange(len(split_ids)) - group_start
+        left = np.full(n_act, -1, dtype=np.int64)
+        left[split_ids] = next_free[split_tree] + 2 * rank_in_tree
+        right = np.where(left >= 0, left + 1, -1)
+        np.add.at(next_free, split_tree, 2)
+        levels.append(pd.DataFrame({
+            "tree": act_tree, "node": act_local, "depth": depth,
+            "feature": np.where(splits, feature, -1), "cut": np.where(splits, cut, 0.0),
+            "left": left, "right": right, "size": sizes}))
+        # Route the rows of splitting nodes to their children; rows of leaves are done.
+        child_of = np.full(n_act, -1, dtype=np.int64)
+        child_of[split_ids] = 2 * np.arange(len(split_ids))
+        keep = splits[seg]
+        rows, seg = rows[keep], seg[keep]
+        goes_right = (x[rows, feature[seg]] >= cut[seg]).astype(np.int64)
+        seg = child_of[seg] + goes_right
+        act_tree = np.repeat(split_tree, 2)
+        act_local = np.stack([left[split_ids], right[split_ids]], axis=1).reshape(-1)
+    return pd.concat(levels, ignore_index=True)
 
 
 def sample_pool(rows: DataFrame, group_cols: list[str], id_col: str, pool_size_per_group, seed: int) -> DataFrame:
@@ -125,18 +154,9 @@ def fit_forest(rows: DataFrame, feature_cols: list[str], group_cols: list[str],
     def grow(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["_u", id_col], kind="mergesort")
         x = pdf[feature_cols].to_numpy(dtype=float).reshape(-1, n_features)
-        n_total = int(pdf["_n"].iloc[0])
-        psi = min(sample, n_total)
-        max_depth = int(math.ceil(math.log2(psi))) if psi > 1 else 0
-        gseed = _group_seed(key)
-        records = []
-        for tree in range(trees):
-            rng = np.random.default_rng([seed, tree, gseed])
-            chosen = rng.choice(len(x), size=psi, replace=False) if len(x) > psi else np.arange(len(x))
-            for node in grow_tree(x[np.sort(chosen)], rng, max_depth):
-                records.append((tree, *node, psi))
-        nodes = pd.DataFrame.from_records(
-            records, columns=["tree", "node", "depth", "feature", "cut", "left", "right", "size", "psi"])
+        psi = min(sample, int(pdf["_n"].iloc[0]))
+        rng = np.random.default_rng([seed, _group_seed(key)])
+        nodes = grow_forest(x, psi, trees, rng).assign(psi=psi)
         for i, c in enumerate(group_cols):
             nodes.insert(i, c, key[i])
         return nodes
@@ -156,30 +176,32 @@ def score_vectors(vectors: DataFrame, forest: DataFrame, feature_cols: list[str]
             return pts.assign(**{score_col: pd.Series(dtype=float)})
         x = pts[feature_cols].to_numpy(dtype=float).reshape(-1, n_features)
         m = len(x)
-        total = np.zeros(m)
         psi = int(nodes["psi"].iloc[0])
-        n_trees = 0
-        for _, tree in nodes.groupby("tree", sort=True):
-            tree = tree.sort_values("node")
-            feature = tree["feature"].to_numpy()
-            cut = tree["cut"].to_numpy()
-            left = tree["left"].to_numpy()
-            right = tree["right"].to_numpy()
-            depth = tree["depth"].to_numpy(dtype=float)
-            leaf_size = tree["size"].to_numpy()
-            at = np.zeros(m, dtype=np.int64)
-            for _ in range(int(depth.max()) + 1):
-                f = feature[at]
-                inner = f >= 0
-                if not inner.any():
-                    break
-                value = x[np.arange(m), np.where(inner, f, 0)]
-                step = np.where(value < cut[at], left[at], right[at])
-                at = np.where(inner, step, at)
-            total += depth[at] + average_path_length(leaf_size[at])
-            n_trees += 1
+        nodes = nodes.sort_values(["tree", "node"])
+        tree = nodes["tree"].to_numpy()
+        trees = np.unique(tree)
+        # Global index of a tree's node: its tree's offset plus its breadth-first id.
+        offset = np.searchsorted(tree, trees)
+        feature = nodes["feature"].to_numpy()
+        cut = nodes["cut"].to_numpy()
+        left = nodes["left"].to_numpy()
+        right = nodes["right"].to_numpy()
+        depth = nodes["depth"].to_numpy(dtype=float)
+        leaf_size = nodes["size"].to_numpy()
+        at = np.broadcast_to(offset, (m, len(trees))).copy()
+        base = at.copy()
+        rows = np.arange(m)[:, None]
+        for _ in range(int(depth.max()) + 1):
+            f = feature[at]
+            inner = f >= 0
+            if not inner.any():
+                break
+            value = x[rows, np.where(inner, f, 0)]
+            step = base + np.where(value < cut[at], left[at], right[at])
+            at = np.where(inner, step, at)
+        path = depth[at] + average_path_length(leaf_size[at])
         norm = float(average_path_length(np.array([psi]))[0])
-        mean_h = total / max(n_trees, 1)
+        mean_h = path.mean(axis=1)
         exponent = mean_h / norm if norm > 0 else np.ones(m)
         return pts.assign(**{score_col: -np.power(2.0, -exponent)})
 
