@@ -64,20 +64,23 @@ def parse_payloads(events: DataFrame) -> DataFrame:
             .drop("_p", "_ident", "_valid"))
 
 
+RAW_EVENT_COLUMNS = ["account_id", "event_time", "delivered_at", "event_source", "event_name", "username",
+                     "cloud_trail_event"]
+
+
 def flatten_audit(raw: DataFrame) -> DataFrame:
     """Raw audit export -> one flat typed row per distinct event (the audit event schema).
 
-    The payload is parsed before the de-duplication, on the map side, so every later step that reads the
-    flat events reuses one shuffle instead of parsing the JSON again."""
-    return dedupe_deliveries(parse_payloads(raw), FLAT_COLUMNS[1:])
+    Copies are removed first and each surviving payload is parsed once, in parallel after the shuffle.  Jobs
+    that read the flat events several times materialize them, so the JSON is never parsed twice."""
+    return parse_payloads(dedupe_deliveries(raw, RAW_EVENT_COLUMNS)).select(*FLAT_COLUMNS)
 
 
 def curate_audit(raw: DataFrame, keep_payload: bool = False) -> DataFrame:
     """Raw audit export -> the curated event table (flat fields plus delivery, date and payload validity).
     ``keep_payload`` also keeps the raw ``cloud_trail_event``, which later merges need to pick a winner."""
     extra = ["cloud_trail_event"] if keep_payload else []
-    columns = [c for c in CURATED_COLUMNS if c not in ("event_id", "event_date")] + extra
-    return (dedupe_deliveries(parse_payloads(raw), columns)
+    return (parse_payloads(dedupe_deliveries(raw, RAW_EVENT_COLUMNS))
             .withColumn("event_date", F.to_date(F.col("event_time")))
             .select(*CURATED_COLUMNS, *extra))
 

@@ -29,9 +29,8 @@ def fleet_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def module_counts(spark: SparkSession, data_dir: str, with_anomalies: bool) -> DataFrame:
     """Per-account counts of every module's findings (anomalies only when asked: they need the forest)."""
     users = tables.iam_users(spark, data_dir)
-    # Parsed once: the brute-force rule and the forest both read the flat events.
-    events = materialize(audit_ops.flatten_audit(tables.audit_log(spark, data_dir))) if with_anomalies else \
-        audit_ops.flatten_audit(tables.audit_log(spark, data_dir))
+    # Parsed once: the brute-force rule, the trust signals and the forest all read the flat events.
+    events = materialize(audit_ops.flatten_audit(tables.audit_log(spark, data_dir)), "audit_events")
     flagged = audit_ops.brute_force_flags(events)
     brute = flagged.filter(F.col("brute_force_detected"))
     iam = iam_findings(users, tables.managed_policies(spark, data_dir))

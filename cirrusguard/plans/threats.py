@@ -27,7 +27,8 @@ def score_events(events: DataFrame, seed: int = rules.FOREST_SEED, contamination
     The exact threshold is computed on the distinct feature vectors weighted by multiplicity; the
     approximate one with a percentile sketch over the rows.
     """
-    featured = materialize(audit_ops.audit_features(events))
+    events = materialize(events, "audit_events")
+    featured = materialize(audit_ops.audit_features(events), "audit_features")
     vectors, _ = iforest.isolation_scores(featured, FEATURES, GROUP, seed=seed)
     if not approximate:
         labelled = iforest.label_vectors(vectors, GROUP, contamination).drop("_weight")
@@ -66,8 +67,8 @@ def breakdown(flagged_labelled: DataFrame) -> DataFrame:
 
 
 def isolation_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = audit_events(spark, data_dir)
-    featured = materialize(audit_ops.audit_features(events))
+    events = materialize(audit_events(spark, data_dir), "audit_events")
+    featured = materialize(audit_ops.audit_features(events), "audit_features")
     vectors, _ = iforest.isolation_scores(featured, FEATURES, GROUP)
     return featured.join(vectors.drop("_weight"), GROUP + FEATURES).select("event_id", "account_id", "raw_score")
 
