@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cirrusguard.operators import audit as ops
+from cirrusguard.session import materialize
 from cirrusguard.sources import tables
 
 
@@ -14,6 +15,12 @@ def audit_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.flatten_audit(tables.audit_log(spark, data_dir))
 
 
+def shared_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat events written once, for jobs whose plan reads them in several branches (joins to their own
+    aggregates, window context), so the payloads are parsed once."""
+    return materialize(audit_events(spark, data_dir), "audit_events")
+
+
 def audit_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_events(spark, data_dir)
 
@@ -27,16 +34,16 @@ def event_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_rarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.event_rarity(audit_events(spark, data_dir)).select("event_id", "event_rarity")
+    return ops.event_rarity(shared_events(spark, data_dir)).select("event_id", "event_rarity")
 
 
 def recent_failed_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = ops.event_flags(audit_events(spark, data_dir))
+    events = ops.event_flags(shared_events(spark, data_dir))
     return ops.recent_failed_count(events).select("event_id", "recent_failed_count")
 
 
 def audit_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.audit_features(audit_events(spark, data_dir)).select(
+    return ops.audit_features(shared_events(spark, data_dir)).select(
         "event_id", "account_id", "hour_of_day", "is_error", "is_readonly", "event_rarity", "recent_failed_count")
 
 
@@ -46,7 +53,7 @@ def flagged_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brute_force_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flagged_events(spark, data_dir).select(
+    return ops.brute_force_flags(shared_events(spark, data_dir)).select(
         "event_id", "account_id", "user_name", "event_time", "brute_force_detected")
 
 
