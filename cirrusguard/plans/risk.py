@@ -13,7 +13,7 @@ from cirrusguard.operators import posture as posture_ops
 from cirrusguard.operators import risk as ops
 from cirrusguard.operators import trust as trust_ops
 from cirrusguard.plans.iam import iam_findings
-from cirrusguard.plans.threats import score_events
+from cirrusguard.operators.threats import score_events
 from cirrusguard.session import fresh_dir, materialize
 from cirrusguard.sources import tables
 from cirrusguard.sources.outputs import write_and_read, write_table
@@ -106,6 +106,25 @@ def report_rows(spark: SparkSession, data_dir: str, generated_at: Column | None
             .withColumn("summary", ops.executive_summary()))
 
 
+SUMMARY_PROMPT = ("Write an executive summary of 4 to 6 sentences for the security findings of cloud account %s. "
+                  "Overall risk score %d of 100. Key findings: %s")
+
+
+def executive_summaries(report_rows_df: DataFrame, generate, min_interval: float = 2.0) -> DataFrame:
+    """Model-written executive summaries per account: accounts without findings get the fixed all-clear text,
+    and a failed call becomes an 'unavailable' note instead of failing the job."""
+    from cirrusguard.operators.enrich import generate_replies
+    findings = F.array_join(F.transform(ops.key_finding_array(), lambda k: k["finding"]), " ")
+    prompts = report_rows_df.withColumn(
+        "prompt", F.format_string(SUMMARY_PROMPT, F.col("account_id"), F.col("risk_score"), findings))
+    replies = generate_replies(prompts, generate, min_interval)
+    written = F.when(F.col("reply").isNotNull(), F.col("reply")).otherwise(
+        F.concat(F.lit("Executive summary unavailable: "), F.coalesce(F.col("error"), F.lit("no reply"))))
+    return (prompts.join(replies, "prompt", "left")
+            .withColumn("summary", ops.executive_summary(written))
+            .drop("prompt", "reply", "error"))
+
+
 def incident_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_rows(spark, data_dir).select("account_id", "report")
 

@@ -49,3 +49,19 @@ def buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def security_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "security_groups")
+
+
+def read_flow_text(spark: SparkSession, paths) -> DataFrame:
+    """Raw flow-log text exports, one record per line, several files at once.
+
+    Each file holds one log stream; ``log_stream`` is the file name without its extension.  ``line_id`` is a
+    hash of (file, line text): a record carries its own start and end times, so an identical line in the same
+    file is a re-read copy and gets the same id, and re-reading a file gives the same ids on any split size."""
+    from pyspark.sql import functions as F
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    lines = spark.read.text(paths).select(F.col("value").alias("message"),
+                                          F.col("_metadata.file_path").alias("_path"))
+    stream = F.regexp_extract(F.col("_path"), r"([^/]+?)(\.[^./]*)?$", 1)
+    return (lines.withColumn("log_stream", stream)
+            .withColumn("line_id", F.xxhash64(F.col("_path"), F.col("message")))
+            .select("line_id", "log_stream", "message"))
