@@ -18,4 +18,4 @@ def export_findings(spark: SparkSession, findings: DataFrame, path: str) -> Data
 
 def findings_export(spark: SparkSession, data_dir: str) -> DataFrame:
     findings = iam_findings(tables.iam_users(spark, data_dir), tables.managed_policies(spark, data_dir))
-    return export_findings(spark, findings.select(*FINDING_COLUMNS), fresh_dir(spark, "findings_export"))
+    return export_findings(spark, findings.select(*FINDING_COLUMNS), f"{fresh_dir(spark, 'findings_export')}/csv")

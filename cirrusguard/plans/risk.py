@@ -134,18 +134,18 @@ def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_reports(spark: SparkSession, reports: DataFrame, out_dir: str) -> DataFrame:
-    """Write one text document per account (summary above report) into ``out_dir/account_id=<id>/`` and
-    return the documents read back: (account_id, document)."""
+    """Write one text document per account (summary above report) into a new folder
+    ``out_dir/account_id=<id>/`` and return the documents read back: (account_id, document)."""
     document = F.concat_ws("\n\n", F.lit("EXECUTIVE SUMMARY"), F.col("summary"), F.col("report"))
     (reports.select("account_id", document.alias("value"))
      .repartition("account_id")
-     .write.mode("overwrite").partitionBy("account_id").text(out_dir))
+     .write.partitionBy("account_id").text(out_dir))
     back = spark.read.schema("value string, account_id string").text(out_dir, wholetext=True)
     return back.select("account_id", F.regexp_replace("value", "\n$", "").alias("document"))
 
 
 def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export_reports(spark, report_rows(spark, data_dir), fresh_dir(spark, "report_export"))
+    return export_reports(spark, report_rows(spark, data_dir), f"{fresh_dir(spark, 'report_export')}/reports")
 
 
 def run_account_risk_report(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:

@@ -99,9 +99,9 @@ def read_login_csv(spark: SparkSession, paths) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, timestamp_format: str = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX") -> None:
-    """CSV with one header line per file; values with commas, quotes or line breaks are quoted (quotes
-    doubled), NULL is an empty field and an empty string is ``""``."""
-    (df.write.mode("overwrite")
+    """CSV with one header line per file into a new folder; values with commas, quotes or line breaks are quoted
+    (quotes doubled), NULL is an empty field and an empty string is ``""``."""
+    (df.write
      .option("header", True).option("quote", '"').option("escape", '"')
      .option("nullValue", "").option("emptyValue", '""')
      .option("timestampFormat", timestamp_format)

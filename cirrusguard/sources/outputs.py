@@ -1,5 +1,8 @@
 """Write result tables and read them back with the schema they were written with.
 
+Nothing here deletes or overwrites: tables go to new paths, and tables that change over time (the outputs of
+streaming jobs) are written as new version folders, of which readers take the newest complete one.
+
 Reading back with the written schema keeps partition columns such as 12-digit account ids as text (partition
 type inference would turn them into numbers).  Jobs return what they read back, so a result that was
 written is never recomputed and its lineage is cut at the write.
@@ -7,10 +10,13 @@ written is never recomputed and its lineage is cut at the write.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
+    """Write ``df`` as Parquet to a new ``path``; an existing path is an error, never overwritten."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -30,3 +36,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath))
+
+
+def write_version(df: DataFrame, root: str, version: int) -> str:
+    """Write ``df`` as a new version folder under ``root``; earlier versions are left as they are.  A retried
+    version gets its own folder, so a failed attempt is never overwritten either."""
+    path = f"{root.rstrip('/')}/v{version:012d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(path)
+    return path
+
+
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """The newest complete version folder under ``root`` (highest version with a success marker), or None."""
+    jvm = spark.sparkContext._jvm
+    jroot = jvm.org.apache.hadoop.fs.Path(root)
+    fs = jroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jroot):
+        return None
+    names = sorted((status.getPath().getName() for status in fs.listStatus(jroot)
+                    if status.isDirectory() and status.getPath().getName().startswith("v")), reverse=True)
+    for name in names:
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}/_SUCCESS")):
+            return f"{root.rstrip('/')}/{name}"
+    return None

@@ -54,7 +54,7 @@ def test_login_csv_files_with_different_orders(spark):
 
 def test_findings_round_trip(spark, data_root):
     findings = iam.iam_risk_audit(spark, f"{data_root}/sf0.01")
-    back = exports.export_findings(spark, findings, fresh_dir(spark, "export-test"))
+    back = exports.export_findings(spark, findings, f"{fresh_dir(spark, 'export-test')}/csv")
     assert compare.spark_rows(back) == compare.spark_rows(findings)
 
 
