@@ -85,7 +85,7 @@ def event_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.event_name_counts(audit_events(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect) over views named like the tables.
+# Expected results as SQL (DuckDB dialect) over views named like the tables.
 
 AUDIT_EVENTS_CTE = """
 audit_dedup AS (

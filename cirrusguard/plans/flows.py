@@ -59,7 +59,7 @@ def flow_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_flow_log_scan(spark, data_dir, fresh_dir(spark, "flow_log_scan"))
 
 
-# Reference SQL (DuckDB dialect) over views named like the tables.
+# Expected results as SQL (DuckDB dialect) over views named like the tables.
 
 FLOWS_CTE = """
 flow_lines AS (SELECT * FROM flow_log QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY ingested_at) = 1),

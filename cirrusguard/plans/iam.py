@@ -77,7 +77,7 @@ def iam_risk_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_iam_risk_audit(spark, data_dir, fresh_dir(spark, "iam_risk_audit"))
 
 
-# Reference SQL (DuckDB dialect) over views named like the tables.
+# Expected results as SQL (DuckDB dialect) over views named like the tables.
 
 RISKY_LIST = "('AdministratorAccess', 'IAMFullAccess', 'PowerUserAccess')"
 ESCALATION_LIST = """('iam:AddUserToGroup', 'iam:AttachRolePolicy', 'iam:AttachUserPolicy', 'iam:CreateAccessKey',

@@ -79,7 +79,7 @@ def security_group_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_security_group_scan(spark, data_dir, fresh_dir(spark, "security_group_scan"))
 
 
-# Reference SQL (DuckDB dialect) over views named like the tables.
+# Expected results as SQL (DuckDB dialect) over views named like the tables.
 
 BUCKET_EXPOSURE_CTE = """
 bucket_status AS (

@@ -160,7 +160,7 @@ def account_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_account_risk_report(spark, data_dir, fresh_dir(spark, "account_risk_report"))
 
 
-# Reference SQL (DuckDB dialect) over views named like the tables.
+# Expected results as SQL (DuckDB dialect) over views named like the tables.
 
 def _risk_cte() -> str:
     from cirrusguard.plans.iam import SHADOW_CTE

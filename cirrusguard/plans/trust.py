@@ -50,7 +50,7 @@ def identity_trust_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_identity_trust_scan(spark, data_dir, fresh_dir(spark, "identity_trust_scan"))
 
 
-# Reference SQL (DuckDB dialect) over views named like the tables.
+# Expected results as SQL (DuckDB dialect) over views named like the tables.
 
 def _trust_cte() -> str:
     from cirrusguard.plans.audit import BRUTE_FORCE_CTE

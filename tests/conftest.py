@@ -20,7 +20,7 @@ def data_root():
 
 @pytest.fixture(scope="session", params=["sf0.01", "odd"])
 def table_dir(request, data_root):
-    """The folders whose tables the reference SQL is checked against."""
+    """The folders whose tables the expected-result SQL is checked against."""
     return f"{data_root}/{request.param}"
 
 

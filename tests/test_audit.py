@@ -12,13 +12,13 @@ from cirrusguard.plans import audit as plans
 from tests import compare
 from tests.builders import audit_frame, audit_row
 
-ORACLE = ["audit_flatten", "event_hour", "event_flags", "event_rarity", "recent_failed_count", "audit_features",
+EXPECTED_SQL = ["audit_flatten", "event_hour", "event_flags", "event_rarity", "recent_failed_count", "audit_features",
           "brute_force_flags", "brute_force_events", "brute_force_users", "audit_preview", "event_name_counts",
           "brute_force_bursts"]
 
 
-@pytest.mark.parametrize("name", ORACLE)
-def test_matches_reference_sql(spark, table_dir, name):
+@pytest.mark.parametrize("name", EXPECTED_SQL)
+def test_matches_expected_sql(spark, table_dir, name):
     df = getattr(plans, name)(spark, table_dir)
     compare.assert_same(df, compare.duck(table_dir), getattr(plans, name.upper() + "_SQL"))
 

@@ -9,7 +9,7 @@ from cirrusguard.sources import tables
 from tests import compare
 
 
-def test_prompts_match_reference_sql(spark, table_dir):
+def test_prompts_match_expected_sql(spark, table_dir):
     compare.assert_same(enrich.explanation_prompts(spark, table_dir), compare.duck(table_dir),
                         enrich.EXPLANATION_PROMPTS_SQL)
 

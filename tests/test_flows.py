@@ -9,13 +9,13 @@ from cirrusguard.operators import flows as ops
 from cirrusguard.plans import flows as plans
 from tests import compare
 
-ORACLE = ["parse_flows", "flow_action_breakdown", "top_rejected_sources", "port_scanners", "flow_summary",
+EXPECTED_SQL = ["parse_flows", "flow_action_breakdown", "top_rejected_sources", "port_scanners", "flow_summary",
           "flow_latest_sample", "flow_log_scan", "sensitive_port_rejects"]
 WHEN = datetime.datetime(2026, 9, 1, tzinfo=datetime.timezone.utc)
 
 
-@pytest.mark.parametrize("name", ORACLE)
-def test_matches_reference_sql(spark, table_dir, name):
+@pytest.mark.parametrize("name", EXPECTED_SQL)
+def test_matches_expected_sql(spark, table_dir, name):
     df = getattr(plans, name)(spark, table_dir)
     compare.assert_same(df, compare.duck(table_dir), getattr(plans, name.upper() + "_SQL"))
 

@@ -7,13 +7,13 @@ from cirrusguard.plans import iam as plans
 from tests import compare
 from tests.builders import policies_frame, policy_row, user_row, users_frame
 
-ORACLE = ["iam_audit", "iam_graph_edges", "iam_graph_vertices", "user_actions", "shadow_admins", "iam_summary",
+EXPECTED_SQL = ["iam_audit", "iam_graph_edges", "iam_graph_vertices", "user_actions", "shadow_admins", "iam_summary",
           "shadow_admin_list", "iam_attachments_flat", "iam_inline_policies_flat", "iam_mfa_devices_flat",
           "iam_risk_audit"]
 
 
-@pytest.mark.parametrize("name", ORACLE)
-def test_matches_reference_sql(spark, table_dir, name):
+@pytest.mark.parametrize("name", EXPECTED_SQL)
+def test_matches_expected_sql(spark, table_dir, name):
     df = getattr(plans, name)(spark, table_dir)
     compare.assert_same(df, compare.duck(table_dir), getattr(plans, name.upper() + "_SQL"))
 

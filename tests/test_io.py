@@ -15,7 +15,7 @@ WHEN = datetime.datetime(2026, 9, 1, 8, 30, 15, 123456, tzinfo=datetime.timezone
 
 
 @pytest.mark.parametrize("name", ["table_profile", "threat_router"])
-def test_matches_reference_sql(spark, table_dir, name):
+def test_matches_expected_sql(spark, table_dir, name):
     df = getattr(profile, name)(spark, table_dir)
     compare.assert_same(df, compare.duck(table_dir), getattr(profile, name.upper() + "_SQL"))
 

@@ -9,14 +9,14 @@ from cirrusguard.operators import posture as ops
 from cirrusguard.plans import posture as plans
 from tests import compare
 
-ORACLE = ["bucket_block_status", "bucket_exposure", "bucket_summary", "bucket_grants_flat", "bucket_exposure_scan",
+EXPECTED_SQL = ["bucket_block_status", "bucket_exposure", "bucket_summary", "bucket_grants_flat", "bucket_exposure_scan",
           "sg_rules_flat", "world_open_rules", "all_ports_open", "dangerous_open_ports", "security_group_summary",
           "security_group_scan"]
 WHEN = datetime.datetime(2026, 1, 1, tzinfo=datetime.timezone.utc)
 
 
-@pytest.mark.parametrize("name", ORACLE)
-def test_matches_reference_sql(spark, table_dir, name):
+@pytest.mark.parametrize("name", EXPECTED_SQL)
+def test_matches_expected_sql(spark, table_dir, name):
     df = getattr(plans, name)(spark, table_dir)
     compare.assert_same(df, compare.duck(table_dir), getattr(plans, name.upper() + "_SQL"))
 

@@ -10,18 +10,18 @@ from cirrusguard.plans import risk, trust
 from tests import compare
 from tests.builders import user_row, users_frame
 
-TRUST_ORACLE = ["trust_signals", "trust_scores", "trust_reasons", "trust_summary", "identity_trust_scan"]
-RISK_ORACLE = ["overall_risk", "unified_risk", "fleet_risk_ranking"]
+TRUST_EXPECTED = ["trust_signals", "trust_scores", "trust_reasons", "trust_summary", "identity_trust_scan"]
+RISK_EXPECTED = ["overall_risk", "unified_risk", "fleet_risk_ranking"]
 
 
-@pytest.mark.parametrize("name", TRUST_ORACLE)
-def test_trust_matches_reference_sql(spark, table_dir, name):
+@pytest.mark.parametrize("name", TRUST_EXPECTED)
+def test_trust_matches_expected_sql(spark, table_dir, name):
     df = getattr(trust, name)(spark, table_dir)
     compare.assert_same(df, compare.duck(table_dir), getattr(trust, name.upper() + "_SQL"))
 
 
-@pytest.mark.parametrize("name", RISK_ORACLE)
-def test_risk_matches_reference_sql(spark, table_dir, name):
+@pytest.mark.parametrize("name", RISK_EXPECTED)
+def test_risk_matches_expected_sql(spark, table_dir, name):
     df = getattr(risk, name)(spark, table_dir)
     compare.assert_same(df, compare.duck(table_dir), getattr(risk, name.upper() + "_SQL"))
 
