@@ -102,3 +102,14 @@ def sensitive_port_rejects(flows: DataFrame, ports=rules.DANGEROUS_PORTS) -> Dat
             .filter(F.col("service").isNotNull())
             .groupBy("account_token", "src_ip", "dst_port", "service")
             .agg(F.count(F.lit(1)).alias("rejected_attempts")))
+
+
+def scanner_port_spread(flows: DataFrame, min_rejects: int = rules.SCANNER_MIN_REJECTS) -> DataFrame:
+    """For every likely port scanner, how many distinct destination ports and hosts rejected it: a scan touches
+    many ports or hosts, a retry storm hits one.  Exact distinct counts, aggregated per (account, source)."""
+    rejected = flows.filter(F.col("action") == F.lit(REJECT))
+    return (rejected.groupBy("account_token", "src_ip").agg(
+        F.count(F.lit(1)).alias("rejected_attempts"),
+        F.count_distinct("dst_port").alias("distinct_ports"),
+        F.count_distinct("dst_ip").alias("distinct_hosts"))
+        .filter(F.col("rejected_attempts") >= min_rejects))

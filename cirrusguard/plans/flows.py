@@ -40,6 +40,11 @@ def sensitive_port_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.sensitive_port_rejects(parsed_flows(spark, data_dir))
 
 
+def scanner_port_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely port scanners with the number of distinct ports and hosts they were rejected on."""
+    return ops.scanner_port_spread(parsed_flows(spark, data_dir))
+
+
 def flow_latest_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.latest_sample(ops.distinct_lines(tables.flow_log(spark, data_dir))).select(
         "log_group", "log_stream", "line_id", "event_ts", "message", "stream_rank", "line_rank")
@@ -103,3 +108,7 @@ dangerous(port, service) AS (VALUES ('22', 'SSH'), ('23', 'Telnet'), ('3389', 'R
 SELECT account_token, src_ip, dst_port, service, count(*) AS rejected_attempts
 FROM flows JOIN dangerous ON dst_port = port WHERE action = 'REJECT'
 GROUP BY account_token, src_ip, dst_port, service"""
+SCANNER_PORT_SPREAD_SQL = f"""WITH {FLOWS_CTE}
+SELECT account_token, src_ip, count(*) AS rejected_attempts, count(DISTINCT dst_port) AS distinct_ports,
+       count(DISTINCT dst_ip) AS distinct_hosts
+FROM flows WHERE action = 'REJECT' GROUP BY account_token, src_ip HAVING count(*) >= 5"""

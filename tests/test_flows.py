@@ -10,7 +10,8 @@ from cirrusguard.plans import flows as plans
 from tests import compare
 
 EXPECTED_SQL = ["parse_flows", "flow_action_breakdown", "top_rejected_sources", "port_scanners", "flow_summary",
-          "flow_latest_sample", "flow_log_scan", "sensitive_port_rejects"]
+          "flow_latest_sample", "flow_log_scan", "sensitive_port_rejects",
+                "scanner_port_spread"]
 WHEN = datetime.datetime(2026, 9, 1, tzinfo=datetime.timezone.utc)
 
 
