@@ -59,3 +59,21 @@ def trust_summary(scores: DataFrame) -> DataFrame:
         F.coalesce(F.bround(F.avg("trust_score"), 1), F.lit(0.0)).alias("avg_trust"),
         F.count_if(F.col("trust_level") == "Untrusted").alias("untrusted"),
         F.count_if(F.col("mfa_enabled") == "No").alias("no_mfa"))
+
+
+def mfa_coverage(users: DataFrame, risky=rules.HIGH_RISK_POLICIES) -> DataFrame:
+    """Per account: identities, those with an MFA device and their share, and the same among identities that
+    hold a high-risk policy (share NULL when there are none).  One map-side combined aggregate."""
+    has_mfa = F.coalesce(F.size("mfa_devices") > 0, F.lit(False))
+    risky_attached = F.coalesce(F.exists("attached_policies", lambda p: p["policy_name"].isin(*risky)), F.lit(False))
+    counts = users.groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("identities"),
+        F.count_if(has_mfa).alias("with_mfa"),
+        F.count_if(risky_attached).alias("high_risk"),
+        F.count_if(risky_attached & has_mfa).alias("high_risk_with_mfa"))
+    return (counts
+            .withColumn("mfa_share", F.col("with_mfa") / F.col("identities"))
+            .withColumn("high_risk_mfa_share",
+                        F.when(F.col("high_risk") > 0, F.col("high_risk_with_mfa") / F.col("high_risk")))
+            .select("account_id", "identities", "with_mfa", "mfa_share", "high_risk", "high_risk_with_mfa",
+                    "high_risk_mfa_share"))

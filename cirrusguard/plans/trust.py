@@ -35,6 +35,11 @@ def trust_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.trust_summary(ops.trust_scores(signals(spark, data_dir)))
 
 
+def mfa_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account, how many identities (and how many high-risk identities) have MFA."""
+    return ops.mfa_coverage(tables.iam_users(spark, data_dir))
+
+
 def identity_trust(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.trust_reasons(ops.trust_scores(signals(spark, data_dir))).select(*SCAN_COLUMNS)
 
@@ -89,3 +94,14 @@ IDENTITY_TRUST_SCAN_SQL = f"WITH {TRUST_CTE} SELECT * FROM levels"
 TRUST_SUMMARY_SQL = f"""WITH {TRUST_CTE}
 SELECT account_id, round_even(avg(trust_score), 1) AS avg_trust, count_if(trust_level = 'Untrusted') AS untrusted,
        count_if(mfa_enabled = 'No') AS no_mfa FROM levels GROUP BY account_id"""
+MFA_COVERAGE_SQL = """
+WITH u AS (
+  SELECT account_id, len(mfa_devices) > 0 AS mfa,
+    len(list_filter(attached_policies, lambda p: p.policy_name IN
+        ('AdministratorAccess', 'IAMFullAccess', 'PowerUserAccess'))) > 0 AS risky
+  FROM iam_users
+)
+SELECT account_id, count(*) AS identities, count_if(mfa) AS with_mfa, count_if(mfa) / count(*) AS mfa_share,
+       count_if(risky) AS high_risk, count_if(risky AND mfa) AS high_risk_with_mfa,
+       CASE WHEN count_if(risky) > 0 THEN count_if(risky AND mfa) / count_if(risky) END AS high_risk_mfa_share
+FROM u GROUP BY account_id"""

@@ -10,7 +10,8 @@ from cirrusguard.plans import risk, trust
 from tests import compare
 from tests.builders import user_row, users_frame
 
-TRUST_EXPECTED = ["trust_signals", "trust_scores", "trust_reasons", "trust_summary", "identity_trust_scan"]
+TRUST_EXPECTED = ["trust_signals", "trust_scores", "trust_reasons", "trust_summary", "identity_trust_scan",
+                  "mfa_coverage"]
 RISK_EXPECTED = ["overall_risk", "unified_risk", "fleet_risk_ranking"]
 
 
