@@ -139,3 +139,23 @@ def iam_summary(findings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("users"),
         F.count_if(F.col("risk_level") == "HIGH").alias("high_risk"),
         F.count_if(F.col("shadow_admin_risk") != "No").alias("shadow_admins"))
+
+
+def escalation_grants(users: DataFrame, policies: DataFrame, escalation=rules.ESCALATION_ACTIONS) -> DataFrame:
+    """Every escalation action a user holds, with the document that grants it: ``source`` is 'inline' (with the
+    inline policy's name) or 'managed' (with the policy arn and its default version).  Distinct rows."""
+    inline = (users.select(*USER, F.explode("inline_policies").alias("_p"))
+              .select(*USER, F.lit("inline").alias("source"), F.col("_p.policy_name").alias("policy"),
+                      F.lit(None).cast("string").alias("version_id"),
+                      F.explode(document_actions(F.col("_p.document"))).alias("action")))
+    default_doc = F.filter("versions", lambda v: v["version_id"] == F.col("default_version_id"))
+    managed = (policies.select("policy_arn", F.explode(default_doc).alias("_v"))
+               .select("policy_arn", F.col("_v.version_id").alias("version_id"),
+                       F.explode(document_actions(F.col("_v.document"))).alias("action"))
+               .filter(F.col("action").isin(*escalation)))
+    attached = (users.select(*USER, F.explode("attached_policies").alias("_p"))
+                .select(*USER, F.col("_p.policy_arn").alias("policy_arn"))
+                .join(managed, "policy_arn")
+                .select(*USER, F.lit("managed").alias("source"), F.col("policy_arn").alias("policy"), "version_id",
+                        "action"))
+    return inline.filter(F.col("action").isin(*escalation)).unionByName(attached).distinct()

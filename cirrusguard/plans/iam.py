@@ -50,6 +50,16 @@ def shadow_admin_list(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("account_id", "user_name", "escalation_actions"))
 
 
+def escalation_path_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shadow admin's escalation actions with the inline or managed policy document that grants them."""
+    users = tables.iam_users(spark, data_dir)
+    policies = tables.managed_policies(spark, data_dir)
+    shadows = (iam_findings(users, policies).filter(F.col("shadow_admin_risk") == ops.YES_SHADOW)
+               .select("account_id", "user_name"))
+    return ops.escalation_grants(users, policies).join(shadows, ops.USER, "left_semi").select(
+        "account_id", "user_name", "action", "source", "policy", "version_id")
+
+
 def iam_attachments_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.attachments(tables.iam_users(spark, data_dir))
 
@@ -189,3 +199,44 @@ SELECT account_id, user_name, CAST(ord - 1 AS INTEGER) AS ord, d.serial_number A
        d.enable_date AS enable_date
 FROM (SELECT account_id, user_name, unnest(mfa_devices) AS d,
              unnest(generate_series(1, len(mfa_devices))) AS ord FROM iam_users)"""
+
+ESCALATION_PATH_DETAIL_SQL = f"""WITH {SHADOW_CTE},
+inline_docs AS (
+  SELECT account_id, user_name, p.policy_name AS policy, CASE WHEN json_valid(p.document) THEN p.document END AS doc
+  FROM (SELECT account_id, user_name, unnest(inline_policies) AS p FROM iam_users)
+),
+managed_docs AS (
+  SELECT t.account_id, t.user_name, d.policy_arn AS policy, d.version_id,
+         CASE WHEN json_valid(d.doc) THEN d.doc END AS doc
+  FROM attached t JOIN (
+    SELECT policy_arn, v.version_id AS version_id, v.document AS doc
+    FROM (SELECT policy_arn, default_version_id, unnest(versions) AS v FROM all_policies)
+    WHERE v.version_id = default_version_id) d USING (policy_arn)
+),
+sourced AS (
+  SELECT account_id, user_name, 'inline' AS source, policy, CAST(NULL AS VARCHAR) AS version_id, doc FROM inline_docs
+  UNION ALL
+  SELECT account_id, user_name, 'managed', policy, version_id, doc FROM managed_docs
+),
+st AS (
+  SELECT *, json_extract(doc, '$.Statement') AS s FROM sourced WHERE doc IS NOT NULL
+),
+sts AS (
+  SELECT *, CASE WHEN json_type(s) = 'ARRAY' THEN json_extract(s, '$[*]') WHEN json_type(s) = 'OBJECT' THEN [s] END AS l
+  FROM st
+),
+one AS (SELECT account_id, user_name, source, policy, version_id, unnest(l) AS stmt FROM sts),
+act AS (SELECT *, json_extract(stmt, '$.Action') AS a FROM one),
+acts AS (
+  SELECT account_id, user_name, source, policy, version_id,
+    CASE WHEN json_type(a) = 'ARRAY' THEN json_extract_string(a, '$[*]')
+         WHEN a IS NOT NULL AND json_type(a) <> 'NULL' THEN [json_extract_string(a, '$')] END AS al
+  FROM act
+),
+grants AS (
+  SELECT DISTINCT account_id, user_name, action, source, policy, version_id
+  FROM (SELECT account_id, user_name, source, policy, version_id, unnest(al) AS action FROM acts)
+  WHERE action IN {ESCALATION_LIST}
+)
+SELECT g.* FROM grants g JOIN iam_findings f USING (account_id, user_name)
+WHERE f.shadow_admin_risk = 'YES - Potential Escalation Path'"""

@@ -9,7 +9,7 @@ from tests.builders import policies_frame, policy_row, user_row, users_frame
 
 EXPECTED_SQL = ["iam_audit", "iam_graph_edges", "iam_graph_vertices", "user_actions", "shadow_admins", "iam_summary",
           "shadow_admin_list", "iam_attachments_flat", "iam_inline_policies_flat", "iam_mfa_devices_flat",
-          "iam_risk_audit"]
+          "iam_risk_audit", "escalation_path_detail"]
 
 
 @pytest.mark.parametrize("name", EXPECTED_SQL)
