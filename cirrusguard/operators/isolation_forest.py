@@ -6,9 +6,10 @@ while Spark does the sampling, grouping and joining.
 Design for large, skewed inputs
 -------------------------------
 * **Sampling without a full sort.**  Each group needs a pool of ``min(n, trees * sample)`` rows, the rows with
-  the smallest seeded hash.  A per-group hash threshold keeps a little over that many candidates (ten standard
-  deviations of slack), a window ranks only those, and a group that still comes up short (practically never)
-  takes all of its rows, so the pool is always exact.  Every tree then draws ``sample`` rows from the pool
+  the smallest seeded hash.  Groups larger than the pool get a hash threshold that keeps a little over that many
+  candidates (ten standard deviations of slack); only their small threshold table is joined to the rows, a
+  window ranks the candidates, and a group that still comes up short (practically never) takes all of its
+  rows, so the pool is always exact.  Every tree then draws ``sample`` rows from the pool
   with a generator seeded by (seed, tree, group), independent of how the input is partitioned.
 * **Fitting** touches at most ``trees * sample`` rows per group, however large the group.
 * **Scoring distinct feature vectors.**  Rows with equal features score equally, so only the distinct
@@ -123,23 +124,29 @@ def grow_forest(x: np.ndarray, psi: int, trees: int, rng: np.random.Generator) -
     return pd.concat(levels, ignore_index=True)
 
 
-def sample_pool(rows: DataFrame, group_cols: list[str], id_col: str, pool_size_per_group, seed: int) -> DataFrame:
-    """Exactly the ``min(n, pool)`` rows with the smallest seeded hash of ``id_col`` in every group, with
-    ``_n`` (group size) and ``_u`` (the hash in [0, 1)) attached."""
+def sample_pool(rows: DataFrame, group_cols: list[str], id_col: str, pool_size: int, seed: int) -> DataFrame:
+    """Exactly the ``min(n, pool_size)`` rows with the smallest seeded hash of ``id_col`` in every group, with
+    ``_u`` (the hash in [0, 1)) attached.
+
+    Only groups larger than the pool plus ten standard deviations of slack need a hash threshold; they are
+    usually few, so their small threshold table is joined to the rows (broadcast by adaptive execution) while
+    every row of a smaller group passes untouched.  A large group whose candidates still fall short of the pool
+    (practically never) takes all of its rows, so the result is always exact."""
+    limit = pool_size + 10.0 * math.sqrt(pool_size) + 64.0
     counts = rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    pool = F.least(F.col("_n"), F.lit(pool_size_per_group))
-    slack = F.lit(10.0) * F.sqrt(pool.cast("double")) + F.lit(64.0)
-    keyed = (rows.join(counts, group_cols)
-             .withColumn("_u", unit_hash(seed, F.col(id_col)))
-             .withColumn("_pool", pool)
-             .withColumn("_tau", F.least(F.lit(1.0), (pool + slack) / F.col("_n"))))
+    large = counts.filter(F.col("_n") > F.lit(limit)).select(
+        *group_cols, (F.lit(limit) / F.col("_n")).alias("_tau"))
+    keyed = (rows.withColumn("_u", unit_hash(seed, F.col(id_col)))
+             .join(large, group_cols, "left")
+             .withColumn("_tau", F.coalesce(F.col("_tau"), F.lit(1.0))))
     candidates = keyed.filter(F.col("_u") < F.col("_tau"))
-    short = (candidates.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_c"), F.first("_pool").alias("_p"))
-             .filter(F.col("_c") < F.col("_p")).select(*group_cols))
+    short = (candidates.join(large.select(*group_cols), group_cols, "left_semi")
+             .groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_c"))
+             .filter(F.col("_c") < F.lit(pool_size)).select(*group_cols))
     rest = keyed.filter(F.col("_u") >= F.col("_tau")).join(short, group_cols, "left_semi")
     ranked = candidates.unionByName(rest).withColumn(
         "_rank", F.row_number().over(Window.partitionBy(*group_cols).orderBy("_u", id_col)))
-    return ranked.filter(F.col("_rank") <= F.col("_pool")).drop("_rank", "_tau")
+    return ranked.filter(F.col("_rank") <= F.lit(pool_size)).drop("_rank", "_tau")
 
 
 def fit_forest(rows: DataFrame, feature_cols: list[str], group_cols: list[str], id_col: str = "event_id",
@@ -154,7 +161,8 @@ def fit_forest(rows: DataFrame, feature_cols: list[str], group_cols: list[str],
     def grow(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["_u", id_col], kind="mergesort")
         x = pdf[feature_cols].to_numpy(dtype=float).reshape(-1, n_features)
-        psi = min(sample, int(pdf["_n"].iloc[0]))
+        # A group smaller than the pool contributes all its rows, so the pool size tells min(sample, n).
+        psi = min(sample, len(pdf))
         rng = np.random.default_rng([seed, _group_seed(key)])
         nodes = grow_forest(x, psi, trees, rng).assign(psi=psi)
         for i, c in enumerate(group_cols):
