@@ -89,10 +89,20 @@ def key_findings(overview_df: DataFrame) -> DataFrame:
                     "_k.finding"))
 
 
-def report_text(generated_at: Column) -> Column:
+def report_text(generated_at: Column, ran: dict[str, bool] | None = None) -> Column:
     """Plain-text incident report of one account row holding the overview counts, both scores and the
-    flow-log figures (``flow_entries``, ``flow_rejected``, ``flow_scanners``; NULL when no flow logs)."""
+    flow-log figures (``flow_entries``, ``flow_rejected``, ``flow_scanners``; NULL when no flow logs).
+
+    ``ran`` names the modules that ran; a module that did not run reads "not run", which is not the same as
+    finding nothing."""
+    ran = ran or {}
     c = F.col
+
+    def section(module: str, *lines: Column) -> list[Column]:
+        if ran.get(module, True):
+            return list(lines)
+        return [F.lit("Not run: its export was not available.")]
+
     findings = key_finding_array()
     numbered = F.transform(findings, lambda k, i: F.format_string("%d. %s", i + 1, k["finding"]))
     flows = F.when(c("flow_entries").isNull(), F.lit("No flow logs were delivered for this account.")).otherwise(
@@ -105,21 +115,24 @@ def report_text(generated_at: Column) -> Column:
         F.format_string("Overall risk score: %d/100 (unified score %d/100)", c("risk_score"), c("unified_score")),
         F.lit(""),
         F.lit("1. Threat detection (audit logs)"),
-        F.format_string("Brute-force login events: %d", c("brute_force_events")),
-        F.format_string("Anomalous audit events: %d", c("anomalous_events")),
-        F.format_string("Threat alerts in total: %d", c("threat_alerts")),
+        *section("threats",
+                 F.format_string("Brute-force login events: %d", c("brute_force_events")),
+                 F.format_string("Anomalous audit events: %d", c("anomalous_events")),
+                 F.format_string("Threat alerts in total: %d", c("threat_alerts"))),
         F.lit("2. Identity and access"),
-        F.format_string("High-risk users: %d", c("high_risk_users")),
-        F.format_string("Shadow admins: %d", c("shadow_admins")),
+        *section("iam",
+                 F.format_string("High-risk users: %d", c("high_risk_users")),
+                 F.format_string("Shadow admins: %d", c("shadow_admins"))),
         F.lit("3. Storage buckets"),
-        F.format_string("Exposed buckets: %d", c("exposed_buckets")),
+        *section("buckets", F.format_string("Exposed buckets: %d", c("exposed_buckets"))),
         F.lit("4. Security groups"),
-        F.format_string("Dangerous open-port findings: %d", c("open_port_findings")),
+        *section("security_groups", F.format_string("Dangerous open-port findings: %d", c("open_port_findings"))),
         F.lit("5. Network flows"),
-        flows,
+        *section("flows", flows),
         F.lit("6. Identity trust"),
-        F.format_string("Untrusted identities: %d", c("untrusted_users")),
-        F.format_string("Identities without MFA: %d", c("no_mfa_users")),
+        *section("trust",
+                 F.format_string("Untrusted identities: %d", c("untrusted_users")),
+                 F.format_string("Identities without MFA: %d", c("no_mfa_users"))),
         F.lit(""),
         F.lit("Key findings:"),
         F.when(F.size(findings) > 0, F.array_join(numbered, "\n"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cirrusguard import schemas
 from cirrusguard.functions.ranking import global_row_number
 from cirrusguard.operators import audit as audit_ops
 from cirrusguard.operators import flows as flow_ops
@@ -16,39 +17,66 @@ from cirrusguard.plans.iam import iam_findings
 from cirrusguard.operators.threats import score_events
 from cirrusguard.session import fresh_dir, materialize
 from cirrusguard.sources import tables
-from cirrusguard.sources.outputs import write_and_read, write_table
+from cirrusguard.sources.outputs import path_exists, write_and_read, write_table
+
+
+MODULE_TABLES = {"threats": "audit_log", "iam": "iam_users", "buckets": "buckets",
+                 "security_groups": "security_groups", "flows": "flow_log", "trust": "iam_users"}
+
+
+def modules_run(spark: SparkSession, data_dir: str) -> dict[str, bool]:
+    """Which modules can run: a module whose export is missing from the data folder is not run."""
+    present = {name: path_exists(spark, tables.table_path(data_dir, name)) for name in set(MODULE_TABLES.values())}
+    return {module: present[name] for module, name in MODULE_TABLES.items()}
+
+
+def _optional(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the data folder, or an empty one with its schema when the export is missing."""
+    if path_exists(spark, tables.table_path(data_dir, name)):
+        return tables.read_table(spark, data_dir, name)
+    return spark.createDataFrame([], schemas.TABLES[name])
 
 
 def fleet_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account that appears in the audit log or a configuration snapshot."""
-    parts = [tables.read_table(spark, data_dir, name).select("account_id")
+    parts = [_optional(spark, data_dir, name).select("account_id")
              for name in ("audit_log", "iam_users", "buckets", "security_groups")]
     return parts[0].union(parts[1]).union(parts[2]).union(parts[3]).distinct()
 
 
 def module_counts(spark: SparkSession, data_dir: str, with_anomalies: bool) -> DataFrame:
-    """Per-account counts of every module's findings (anomalies only when asked: they need the forest)."""
-    users = tables.iam_users(spark, data_dir)
-    # Parsed once: the brute-force rule, the trust signals and the forest all read the flat events.
-    events = materialize(audit_ops.flatten_audit(tables.audit_log(spark, data_dir)), "audit_events")
-    flagged = audit_ops.brute_force_flags(events)
-    brute = flagged.filter(F.col("brute_force_detected"))
-    iam = iam_findings(users, tables.managed_policies(spark, data_dir))
-    exposure = posture_ops.bucket_exposure(tables.buckets(spark, data_dir))
-    groups = tables.security_groups(spark, data_dir)
-    open_ports = posture_ops.dangerous_open_ports(posture_ops.world_open(posture_ops.ingress_ranges(groups)))
-    trust = trust_ops.trust_scores(trust_ops.trust_signals(users, audit_ops.brute_force_users(brute)))
-    parts = [
-        ops.count_rows(brute, "brute_force_events"),
-        ops.count_rows(iam.filter(F.col("risk_level") == "HIGH"), "high_risk_users"),
-        ops.count_rows(iam.filter(F.col("shadow_admin_risk") == iam_ops.YES_SHADOW), "shadow_admins"),
-        ops.count_rows(exposure.filter(F.col("risk_level") == "HIGH"), "exposed_buckets"),
-        ops.count_rows(open_ports, "open_port_findings"),
-        ops.count_rows(trust.filter(F.col("trust_level") == "Untrusted"), "untrusted_users"),
-        ops.count_rows(trust.filter(F.col("mfa_enabled") == "No"), "no_mfa_users"),
-    ]
-    if with_anomalies:
-        parts.append(ops.count_rows(score_events(events).filter(F.col("anomaly") == -1), "anomalous_events"))
+    """Per-account counts of every module's findings (anomalies only when asked: they need the forest).
+    A module whose export is missing did not run and counts 0."""
+    ran = modules_run(spark, data_dir)
+    users = _optional(spark, data_dir, "iam_users")
+    policies = _optional(spark, data_dir, "builtin_policies").unionByName(
+        _optional(spark, data_dir, "account_policies"))
+    parts = []
+    brute = None
+    if ran["threats"]:
+        # Parsed once: the brute-force rule, the trust signals and the forest all read the flat events.
+        events = materialize(audit_ops.flatten_audit(tables.audit_log(spark, data_dir)), "audit_events")
+        brute = audit_ops.brute_force_flags(events).filter(F.col("brute_force_detected"))
+        parts.append(ops.count_rows(brute, "brute_force_events"))
+        if with_anomalies:
+            parts.append(ops.count_rows(score_events(events).filter(F.col("anomaly") == -1), "anomalous_events"))
+    if ran["iam"]:
+        iam = iam_findings(users, policies)
+        parts.append(ops.count_rows(iam.filter(F.col("risk_level") == "HIGH"), "high_risk_users"))
+        parts.append(ops.count_rows(iam.filter(F.col("shadow_admin_risk") == iam_ops.YES_SHADOW), "shadow_admins"))
+    if ran["buckets"]:
+        exposure = posture_ops.bucket_exposure(tables.buckets(spark, data_dir))
+        parts.append(ops.count_rows(exposure.filter(F.col("risk_level") == "HIGH"), "exposed_buckets"))
+    if ran["security_groups"]:
+        groups = tables.security_groups(spark, data_dir)
+        parts.append(ops.count_rows(
+            posture_ops.dangerous_open_ports(posture_ops.world_open(posture_ops.ingress_ranges(groups))),
+            "open_port_findings"))
+    if ran["trust"]:
+        brute_users = audit_ops.brute_force_users(brute) if brute is not None else None
+        trust = trust_ops.trust_scores(trust_ops.trust_signals(users, brute_users))
+        parts.append(ops.count_rows(trust.filter(F.col("trust_level") == "Untrusted"), "untrusted_users"))
+        parts.append(ops.count_rows(trust.filter(F.col("mfa_enabled") == "No"), "no_mfa_users"))
     return ops.account_counts(fleet_accounts(spark, data_dir), parts)
 
 
@@ -88,7 +116,7 @@ def fleet_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flow_figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    flows = flow_ops.parse_flows(flow_ops.distinct_lines(tables.flow_log(spark, data_dir)))
+    flows = flow_ops.parse_flows(flow_ops.distinct_lines(_optional(spark, data_dir, "flow_log")))
     summary = flow_ops.flow_summary(flows, flow_ops.port_scanners(flows))
     return summary.select(F.col("account_token").alias("account_id"), F.col("entries").alias("flow_entries"),
                           F.col("rejected").alias("flow_rejected"), F.col("scanners").alias("flow_scanners"))
@@ -102,7 +130,7 @@ def report_rows(spark: SparkSession, data_dir: str, generated_at: Column | None
     rows = (ops.overview(counts).join(scores_of(counts).select("account_id", "risk_score", "unified_score"),
                                       "account_id")
             .join(flow_figures(spark, data_dir), "account_id", "left"))
-    return (rows.withColumn("report", ops.report_text(stamp))
+    return (rows.withColumn("report", ops.report_text(stamp, modules_run(spark, data_dir)))
             .withColumn("summary", ops.executive_summary()))
 
 

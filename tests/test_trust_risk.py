@@ -86,3 +86,20 @@ def test_global_row_number_equals_a_full_sort(spark):
     got = [r["k"] for r in ranked.orderBy("row_number").collect()]
     want = [k for k, _, _ in sorted(rows, key=lambda r: (-r[1], -r[2], r[0]))]
     assert got == want
+
+
+def test_report_tells_not_run_from_zero(spark, data_root, tmp_path):
+    partial = tmp_path / "partial"
+    partial.mkdir()
+    for name in ["audit_log", "iam_users", "builtin_policies", "account_policies", "security_groups"]:
+        (partial / f"{name}.parquet").symlink_to(f"{data_root}/sf0.001/{name}.parquet")
+    rows = risk.report_rows(spark, str(partial)).collect()
+    assert rows
+    for row in rows:
+        report = row["report"]
+        buckets = report.split("3. Storage buckets\n")[1].split("\n")[0]
+        flows = report.split("5. Network flows\n")[1].split("\n")[0]
+        assert buckets.startswith("Not run") and flows.startswith("Not run")
+        assert row["exposed_buckets"] == 0
+    full = risk.report_rows(spark, f"{data_root}/sf0.001").first()["report"]
+    assert "Not run" not in full
