@@ -44,3 +44,13 @@ def test_scanner_threshold_counts_rejects_not_ports(spark):
     msgs += [record("198.51.100.2", "REJECT", port=p) for p in (21, 22, 23, 25)]
     found = ops.port_scanners(ops.parse_flows(lines(spark, msgs))).collect()
     assert [(r["src_ip"], r["rejected_attempts"]) for r in found] == [("198.51.100.1", 5)]
+
+
+def test_top_rejected_sources_break_ties_by_address(spark):
+    # Made-up sources: twelve sources with two rejects each and one with three.
+    msgs = [record(f"198.51.100.{i}", "REJECT") for i in range(10, 22) for _ in range(2)]
+    msgs += [record("198.51.100.99", "REJECT") for _ in range(3)]
+    top = ops.top_rejected_sources(ops.parse_flows(lines(spark, msgs))).orderBy("rank").collect()
+    assert [r["rank"] for r in top] == list(range(1, 11))
+    assert top[0]["src_ip"] == "198.51.100.99"
+    assert [r["src_ip"] for r in top[1:]] == [f"198.51.100.{i}" for i in range(10, 19)]
