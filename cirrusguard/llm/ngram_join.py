@@ -3,9 +3,11 @@
 1. Every text gets a MinHash signature of its shingles (runs of five words), cut into bands.  Texts with equal
    shingles form one class and go on as one representative, so thousands of copies cost one row.
 2. Representatives that agree on a whole band are candidates.  The numbers of bands and rows follow from the
-   recall wanted at the similarity threshold.  A one-bit sketch of further hashes, compared inside the join, drops
-   most accidental candidates before they become rows.
-3. Each candidate pair is verified on the full shingle sets.
+   recall wanted at the similarity threshold.  Each bucket only ties its members to its smallest id, never to each
+   other; what is tied together, over all bands, is a cluster.
+3. Inside a cluster every pair is verified on the full shingle sets, as a product of incidence matrices.  Only counts
+   and labels leave the task, so a group of n variants of one text gives n rows and not n^2 pairs.  Large clusters are
+   cut into blocks, and pairs of blocks are separate tasks of bounded size.
 
 Links join documents into groups (connected components), found by repeated minimum propagation on written tables.
 
@@ -26,29 +28,26 @@ from pyspark.sql import functions as F
 from cirrusguard.llm import hashing
 from cirrusguard.session import materialize
 
-SKETCH_BITS = 256
+BLOCK_TEXTS, BLOCK_SHINGLES = 1_500, 1_500_000     # what one side of a verification task holds, about
 
 
-def choose_bands(threshold: float, recall: float, max_bands: int = 20) -> tuple[int, int]:
+def choose_bands(threshold: float, recall: float, max_bands: int = 30) -> tuple[int, int]:
     """(bands, rows per band): the most selective banding of at most ``max_bands`` that finds a pair at the
     threshold with at least the wanted probability."""
-    for rows in range(SKETCH_BITS // max_bands, 0, -1):
-        bands = max(1, math.ceil(math.log(1 - recall) / math.log1p(-threshold ** rows))) if threshold < 1 else 1
-        if bands <= max_bands:
-            return bands, rows
-    raise ValueError(f"no banding of {max_bands} bands reaches recall {recall} at similarity {threshold}")
+    best = (1, 1)
+    for rows in range(1, 33):
+        missed = math.log1p(-min(threshold, 1 - 1e-9) ** rows)
+        bands = max(1, math.ceil(math.log(1 - recall) / missed))
+        if bands > max_bands:
+            break
+        best = bands, rows
+    return best
 
 
-def _sketch_distance_limit(threshold: float) -> int:
-    """Differing sketch bits that a pair at the threshold stays under but for a chance of about 1 in 30,000."""
-    share = (1 - threshold) / 2
-    return math.ceil(SKETCH_BITS * share + 4 * math.sqrt(SKETCH_BITS * share * (1 - share)))
-
-
-def _permutations() -> tuple[np.ndarray, np.ndarray]:
+def _permutations(count: int) -> tuple[np.ndarray, np.ndarray]:
     rng = np.random.default_rng(20240229)
-    return (rng.integers(0, 1 << 31, SKETCH_BITS, dtype=np.uint32) * np.uint32(2) + np.uint32(1),
-            rng.integers(0, 1 << 32, SKETCH_BITS, dtype=np.uint32))
+    return (rng.integers(0, 1 << 31, count, dtype=np.uint32) * np.uint32(2) + np.uint32(1),
+            rng.integers(0, 1 << 32, count, dtype=np.uint32))
 
 
 def min_hashes(shingles: np.ndarray, multipliers: np.ndarray, shifts: np.ndarray) -> np.ndarray:
@@ -62,87 +61,105 @@ def min_hashes(shingles: np.ndarray, multipliers: np.ndarray, shifts: np.ndarray
     return lowest
 
 
-def signatures(docs: DataFrame, bands: int, rows: int, width: int, id_col: str = "doc_id",
-               text_col: str = "text") -> DataFrame:
-    """One row per document with at least one word: id, the sum of its shingles' hashes (two longs, equal for
-    equal shingles), its band hashes and its sketch."""
-    schema = "id bigint, sum_1 bigint, sum_2 bigint, bands array<bigint>, sketch array<bigint>"
+def signatures(docs: DataFrame, bands: int, rows: int, width: int) -> DataFrame:
+    """(id, text) to one row per document with at least one word: id, the sums of its shingles' hashes (equal for equal
+    shingles), their number, and a hash for each band."""
+    schema = "id bigint, sum_1 bigint, sum_2 bigint, n_shingles bigint, bands array<bigint>"
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        multipliers, shifts = _permutations()
-        places = hashing.PLACES[:rows]
+        multipliers, shifts = _permutations(bands * rows)
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for first, data, starts in hashing.text_chunks(batch.column(1)):
                 words, begins = hashing.word_hashes(data, starts)
-                kept, sums, band_rows, sketches = [], [], [], []
-                for k in np.flatnonzero(np.diff(begins)):
+                kept, sums, signed = np.flatnonzero(np.diff(begins)), [], []
+                for k in kept:
                     shingles = hashing.shingle_hashes(words[begins[k]:begins[k + 1]], width)
-                    lowest = min_hashes(shingles, multipliers, shifts)
-                    banded = lowest[:bands * rows].reshape(bands, rows).astype(np.uint64) + np.uint64(1)
-                    bits = (lowest * np.uint32(0x9E3779B1)) >> np.uint32(31)
-                    kept.append(ids[first + k])
-                    sums.append((shingles.sum(), (shingles * (shingles | np.uint64(1))).sum()))
-                    band_rows.append(hashing._mix((banded * places).sum(axis=1)))
-                    sketches.append(np.packbits(bits.astype(np.uint8)).view(np.int64))
-                if kept:
-                    pair = np.array(sums, np.uint64).view(np.int64)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.array(kept, np.int64)), pa.array(pair[:, 0]), pa.array(pair[:, 1]),
-                         _lists(np.array(band_rows).view(np.int64)), _lists(np.array(sketches))],
-                        names=["id", "sum_1", "sum_2", "bands", "sketch"])
-
-    return docs.select(F.col(id_col).cast("bigint"), F.col(text_col)).mapInArrow(sign, schema)
-
-
-def _lists(table: np.ndarray) -> pa.Array:
-    offsets = np.arange(len(table) + 1, dtype=np.int32) * table.shape[1]
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(table.ravel()))
-
-
-def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
-    """(id, text) to (id, set of shingle hashes)."""
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, data, starts in hashing.text_chunks(batch.column(1)):
-                words, begins = hashing.word_hashes(data, starts)
-                sets = [np.unique(hashing.shingle_hashes(words[a:b], width)).view(np.int64)
-                        for a, b in zip(begins[:-1], begins[1:])]
-                sizes = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+                    sums.append((shingles.sum(), (shingles * (shingles | np.uint64(1))).sum(), len(shingles)))
+                    signed.append(min_hashes(shingles, multipliers, shifts))
+                if not len(kept):
+                    continue
+                banded = np.array(signed).reshape(-1, bands, rows).astype(np.uint64) + np.uint64(1)
+                banded = (banded * hashing.PLACES[:rows]).sum(axis=2) + np.arange(bands, dtype=np.uint64)
+                offsets = np.arange(len(kept) + 1, dtype=np.int32) * bands
+                columns = np.array(sums, np.uint64).view(np.int64).T.copy()
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(sets)),
-                     pa.ListArray.from_arrays(pa.array(sizes), pa.array(np.concatenate(sets)))],
-                    names=["id", "shingles"])
-
-    return texts.mapInArrow(collect, "id bigint, shingles array<bigint>")
-
-
-def candidate_pairs(representatives: DataFrame, threshold: float) -> DataFrame:
-    """Distinct pairs (a < b) that share a band and whose sketches are close enough."""
-    banded = representatives.select("id", "sketch", F.posexplode("bands").alias("band", "key"))
-    left, right = banded.alias("l"), banded.alias("r")
-    differing = sum((F.bit_count(F.col("l.sketch")[k].bitwiseXOR(F.col("r.sketch")[k]))
-                     for k in range(SKETCH_BITS // 64)), F.lit(0))
-    close = ((F.col("l.band") == F.col("r.band")) & (F.col("l.key") == F.col("r.key"))
-             & (F.col("l.id") < F.col("r.id")) & (differing <= _sketch_distance_limit(threshold)))
-    return left.join(right, close).select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
-
-
-def verified_links(pairs: DataFrame, texts: DataFrame, threshold: float, width: int) -> DataFrame:
-    """The pairs whose shingle sets have at least the threshold's Jaccard similarity, with that similarity.
-
-    Only texts that occur in a pair are read into sets."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = materialize(shingle_sets(texts.join(ids, "id", "left_semi").select("id", "text"), width), "shingle_sets")
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    sizes = F.size("of_a") + F.size("of_b")
-    possible = F.least(F.size("of_a"), F.size("of_b")) >= threshold * F.greatest(F.size("of_a"), F.size("of_b"))
-    return (pairs.join(left, "a").join(right, "b").where(possible)
-            .select("a", "b", shared.alias("shared"), sizes.alias("sizes"))
-            .withColumn("similarity", F.col("shared") / (F.col("sizes") - F.col("shared")))
-            .where(F.col("similarity") >= threshold).select("a", "b", "similarity"))
+                    [pa.array(ids[first + kept]), *map(pa.array, columns),
+                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashing._mix(banded).view(np.int64).ravel()))],
+                    names=["id", "sum_1", "sum_2", "n_shingles", "bands"])
+
+    return docs.select("id", "text").mapInArrow(sign, schema)
+
+
+def candidate_ties(representatives: DataFrame) -> DataFrame:
+    """Distinct (a, b): every id with the smallest id of each of its buckets that others share."""
+    keyed = representatives.select("id", F.explode("bands").alias("key"))
+    shared = keyed.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("_last")).where("b < _last")
+    return keyed.join(shared, "key").where("id <> b").select(F.col("id").alias("a"), "b").distinct()
+
+
+def linked_matrix(sets: list[np.ndarray], threshold: float) -> np.ndarray:
+    """Which pairs of shingle sets have at least the threshold's Jaccard similarity.
+
+    Shared shingles are counted by multiplying incidence matrices, some columns at a time."""
+    sizes = np.array([len(s) for s in sets])
+    _, columns, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = counts[columns] > 1
+    rows, columns = np.repeat(np.arange(len(sets)), sizes)[common], (np.cumsum(counts > 1) - 1)[columns[common]]
+    order = np.argsort(columns, kind="stable")
+    rows, columns = rows[order], columns[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for begin in range(0, int(columns[-1]) + 1 if len(columns) else 0, 1024):
+        part = slice(*np.searchsorted(columns, [begin, begin + 1024]))
+        present = np.zeros((len(sets), min(1024, int(columns[-1]) + 1 - begin)), np.float32)
+        present[rows[part], columns[part] - begin] = 1
+        shared += present @ present.T
+    linked = shared >= threshold * (sizes[:, None] + sizes[None, :] - shared)
+    np.fill_diagonal(linked, False)
+    return linked
+
+
+def component_labels(linked: np.ndarray) -> np.ndarray:
+    """For each row the smallest row that links lead to."""
+    labels = np.full(len(linked), -1)
+    for seed in range(len(linked)):
+        front = np.array([seed]) if labels[seed] < 0 else np.zeros(0, int)
+        while len(front):
+            labels[front] = seed
+            front = np.flatnonzero(linked[front].any(axis=0) & (labels < 0))
+    return labels
+
+
+def verified_links(members: DataFrame, texts: DataFrame, threshold: float, width: int) -> DataFrame:
+    """(id, label, n_links) from members (id, cluster, n_copies, n_shingles) and their texts.
+
+    ``n_links`` counts linked documents, copies included; ``label`` is an id that links lead to.  A cluster of several
+    blocks gives several rows per id, to be summed and joined up."""
+    sizes = members.groupBy("cluster").agg(F.ceil(F.greatest(
+        F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("n_blocks"))
+    own = F.pmod(F.xxhash64("id"), F.col("n_blocks")).cast("int")
+    placed = (members.join(sizes, "cluster").withColumn("own", own)
+              .select("id", "cluster", "n_copies", "own", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("with"))
+              .select("id", "cluster", "n_copies", "own", F.least("own", "with").alias("low"),
+                      F.greatest("own", "with").alias("high")))
+
+    def verify(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks().sort_by("id")
+        sets = []
+        for _, data, starts in hashing.text_chunks(group["text"].combine_chunks()):
+            words, begins = hashing.word_hashes(data, starts)
+            sets += [np.unique(hashing.shingle_hashes(words[a:b], width)) for a, b in zip(begins[:-1], begins[1:])]
+        linked = linked_matrix(sets, threshold)
+        own_block = group["own"].to_numpy()
+        if own_block.min() != own_block.max():      # pairs inside one block are another task's
+            linked &= own_block[:, None] != own_block[None, :]
+        counts = linked.astype(np.float64) @ group["n_copies"].to_numpy()
+        return pa.table({"id": group["id"], "label": group["id"].take(pa.array(component_labels(linked))),
+                         "n_links": pa.array(counts.astype(np.int64))})
+
+    # The members grow with the corpus, so they are never broadcast.
+    return (texts.join(placed.hint("merge"), "id").groupBy("cluster", "low", "high")
+            .applyInArrow(verify, "id bigint, label bigint, n_links bigint"))
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -171,27 +188,25 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, width: int =
     """One row per row of ``docs``: its id, ``group_id`` (the smallest id of its group), ``class_id`` (the smallest
     id with equal shingles), ``n_copies`` (documents of that class) and ``n_links`` (other documents at or above
     the threshold, copies included).  Ids are expected to be unique; rows with a null id are left out."""
-    spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
-    bands, rows = choose_bands(threshold, recall)
-    signed = materialize(signatures(docs, bands, rows, width, "id", "text"), "signatures")
-    classes = materialize(
-        signed.groupBy("sum_1", "sum_2").agg(F.min("id").alias("class_id"), F.count(F.lit(1)).alias("n_copies")),
-        "classes")
-    representatives = signed.join(classes.select(F.col("class_id").alias("id")), "id", "left_semi")
-    pairs = materialize(candidate_pairs(representatives, threshold), "candidates")
-    links = materialize(verified_links(pairs, docs, threshold, width), "verified")
-    groups = connected_groups(links)
-
-    counts = classes.select(F.col("class_id").alias("other"), "n_copies")
-    linked = (links.select("a", "b").union(links.select("b", "a")).toDF("class_id", "other").join(counts, "other")
-              .groupBy("class_id").agg(F.sum("n_copies").alias("n_others")))
-    described = (classes.join(linked, "class_id", "left")
+    signed = materialize(signatures(docs, *choose_bands(threshold, recall), width), "signatures")
+    classes = materialize(signed.groupBy("sum_1", "sum_2", "n_shingles").agg(
+        F.min("id").alias("class_id"), F.count(F.lit(1)).alias("n_copies")), "classes")
+    representatives = signed.join(classes.select(F.col("class_id").alias("id")).hint("merge"), "id", "left_semi")
+    clusters = connected_groups(candidate_ties(representatives))
+
+    members = (clusters.select("id", F.col("group").alias("cluster"))
+               .join(classes.withColumnRenamed("class_id", "id"), "id").select("id", "cluster", "n_copies", "n_shingles"))
+    verified = materialize(verified_links(materialize(members, "members"), docs, threshold, width), "verified")
+    groups = connected_groups(verified.where("id <> label").select(F.col("id").alias("a"), F.col("label").alias("b")))
+    counts = verified.groupBy(F.col("id").alias("class_id")).agg(F.sum("n_links").alias("n_others"))
+
+    described = (classes.join(counts, "class_id", "left")
                  .join(groups.withColumnRenamed("id", "class_id"), "class_id", "left")
-                 .select("sum_1", "sum_2", "class_id", "n_copies",
+                 .select("sum_1", "sum_2", "n_shingles", "class_id", "n_copies",
                          F.coalesce("group", "class_id").alias("group_id"),
                          (F.col("n_copies") - 1 + F.coalesce("n_others", F.lit(0))).alias("n_links")))
-    members = signed.select("id", "sum_1", "sum_2").join(described, ["sum_1", "sum_2"])
+    members = signed.select("id", "sum_1", "sum_2", "n_shingles").join(described, ["sum_1", "sum_2", "n_shingles"])
     return (docs.select("id").join(members, "id", "left")
             .select(F.col("id").alias(id_col), F.coalesce("group_id", "id").alias("group_id"),
                     F.coalesce("class_id", "id").alias("class_id"),
