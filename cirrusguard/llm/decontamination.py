@@ -74,7 +74,8 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                         missing.alias("missing"),
                         F.slice(words, begin + 1, place["length"] - missing).alias("found"))
 
-    near = docs.select("doc_id", "text").join(hits, "doc_id").select("doc_id", F.explode(let(
+    # Hits grow with the corpus, so they are never broadcast.
+    near = docs.select("doc_id", "text").join(hits.hint("merge"), "doc_id").select("doc_id", F.explode(let(
         plain_words(text_or_empty()), lambda w: F.transform("places", lambda place: aligned(w, place)))).alias("hit"))
     wanted = F.slice("words", F.col("missing") + 1, F.size("found"))
     compared = (near.select("doc_id", "hit.*").join(F.broadcast(items) if fits else items, "item_id")
@@ -89,4 +90,4 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage.  Columns stay."""
     leaks = leaked_passages(docs.select("doc_id", "text"), benchmark).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(leaks.hint("merge"), "doc_id", "left_anti").select(*docs.columns)

@@ -218,4 +218,4 @@ def keep_one_per_group(docs: DataFrame, threshold: float = 0.8, width: int = 5)
     """``docs`` with one document of each near-duplicate group: the one with the smallest id.  Columns stay."""
     groups = near_duplicate_groups(docs.select("doc_id", "text"), threshold, width)
     others = groups.where("doc_id <> group_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(others.hint("merge"), "doc_id", "left_anti").select(*docs.columns)

@@ -99,14 +99,6 @@ def fit(texts: list[str | None], good: list[int], seed: int = 7) -> Model:
     return Model(table @ (layer[:, 1] - layer[:, 0]), float(bias[1] - bias[0]))
 
 
-def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Model:
-    """Fit on (text, quality) rows.  Of more than ``rows`` documents, those with the smallest hashes of their ids are
-    taken, a repeatable random sample.  Rows without a label are left out."""
-    sample = (labelled.where("quality IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-              .select("text", "quality").toArrow())
-    return fit(sample["text"].to_pylist(), sample["quality"].to_pylist())
-
-
 def chunk_scores(model: Model, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Probability of good quality for each text of a chunk."""
     sums, counts = np.zeros(len(starts) - 1), np.zeros(len(starts) - 1)
@@ -135,9 +127,17 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def quality_model(docs: DataFrame, labels: DataFrame) -> Model:
-    """A model from the labels of documents that are not held out."""
-    return train(docs.select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id").where(~held_out()))
+def quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Model:
+    """A model from the labels of documents that are not held out.
+
+    Of more than ``rows`` labelled documents, those with the smallest hashes of their ids are taken: a repeatable random
+    sample.  Documents without a label are left out."""
+    labelled = labels.where(F.col("quality").isNotNull() & ~held_out()).select("doc_id", "quality")
+    sample = (labelled.join(docs.select("doc_id"), "doc_id", "left_semi")
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
+    texts = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").toArrow()
+             .sort_by([("doc_id", "ascending"), ("quality", "ascending")]))
+    return fit(texts["text"].to_pylist(), texts["quality"].to_pylist())
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
