@@ -42,6 +42,11 @@ def utc_hour(ts: Column) -> Column:
     return (F.pmod(F.unix_seconds(ts), F.lit(86_400)) / F.lit(3_600)).cast("int")
 
 
+def utc_date(ts: Column) -> Column:
+    """Calendar date in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86_400)).cast("int"))
+
+
 def time_bucket(ts: Column, seconds: int) -> Column:
     """Index of the fixed, epoch-aligned time bucket of ``seconds`` that holds ``ts``."""
     return F.floor(epoch_micros(ts) / F.lit(seconds * MICROS_PER_SECOND)).cast("long")

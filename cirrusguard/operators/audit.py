@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cirrusguard import rules
 from cirrusguard.functions.columns import (
-    epoch_micros, parse_audit_payload, parse_user_identity, time_bucket, utc_hour, MICROS_PER_SECOND)
+    epoch_micros, parse_audit_payload, parse_user_identity, time_bucket, utc_date, utc_hour, MICROS_PER_SECOND)
 
 FLAT_COLUMNS = ["event_id", "account_id", "event_time", "user_name", "event_source", "event_name",
                 "source_ip", "error_code", "read_only"]
@@ -37,9 +37,12 @@ def delivery_order() -> F.Column:
 def dedupe_deliveries(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``event_id``: the copy that was delivered first, with ``columns`` (default: all)."""
     keep = columns or [c for c in raw.columns if c != "event_id"]
-    return (raw.groupBy("event_id")
-            .agg(F.min_by(F.struct(*keep), delivery_order()).alias("_copy"))
-            .select("event_id", "_copy.*"))
+    # The order's columns lead the struct, so that the long payload crosses the shuffle once.
+    rest = [c for c in keep if c not in ("delivered_at", "cloud_trail_event")]
+    first = F.min(F.struct("delivered_at", F.col("cloud_trail_event").isNull().alias("_no_payload"),
+                           "cloud_trail_event", *rest))
+    return (raw.groupBy("event_id").agg(first.alias("_copy"))
+            .select("event_id", *[f"_copy.{c}" for c in keep]))
 
 
 def parse_payloads(events: DataFrame) -> DataFrame:
@@ -81,7 +84,7 @@ def curate_audit(raw: DataFrame, keep_payload: bool = False) -> DataFrame:
     ``keep_payload`` also keeps the raw ``cloud_trail_event``, which later merges need to pick a winner."""
     extra = ["cloud_trail_event"] if keep_payload else []
     return (parse_payloads(dedupe_deliveries(raw, RAW_EVENT_COLUMNS))
-            .withColumn("event_date", F.to_date(F.col("event_time")))
+            .withColumn("event_date", utc_date(F.col("event_time")))
             .select(*CURATED_COLUMNS, *extra))
 
 

@@ -40,8 +40,8 @@ def document_actions(document: Column) -> Column:
     text = F.ltrim(doc["Statement"])
     statements = F.when(text.startswith("["), F.from_json(text, _STATEMENTS)) \
         .when(text.startswith("{"), F.array(F.from_json(text, _STATEMENT)))
-    raw_actions = F.transform(F.coalesce(statements, F.array().cast(_STATEMENTS)), lambda s: F.ltrim(s["Action"]))
-    lists = F.transform(raw_actions, lambda a: F.when(a.startswith("["), F.from_json(a, _ACTIONS))
+    raw_actions = F.transform(F.coalesce(statements, F.array().cast(_STATEMENTS)), lambda s: s["Action"])
+    lists = F.transform(raw_actions, lambda a: F.when(F.ltrim(a).startswith("["), F.from_json(a, _ACTIONS))
                         .otherwise(F.array(a)))
     found = F.filter(F.flatten(lists), lambda a: a.isNotNull())
     return F.when(readable, found).otherwise(F.array().cast(_ACTIONS))

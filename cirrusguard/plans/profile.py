@@ -13,11 +13,11 @@ ROUTED = ["audit_log", "login_events", "flow_log", "iam_users", "buckets", "secu
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.profiles({name: tables.read_table(spark, data_dir, name) for name in PROFILED})
+    return ops.profiles({name: tables.stored_table(spark, data_dir, name) for name in PROFILED})
 
 
 def threat_router(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.routes(spark, {name: tables.read_table(spark, data_dir, name) for name in ROUTED})
+    return ops.routes(spark, {name: tables.stored_table(spark, data_dir, name) for name in ROUTED})
 
 
 TABLE_PROFILE_SQL = " UNION ALL ".join(

@@ -1,14 +1,16 @@
 """CSV exports: audit-event and login-feature readers that bind columns by header name, and a findings writer.
 
 Spark's CSV reader takes the column order of one header for all files.  Exports from different tools list
-columns in different orders, so the readers here bind every row to the header of *its own file*: lines are read
-with their file path, split into fields (RFC 4180 quoting), each file's header line becomes a
-name -> position map, and rows are joined to their file's map (one small row per file).  Quoted values must not
-contain line breaks.  Any Hadoop file system URI works.
+columns in different orders, so the readers here bind every row to the header of *its own file*: files are grouped by
+their first line, and each group is read by Spark with that header's columns.  Quoted values may contain line breaks,
+so one file is one task.  Any Hadoop file system URI works.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,21 +46,24 @@ def split_csv_line(line: Column) -> Column:
         quoted(f), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
 
 
-def rows_by_header(spark: SparkSession, paths, marker: str) -> DataFrame:
-    """Every data row of the CSV files as ``fields`` (map header name -> raw text), with ``file``.
+def rows_by_header(spark: SparkSession, paths) -> DataFrame:
+    """Every data row of the CSV files as ``fields`` (map header name -> raw text).
 
-    A file's header is its line whose fields include ``marker``.  Empty fields read as NULL."""
+    A file's header is its first line.  Only the headers and file names reach the driver."""
     paths = [paths] if isinstance(paths, str) else list(paths)
-    lines = (spark.read.text(paths).select(F.col("_metadata.file_path").alias("file"), F.col("value"))
-             .filter(F.length("value") > 0))
-    rows = lines.select("file", split_csv_line(F.col("value")).alias("_values"))
-    is_header = F.array_contains(F.col("_values"), marker)
-    headers = rows.filter(is_header).select("file", F.col("_values").alias("_names"))
-    data = rows.filter(~is_header)
-    pairs = F.filter(F.arrays_zip(F.col("_names").alias("k"), F.col("_values").alias("v")),
-                     lambda p: p["k"].isNotNull() & (p["k"] != F.lit("")))
-    return (data.join(headers, "file")
-            .select("file", F.map_from_entries(pairs).alias("fields")))
+    lines = (spark.read.text(paths).select("value", "_metadata.file_path", "_metadata.file_block_start")
+             .where("file_block_start = 0 AND value <> ''").withColumn("at", F.monotonically_increasing_id()))
+    headers = (lines.groupBy("file_path").agg(F.min_by("value", "at").alias("header"))
+               .groupBy(split_csv_line(F.col("header")).alias("names")).agg(F.collect_list("file_path").alias("files")))
+    groups = []
+    for row in headers.collect():
+        schema = ", ".join(f"c{k} string" for k in range(len(row["names"])))
+        named = {name: F.col(f"c{k}") for k, name in enumerate(row["names"]) if name}
+        read = (spark.read.schema(schema).option("header", True).option("multiLine", True).option("quote", '"')
+                .option("escape", '"').csv([unquote(file) for file in row["files"]]))
+        groups.append(read.select(
+            F.map_from_arrays(F.array(*map(F.lit, named)), F.array(*named.values())).alias("fields")))
+    return reduce(DataFrame.union, groups) if groups else spark.createDataFrame([], "fields map<string,string>")
 
 
 def field(name: str, dtype: str = "string") -> Column:
@@ -82,7 +87,7 @@ def extra_fields(known) -> Column:
 def read_audit_csv(spark: SparkSession, paths) -> DataFrame:
     """Audit event exports with spaced headers -> flat event columns plus ``extra_columns`` (the rest).
     A time that does not parse gives NULL; ``Read-only`` accepts True/False in any case."""
-    rows = rows_by_header(spark, paths, "Event time")
+    rows = rows_by_header(spark, paths)
     typed = {target: field(header, "timestamp" if target == "event_time" else
                            "boolean" if target == "read_only" else "string")
              for header, target in AUDIT_HEADERS.items()}
@@ -93,7 +98,7 @@ def read_audit_csv(spark: SparkSession, paths) -> DataFrame:
 def read_login_csv(spark: SparkSession, paths) -> DataFrame:
     """Labelled or unlabelled login-feature files -> the typed feature schema (``is_attack`` NULL when the file
     has no label column) plus ``extra_columns``.  Values that do not convert give NULL."""
-    rows = rows_by_header(spark, paths, "event_id")
+    rows = rows_by_header(spark, paths)
     return rows.select(*[field(name, dtype).alias(name) for name, dtype in LOGIN_TYPES.items()],
                        extra_fields(LOGIN_TYPES.keys()).alias("extra_columns"))
 
@@ -104,6 +109,7 @@ def write_csv(df: DataFrame, path: str, timestamp_format: str = "yyyy-MM-dd'T'HH
     (df.write
      .option("header", True).option("quote", '"').option("escape", '"')
      .option("nullValue", "").option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", timestamp_format)
      .csv(path))
 

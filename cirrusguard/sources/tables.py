@@ -16,8 +16,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One exported table with the columns that its files really have."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One exported table, typed by its declared schema."""
+    """One exported table, typed by its declared schema.  A column that the files lack is an error, not NULL."""
+    missing = set(schemas.TABLES[name].fieldNames()) - set(stored_table(spark, data_dir, name).columns)
+    if missing:
+        raise ValueError(f"table {name} lacks the columns {', '.join(sorted(missing))}")
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 

@@ -103,3 +103,10 @@ def test_user_and_policy_with_one_name_are_two_vertices(spark):
     users = users_frame(spark, [user_row("333333333333", "Deployer", ["Deployer"])])
     kinds = sorted((r["id"], r["node_type"]) for r in ops.graph_vertices(users).collect())
     assert kinds == [("Deployer", "policy"), ("Deployer", "user")]
+
+
+def test_action_text_is_kept_exactly(spark):
+    from pyspark.sql import functions as F
+    from cirrusguard.operators.iam import document_actions
+    document = '{"Statement": {"Effect": "Allow", "Action": " iam:PassRole"}}'
+    assert spark.range(1).select(document_actions(F.lit(document))).first()[0] == [" iam:PassRole"]

@@ -65,3 +65,20 @@ def test_csv_writer_keeps_awkward_values(spark):
     write_csv(df, path)
     back = read_csv_text(spark, path, df.columns).first()
     assert (back["c1"], back["c2"], back["c3"], back["c4"]) == ("a,b", 'say "hi"', "line\nbreak", None)
+
+
+def test_values_like_headers_line_breaks_and_outer_blanks_survive(spark):
+    values = ["Event time", "two\nlines", " padded ", 'a "quoted", word']
+    df = spark.createDataFrame([(str(k), value) for k, value in enumerate(values)], "`Event name` string, Notes string")
+    path = fresh_dir(spark, "lossless") + "/csv"
+    write_csv(df, path)
+    back = {r["event_name"]: r["extra_columns"]["Notes"] for r in read_audit_csv(spark, path).collect()}
+    assert back == {str(k): value for k, value in enumerate(values)}
+
+
+def test_missing_column_is_named(spark, small_dir):
+    from cirrusguard.sources import tables
+    folder = fresh_dir(spark, "no-grants")
+    tables.buckets(spark, small_dir).drop("grants").write.parquet(f"{folder}/buckets.parquet")
+    with pytest.raises(ValueError, match="grants"):
+        tables.buckets(spark, folder)
