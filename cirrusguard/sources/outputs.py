@@ -38,6 +38,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` unless it exists, so that a stream may follow it before anything is written there."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(jpath)
+
+
 def write_version(df: DataFrame, root: str, version: int) -> str:
     """Write ``df`` as a new version folder under ``root``; earlier versions are left as they are.  A retried
     version gets its own folder, so a failed attempt is never overwritten either."""
