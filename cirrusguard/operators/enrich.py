@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cirrusguard.operators.risk import ALL_CLEAR, key_finding_array
+from cirrusguard.session import materialize
 
 PROMPT_EXPLAIN = ("Explain to a beginner, in 2 to 3 sentences, the security risk of this cloud identity. "
                   "User: %s. Attached policies: %s. High-risk policies found: %s. Risk level: %s.")
@@ -66,3 +68,27 @@ def explain_findings(findings: DataFrame, generate, min_interval: float = 0.0, m
     replies = generate_replies(findings, generate, min_interval, max_callers)
     return (findings.join(replies, "prompt", "left")
             .withColumnRenamed("reply", "ai_explanation").withColumnRenamed("error", "explanation_error"))
+
+
+BRIEFING = ("Write a professional executive summary of 4 to 6 sentences for non-technical readers about the security of "
+            "one cloud account. Its key findings are:\n")
+
+
+def briefings(overview: DataFrame, generate, min_interval: float = 0.0, max_callers: int = 8) -> DataFrame:
+    """Per account of the overview: the number of key findings and a summary of them by the text model.
+
+    ``status`` is 'clear' without findings (a fixed text, no call), 'written', or 'unavailable' when the call failed;
+    the summary then holds the error, and other accounts are not affected."""
+    texts = F.transform(key_finding_array(), lambda k: k["finding"])
+    asked = overview.select("account_id", F.size(texts).cast("bigint").alias("findings"),
+                            F.when(F.size(texts) > 0, F.concat(F.lit(BRIEFING), F.array_join(texts, "\n"))).alias("prompt"))
+    asked = materialize(asked, "briefing_prompts")
+    replies = materialize(generate_replies(asked.where("prompt IS NOT NULL"), generate, min_interval, max_callers),
+                          "briefing_replies")
+    return asked.join(replies, "prompt", "left").select(
+        "account_id", "findings",
+        F.when(F.col("prompt").isNull(), "clear").when(F.col("error").isNull(), "written")
+        .otherwise("unavailable").alias("status"),
+        "prompt",
+        F.when(F.col("prompt").isNull(), F.lit(ALL_CLEAR)).when(F.col("error").isNull(), F.col("reply"))
+        .otherwise(F.concat(F.lit("Executive summary unavailable: "), F.col("error"))).alias("summary"))

@@ -28,23 +28,30 @@ YES_SHADOW = "YES - Potential Escalation Path"
 
 _DOCUMENT = T.StructType([T.StructField("Statement", T.StringType()),
                           T.StructField("_corrupt_record", T.StringType())])
-_STATEMENTS = T.ArrayType(T.StructType([T.StructField("Action", T.StringType())]))
-_STATEMENT = T.StructType([T.StructField("Action", T.StringType())])
 _ACTIONS = T.ArrayType(T.StringType())
 
 
-def document_actions(document: Column) -> Column:
-    """All ``Action`` strings of a policy document as an array (empty for an unreadable document)."""
+def policy_statements(document: Column, *fields: str) -> Column:
+    """The statements of a policy document as structs of ``fields``, each as text (JSON text if not a plain string).
+    ``Statement`` may be one object or a list; an unreadable document has none."""
+    one = T.StructType([T.StructField(name, T.StringType()) for name in fields])
     doc = F.from_json(document, _DOCUMENT, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    readable = doc.isNotNull() & doc["_corrupt_record"].isNull()
     text = F.ltrim(doc["Statement"])
-    statements = F.when(text.startswith("["), F.from_json(text, _STATEMENTS)) \
-        .when(text.startswith("{"), F.array(F.from_json(text, _STATEMENT)))
-    raw_actions = F.transform(F.coalesce(statements, F.array().cast(_STATEMENTS)), lambda s: s["Action"])
-    lists = F.transform(raw_actions, lambda a: F.when(F.ltrim(a).startswith("["), F.from_json(a, _ACTIONS))
-                        .otherwise(F.array(a)))
-    found = F.filter(F.flatten(lists), lambda a: a.isNotNull())
-    return F.when(readable, found).otherwise(F.array().cast(_ACTIONS))
+    found = F.when(text.startswith("["), F.from_json(text, T.ArrayType(one))) \
+        .when(text.startswith("{"), F.array(F.from_json(text, one)))
+    readable = doc.isNotNull() & doc["_corrupt_record"].isNull()
+    return F.coalesce(F.when(readable, found), F.array().cast(T.ArrayType(one)))
+
+
+def one_or_many(value: Column) -> Column:
+    """A policy field that holds one string or a list of them, as an array without NULLs."""
+    many = F.when(F.ltrim(value).startswith("["), F.from_json(value, _ACTIONS)).otherwise(F.array(value))
+    return F.filter(F.coalesce(many, F.array().cast(_ACTIONS)), lambda v: v.isNotNull())
+
+
+def document_actions(document: Column) -> Column:
+    """All ``Action`` strings of a policy document as an array (empty for an unreadable document)."""
+    return F.flatten(F.transform(policy_statements(document, "Action"), lambda s: one_or_many(s["Action"])))
 
 
 def policy_names(users: DataFrame) -> Column:

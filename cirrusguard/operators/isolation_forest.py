@@ -14,8 +14,8 @@ Design for large, skewed inputs
 * **Fitting** touches at most ``trees * sample`` rows per group, however large the group.
 * **Scoring distinct feature vectors.**  Rows with equal features score equally, so only the distinct
   vectors of a group (with their multiplicity) meet the forest in a co-grouped pandas function; the scores are
-  joined back to the rows.  The per-group work is bounded by the number of distinct vectors, not by the
-  group's row count, so one hot account does not make one huge task.
+  joined back to the rows.  A group with many distinct vectors is cut into parts, each with a copy of the
+  forest, so one hot account does not make one huge task.
 """
 
 from __future__ import annotations
@@ -31,8 +31,10 @@ from pyspark.sql import types as T
 
 from cirrusguard import rules
 from cirrusguard.functions.columns import unit_hash
+from cirrusguard.session import materialize
 
 EULER_GAMMA = 0.5772156649
+VECTORS_PER_TASK = 20_000
 
 NODE_SCHEMA = T.StructType([
     T.StructField("tree", T.IntegerType()),
@@ -213,8 +215,15 @@ def score_vectors(vectors: DataFrame, forest: DataFrame, feature_cols: list[str]
         exponent = mean_h / norm if norm > 0 else np.ones(m)
         return pts.assign(**{score_col: -np.power(2.0, -exponent)})
 
-    return (vectors.groupBy(*group_cols).cogroup(forest.groupBy(*group_cols))
-            .applyInPandas(walk, schema=out_schema))
+    # Large groups are cut into parts of about VECTORS_PER_TASK vectors, each with its own copy of the forest.
+    parts = vectors.groupBy(*group_cols).agg(
+        F.ceil(F.count(F.lit(1)) / VECTORS_PER_TASK).cast("int").alias("_parts"))
+    spread = (vectors.join(parts, group_cols)
+              .withColumn("_part", F.pmod(F.xxhash64(*feature_cols), F.col("_parts")).cast("int")).drop("_parts"))
+    copies = (forest.join(parts, group_cols)
+              .withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))).drop("_parts"))
+    return (spread.groupBy(*group_cols, "_part").cogroup(copies.groupBy(*group_cols, "_part"))
+            .applyInPandas(lambda key, pts, nodes: walk(key, pts.drop(columns="_part"), nodes), schema=out_schema))
 
 
 def distinct_vectors(rows: DataFrame, feature_cols: list[str], group_cols: list[str]) -> DataFrame:
@@ -229,7 +238,7 @@ def isolation_scores(rows: DataFrame, feature_cols: list[str], group_cols: list[
     ``raw_score``, the fitted node table)."""
     forest = fit_forest(rows, feature_cols, group_cols, id_col, trees, sample, seed)
     vectors = distinct_vectors(rows, feature_cols, group_cols)
-    return score_vectors(vectors, forest, feature_cols, group_cols), forest
+    return materialize(score_vectors(vectors, forest, feature_cols, group_cols), "forest_scores"), forest
 
 
 def label_vectors(scored_vectors: DataFrame, group_cols: list[str],

@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cirrusguard import rules
+from cirrusguard.functions.ranking import global_row_number
 
 METRICS = ["brute_force_events", "anomalous_events", "high_risk_users", "shadow_admins", "exposed_buckets",
            "open_port_findings", "untrusted_users", "no_mfa_users"]
 SCORED_METRICS = [m for m, _ in rules.RISK_WEIGHTS]
+TOTALS = ["events_analysed", "users_scanned", "buckets_scanned", "groups_scanned", "flow_entries"]
 OVERVIEW_COLUMNS = ["account_id", "threat_alerts", "iam_issues", "config_risks", "identity_risks",
                     "brute_force_events", "anomalous_events", "high_risk_users", "shadow_admins", "exposed_buckets",
                     "open_port_findings", "untrusted_users", "no_mfa_users"]
@@ -34,6 +36,9 @@ KEY_FINDINGS = (
 )
 
 
+ALL_CLEAR = "All clear: no security findings were detected for this account."
+
+
 def count_rows(df: DataFrame, metric: str) -> DataFrame:
     """Per-account row count of ``df`` as (account_id, metric, value)."""
     return (df.groupBy("account_id").agg(F.count(F.lit(1)).alias("value"))
@@ -64,6 +69,40 @@ def unified_risk(counts: DataFrame) -> DataFrame:
     return counts.select("account_id", score.alias("unified_score"))
 
 
+def with_scores(counts: DataFrame) -> DataFrame:
+    """``counts`` with both scores, which need no join: they are sums over the row."""
+    return counts.withColumns({
+        "risk_score": F.least(F.lit(100), weighted(rules.RISK_WEIGHTS)).cast("int"),
+        "unified_score": F.least(F.lit(100), weighted(rules.UNIFIED_WEIGHTS)).cast("int")})
+
+
+def totals(accounts: DataFrame, examined: dict[str, DataFrame]) -> DataFrame:
+    """One row per account with its row count in each examined table; NULL, not 0, where it has none."""
+    long = reduce(DataFrame.unionByName, [count_rows(rows, name) for name, rows in examined.items()])
+    wide = long.groupBy("account_id").pivot("metric", TOTALS).agg(F.sum("value"))
+    return accounts.join(wide, "account_id", "left").select("account_id", *TOTALS)
+
+
+def risk_drivers(findings: dict[str, DataFrame]) -> DataFrame:
+    """Points that each resource adds to its account's uncapped risk score, ranked within the account, with the score
+    that the account would have without them.
+
+    ``findings`` maps each scored metric to its rows (account_id, kind, resource)."""
+    if not findings:
+        raise ValueError("no module has run")
+    weights = dict(rules.RISK_WEIGHTS)
+    parts = [rows.groupBy("account_id", "kind", "resource").agg((F.count(F.lit(1)) * weights[metric]).alias("points"))
+             for metric, rows in findings.items()]
+    drivers = (reduce(DataFrame.unionByName, parts).groupBy("account_id", "kind", "resource")
+               .agg(F.sum("points").alias("points")))
+    sums = drivers.groupBy("account_id").agg(F.sum("points").alias("_sum"))
+    ranked = global_row_number(drivers, [("_points", F.col("points"), False), ("_kind", F.col("kind"), True)],
+                               [F.col("resource")], "rank", by=("account_id",))
+    return ranked.join(sums, "account_id").select(
+        "account_id", "kind", "resource", "points", F.col("rank").cast("bigint").alias("rank"),
+        F.least(F.lit(100), F.col("_sum") - F.col("points")).cast("int").alias("score_if_fixed"))
+
+
 def overview(counts: DataFrame) -> DataFrame:
     c = F.col
     return counts.select(
@@ -90,8 +129,8 @@ def key_findings(overview_df: DataFrame) -> DataFrame:
 
 
 def report_text(generated_at: Column, ran: dict[str, bool] | None = None) -> Column:
-    """Plain-text incident report of one account row holding the overview counts, both scores and the
-    flow-log figures (``flow_entries``, ``flow_rejected``, ``flow_scanners``; NULL when no flow logs).
+    """Plain-text incident report of one account row holding the overview counts, both scores, the totals examined and
+    the flow-log figures (``flow_rejected``, ``flow_scanners``; NULL when no flow logs).
 
     ``ran`` names the modules that ran; a module that did not run reads "not run", which is not the same as
     finding nothing."""
@@ -103,6 +142,9 @@ def report_text(generated_at: Column, ran: dict[str, bool] | None = None) -> Col
             return list(lines)
         return [F.lit("Not run: its export was not available.")]
 
+    def total(label: str, name: str) -> Column:
+        return F.concat(F.lit(f"{label}: "), F.coalesce(c(name).cast("string"), F.lit("not run")))
+
     findings = key_finding_array()
     numbered = F.transform(findings, lambda k, i: F.format_string("%d. %s", i + 1, k["finding"]))
     flows = F.when(c("flow_entries").isNull(), F.lit("No flow logs were delivered for this account.")).otherwise(
@@ -115,22 +157,24 @@ def report_text(generated_at: Column, ran: dict[str, bool] | None = None) -> Col
         F.format_string("Overall risk score: %d/100 (unified score %d/100)", c("risk_score"), c("unified_score")),
         F.lit(""),
         F.lit("1. Threat detection (audit logs)"),
-        *section("threats",
+        *section("threats", total("Events analysed", "events_analysed"),
                  F.format_string("Brute-force login events: %d", c("brute_force_events")),
                  F.format_string("Anomalous audit events: %d", c("anomalous_events")),
                  F.format_string("Threat alerts in total: %d", c("threat_alerts"))),
         F.lit("2. Identity and access"),
-        *section("iam",
+        *section("iam", total("Users scanned", "users_scanned"),
                  F.format_string("High-risk users: %d", c("high_risk_users")),
                  F.format_string("Shadow admins: %d", c("shadow_admins"))),
         F.lit("3. Storage buckets"),
-        *section("buckets", F.format_string("Exposed buckets: %d", c("exposed_buckets"))),
+        *section("buckets", total("Buckets scanned", "buckets_scanned"),
+                 F.format_string("Exposed buckets: %d", c("exposed_buckets"))),
         F.lit("4. Security groups"),
-        *section("security_groups", F.format_string("Dangerous open-port findings: %d", c("open_port_findings"))),
+        *section("security_groups", total("Security groups scanned", "groups_scanned"),
+                 F.format_string("Dangerous open-port findings: %d", c("open_port_findings"))),
         F.lit("5. Network flows"),
         *section("flows", flows),
         F.lit("6. Identity trust"),
-        *section("trust",
+        *section("trust", total("Average trust score", "average_trust"),
                  F.format_string("Untrusted identities: %d", c("untrusted_users")),
                  F.format_string("Identities without MFA: %d", c("no_mfa_users"))),
         F.lit(""),
@@ -142,7 +186,7 @@ def report_text(generated_at: Column, ran: dict[str, bool] | None = None) -> Col
 def executive_summary(generated: Column | None = None) -> Column:
     """Fixed texts when there is nothing to summarise or no text model; ``generated`` otherwise."""
     findings = key_finding_array()
-    none_found = F.lit("All clear: no security findings were detected for this account.")
+    none_found = F.lit(ALL_CLEAR)
     no_model = F.lit("Findings were detected; see the report below. No text model was configured for an "
                      "executive summary.")
     if generated is None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cirrusguard import schemas
+from cirrusguard import rules, schemas
 from cirrusguard.functions.ranking import global_row_number
 from cirrusguard.operators import audit as audit_ops
 from cirrusguard.operators import flows as flow_ops
@@ -13,8 +13,9 @@ from cirrusguard.operators import iam as iam_ops
 from cirrusguard.operators import posture as posture_ops
 from cirrusguard.operators import risk as ops
 from cirrusguard.operators import trust as trust_ops
-from cirrusguard.plans.iam import iam_findings
+from cirrusguard.operators.enrich import briefings
 from cirrusguard.operators.threats import score_events
+from cirrusguard.plans.iam import iam_findings
 from cirrusguard.session import fresh_dir, materialize
 from cirrusguard.sources import tables
 from cirrusguard.sources.outputs import path_exists, write_and_read, write_table
@@ -44,60 +45,100 @@ def fleet_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].union(parts[1]).union(parts[2]).union(parts[3]).distinct()
 
 
-def module_counts(spark: SparkSession, data_dir: str, with_anomalies: bool) -> DataFrame:
-    """Per-account counts of every module's findings (anomalies only when asked: they need the forest).
-    A module whose export is missing did not run and counts 0."""
-    ran = modules_run(spark, data_dir)
-    users = _optional(spark, data_dir, "iam_users")
-    policies = _optional(spark, data_dir, "builtin_policies").unionByName(
-        _optional(spark, data_dir, "account_policies"))
-    parts = []
-    brute = None
-    if ran["threats"]:
-        # Parsed once: the brute-force rule, the trust signals and the forest all read the flat events.
-        events = materialize(audit_ops.flatten_audit(tables.audit_log(spark, data_dir)), "audit_events")
-        brute = audit_ops.brute_force_flags(events).filter(F.col("brute_force_detected"))
-        parts.append(ops.count_rows(brute, "brute_force_events"))
-        if with_anomalies:
-            parts.append(ops.count_rows(score_events(events).filter(F.col("anomaly") == -1), "anomalous_events"))
+def flat_events(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The flat audit events, written once because the brute-force rule, the trust signals and the forest all read
+    them; None without an audit log."""
+    if not path_exists(spark, tables.table_path(data_dir, "audit_log")):
+        return None
+    return materialize(audit_ops.flatten_audit(tables.audit_log(spark, data_dir)), "audit_events")
+
+
+def identity_scores(spark: SparkSession, data_dir: str, events: DataFrame | None) -> DataFrame:
+    """Trust scores of all users; without an audit log nobody counts as attacked."""
+    attacked = None if events is None else audit_ops.brute_force_flags(events).filter("brute_force_detected")
+    return trust_ops.trust_scores(trust_ops.trust_signals(_optional(spark, data_dir, "iam_users"), attacked))
+
+
+def finding_rows(spark: SparkSession, data_dir: str, events: DataFrame | None,
+                 metrics=tuple(ops.METRICS)) -> dict[str, DataFrame]:
+    """Each module's findings by metric, one row (account_id, kind, resource) per finding.
+
+    A module whose export is missing did not run and has no findings.  Only ``metrics`` are looked for."""
+    def rows(found: DataFrame, kind: str, resource: str) -> DataFrame:
+        return found.select("account_id", F.lit(kind).alias("kind"), F.col(resource).alias("resource"))
+
+    ran, found = modules_run(spark, data_dir), {}
+    if events is not None:
+        found["brute_force_events"] = rows(
+            audit_ops.brute_force_flags(events).filter("brute_force_detected"), "user", "user_name")
+        if "anomalous_events" in metrics:
+            found["anomalous_events"] = rows(score_events(events).filter("anomaly = -1"), "event", "event_id")
     if ran["iam"]:
-        iam = iam_findings(users, policies)
-        parts.append(ops.count_rows(iam.filter(F.col("risk_level") == "HIGH"), "high_risk_users"))
-        parts.append(ops.count_rows(iam.filter(F.col("shadow_admin_risk") == iam_ops.YES_SHADOW), "shadow_admins"))
+        users = tables.iam_users(spark, data_dir)
+        policies = _optional(spark, data_dir, "builtin_policies").unionByName(
+            _optional(spark, data_dir, "account_policies"))
+        found["high_risk_users"] = rows(iam_ops.iam_audit(users).filter("risk_level = 'HIGH'"), "user", "user_name")
+        found["shadow_admins"] = rows(iam_findings(users, policies).filter(
+            F.col("shadow_admin_risk") == iam_ops.YES_SHADOW), "user", "user_name")
+        trust = identity_scores(spark, data_dir, events)
+        found["untrusted_users"] = rows(trust.filter("trust_level = 'Untrusted'"), "user", "user_name")
+        found["no_mfa_users"] = rows(trust.filter("mfa_enabled = 'No'"), "user", "user_name")
     if ran["buckets"]:
         exposure = posture_ops.bucket_exposure(tables.buckets(spark, data_dir))
-        parts.append(ops.count_rows(exposure.filter(F.col("risk_level") == "HIGH"), "exposed_buckets"))
+        found["exposed_buckets"] = rows(exposure.filter("risk_level = 'HIGH'"), "bucket", "bucket_name")
     if ran["security_groups"]:
-        groups = tables.security_groups(spark, data_dir)
-        parts.append(ops.count_rows(
-            posture_ops.dangerous_open_ports(posture_ops.world_open(posture_ops.ingress_ranges(groups))),
-            "open_port_findings"))
-    if ran["trust"]:
-        brute_users = audit_ops.brute_force_users(brute) if brute is not None else None
-        trust = trust_ops.trust_scores(trust_ops.trust_signals(users, brute_users))
-        parts.append(ops.count_rows(trust.filter(F.col("trust_level") == "Untrusted"), "untrusted_users"))
-        parts.append(ops.count_rows(trust.filter(F.col("mfa_enabled") == "No"), "no_mfa_users"))
-    return ops.account_counts(fleet_accounts(spark, data_dir), parts)
+        ranges = posture_ops.ingress_ranges(tables.security_groups(spark, data_dir))
+        found["open_port_findings"] = rows(posture_ops.dangerous_open_ports(posture_ops.world_open(ranges)),
+                                           "security_group", "security_group")
+    return {metric: found[metric] for metric in metrics if metric in found}
+
+
+def module_counts(spark: SparkSession, data_dir: str, metrics=tuple(ops.SCORED_METRICS),
+                  events: DataFrame | None = None) -> DataFrame:
+    """Per-account counts of the findings behind ``metrics``; 0 where there are none."""
+    events = flat_events(spark, data_dir) if events is None else events
+    found = finding_rows(spark, data_dir, events, metrics)
+    return ops.account_counts(fleet_accounts(spark, data_dir),
+                              [ops.count_rows(rows, metric) for metric, rows in found.items()], tuple(metrics))
 
 
 def overall_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.overall_risk(module_counts(spark, data_dir, with_anomalies=False))
+    return ops.overall_risk(module_counts(spark, data_dir))
 
 
 def unified_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.unified_risk(module_counts(spark, data_dir, with_anomalies=False))
+    return ops.unified_risk(module_counts(spark, data_dir, [metric for metric, _ in rules.UNIFIED_WEIGHTS]))
 
 
 def overview_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.overview(module_counts(spark, data_dir, with_anomalies=True))
+    return ops.overview(module_counts(spark, data_dir, ops.METRICS))
 
 
 def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.key_findings(ops.overview(module_counts(spark, data_dir, with_anomalies=True)))
+    return ops.key_findings(overview_metrics(spark, data_dir))
+
+
+def risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The resources behind each account's risk score, those that cost most points first."""
+    return ops.risk_drivers(finding_rows(spark, data_dir, flat_events(spark, data_dir), ops.SCORED_METRICS))
 
 
-def scores_of(counts: DataFrame) -> DataFrame:
-    return ops.overall_risk(counts).join(ops.unified_risk(counts), "account_id")
+def account_totals(spark: SparkSession, data_dir: str, events: DataFrame | None) -> DataFrame:
+    """What was examined per account: the denominators of its finding counts.  NULL where there was nothing."""
+    flows = flow_ops.parse_flows(flow_ops.distinct_lines(_optional(spark, data_dir, "flow_log")))
+    examined = {"users_scanned": _optional(spark, data_dir, "iam_users"),
+                "buckets_scanned": _optional(spark, data_dir, "buckets"),
+                "groups_scanned": _optional(spark, data_dir, "security_groups"),
+                "flow_entries": flows.withColumnRenamed("account_token", "account_id")}
+    if events is not None:
+        examined["events_analysed"] = events
+    trust = trust_ops.trust_summary(identity_scores(spark, data_dir, events)).select(
+        "account_id", F.col("avg_trust").alias("average_trust"))
+    return ops.totals(fleet_accounts(spark, data_dir), examined).join(trust, "account_id", "left")
+
+
+def incident_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return account_totals(spark, data_dir, flat_events(spark, data_dir))
 
 
 def rank_fleet(scores: DataFrame) -> DataFrame:
@@ -112,45 +153,31 @@ def rank_fleet(scores: DataFrame) -> DataFrame:
 
 
 def fleet_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rank_fleet(scores_of(module_counts(spark, data_dir, with_anomalies=False)))
+    return rank_fleet(ops.with_scores(module_counts(spark, data_dir)))
 
 
 def flow_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     flows = flow_ops.parse_flows(flow_ops.distinct_lines(_optional(spark, data_dir, "flow_log")))
     summary = flow_ops.flow_summary(flows, flow_ops.port_scanners(flows))
-    return summary.select(F.col("account_token").alias("account_id"), F.col("entries").alias("flow_entries"),
-                          F.col("rejected").alias("flow_rejected"), F.col("scanners").alias("flow_scanners"))
+    return summary.select(F.col("account_token").alias("account_id"), F.col("rejected").alias("flow_rejected"),
+                          F.col("scanners").alias("flow_scanners"))
 
 
 def report_rows(spark: SparkSession, data_dir: str, generated_at: Column | None = None) -> DataFrame:
-    """One row per account: overview counts, both scores, flow figures and the report text."""
-    counts = module_counts(spark, data_dir, with_anomalies=True)
+    """One row per account: overview counts, both scores, totals, flow figures and the report text."""
+    events = flat_events(spark, data_dir)
     stamp = generated_at if generated_at is not None else F.date_format(
         F.current_timestamp(), "yyyy-MM-dd HH:mm:ss 'UTC'")
-    rows = (ops.overview(counts).join(scores_of(counts).select("account_id", "risk_score", "unified_score"),
-                                      "account_id")
+    rows = (ops.with_scores(ops.overview(module_counts(spark, data_dir, ops.METRICS, events)))
+            .join(account_totals(spark, data_dir, events), "account_id")
             .join(flow_figures(spark, data_dir), "account_id", "left"))
     return (rows.withColumn("report", ops.report_text(stamp, modules_run(spark, data_dir)))
             .withColumn("summary", ops.executive_summary()))
 
 
-SUMMARY_PROMPT = ("Write an executive summary of 4 to 6 sentences for the security findings of cloud account %s. "
-                  "Overall risk score %d of 100. Key findings: %s")
-
-
-def executive_summaries(report_rows_df: DataFrame, generate, min_interval: float = 2.0) -> DataFrame:
-    """Model-written executive summaries per account: accounts without findings get the fixed all-clear text,
-    and a failed call becomes an 'unavailable' note instead of failing the job."""
-    from cirrusguard.operators.enrich import generate_replies
-    findings = F.array_join(F.transform(ops.key_finding_array(), lambda k: k["finding"]), " ")
-    prompts = report_rows_df.withColumn(
-        "prompt", F.format_string(SUMMARY_PROMPT, F.col("account_id"), F.col("risk_score"), findings))
-    replies = generate_replies(prompts, generate, min_interval)
-    written = F.when(F.col("reply").isNotNull(), F.col("reply")).otherwise(
-        F.concat(F.lit("Executive summary unavailable: "), F.coalesce(F.col("error"), F.lit("no reply"))))
-    return (prompts.join(replies, "prompt", "left")
-            .withColumn("summary", ops.executive_summary(written))
-            .drop("prompt", "reply", "error"))
+def executive_briefing(spark: SparkSession, data_dir: str, generate, min_interval: float = 2.0) -> DataFrame:
+    """Executive summaries written by the text model ``generate``, from each account's key findings."""
+    return briefings(overview_metrics(spark, data_dir), generate, min_interval)
 
 
 def incident_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,3 +258,34 @@ SELECT account_id, risk_score, unified_score,
        row_number() OVER (ORDER BY risk_score DESC, unified_score DESC, account_id) AS rank,
        risk_score = 100 AS at_cap
 FROM risk_scores"""
+
+RISK_DRIVERS_SQL = f"""WITH {RISK_CTE},
+parts AS (
+  SELECT account_id, 'user' AS kind, user_name AS resource, 15 AS points FROM flagged WHERE brute_force_detected
+  UNION ALL SELECT account_id, 'user', user_name, 20 FROM iam_findings WHERE risk_level = 'HIGH'
+  UNION ALL SELECT account_id, 'user', user_name, 15 FROM iam_findings
+            WHERE shadow_admin_risk = 'YES - Potential Escalation Path'
+  UNION ALL SELECT account_id, 'user', user_name, 15 FROM levels WHERE trust_level = 'Untrusted'
+  UNION ALL SELECT account_id, 'user', user_name, 5 FROM levels WHERE mfa_enabled = 'No'
+  UNION ALL SELECT account_id, 'bucket', bucket_name, 15 FROM bucket_findings WHERE risk_level = 'HIGH'
+  UNION ALL SELECT account_id, 'security_group', security_group, 10 FROM open_ports),
+drivers AS (SELECT account_id, kind, resource, CAST(sum(points) AS BIGINT) AS points FROM parts GROUP BY ALL)
+SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY points DESC, kind, resource) AS rank,
+       CAST(least(100, sum(points) OVER (PARTITION BY account_id) - points) AS INTEGER) AS score_if_fixed
+FROM drivers"""
+
+
+def _incident_totals_sql() -> str:
+    from cirrusguard.plans.flows import FLOWS_CTE
+    return f"""WITH {RISK_CTE}, {FLOWS_CTE}
+SELECT account_id,
+  (SELECT nullif(count(*), 0) FROM audit_events e WHERE e.account_id = a.account_id) AS events_analysed,
+  (SELECT nullif(count(*), 0) FROM iam_users u WHERE u.account_id = a.account_id) AS users_scanned,
+  (SELECT nullif(count(*), 0) FROM buckets b WHERE b.account_id = a.account_id) AS buckets_scanned,
+  (SELECT nullif(count(*), 0) FROM security_groups g WHERE g.account_id = a.account_id) AS groups_scanned,
+  (SELECT nullif(count(*), 0) FROM flows f WHERE f.account_token = a.account_id) AS flow_entries,
+  (SELECT round_even(avg(trust_score), 1) FROM levels l WHERE l.account_id = a.account_id) AS average_trust
+FROM accounts a"""
+
+
+INCIDENT_TOTALS_SQL = _incident_totals_sql()

@@ -54,6 +54,23 @@ SECURITY_GROUPS = _struct(
     ("group_id", S), ("account_id", S), ("vpc_id", S), ("group_name", S), ("description", S),
     ("ip_permissions", _PERMISSIONS), ("ip_permissions_egress", _PERMISSIONS))
 
+IAM_GROUPS = _struct(
+    ("group_id", S), ("account_id", S), ("group_name", S), ("path", S), ("create_date", TS),
+    ("members", T.ArrayType(S)), ("attached_policies", _ATTACHED), ("inline_policies", _INLINE))
+
+IAM_ROLES = _struct(
+    ("role_arn", S), ("account_id", S), ("role_name", S), ("create_date", TS), ("trust_policy", S),
+    ("attached_policies", _ATTACHED), ("inline_policies", _INLINE))
+
+BUCKET_POLICIES = _struct(("bucket_name", S), ("account_id", S), ("document", S))
+
+
+def _history(snapshot: T.StructType) -> T.StructType:
+    """A snapshot table captured on several dates."""
+    return T.StructType([T.StructField("capture_id", L), T.StructField("snapshot_at", TS),
+                         *(f for f in snapshot.fields if f.name != "snapshot_at")])
+
+
 TABLES = {
     "audit_log": AUDIT_LOG,
     "flow_log": FLOW_LOG,
@@ -63,6 +80,12 @@ TABLES = {
     "account_policies": POLICIES,
     "buckets": BUCKETS,
     "security_groups": SECURITY_GROUPS,
+    "iam_groups": IAM_GROUPS,
+    "iam_roles": IAM_ROLES,
+    "bucket_policies": BUCKET_POLICIES,
+    "iam_user_history": _history(IAM_USERS),
+    "bucket_history": _history(BUCKETS),
+    "security_group_history": _history(SECURITY_GROUPS),
 }
 
 # The flat, typed audit event that every audit-log analysis reads.

@@ -11,7 +11,8 @@ import numpy as np
 import pandas as pd
 
 TABLE_NAMES = ["audit_log", "flow_log", "login_events", "iam_users", "builtin_policies", "account_policies",
-               "buckets", "security_groups"]
+               "buckets", "security_groups", "iam_groups", "iam_roles", "bucket_policies", "iam_user_history",
+               "bucket_history", "security_group_history"]
 
 
 def data_root() -> str:

@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cirrusguard.operators import flows as flow_ops
+from cirrusguard.operators import enrich
 from cirrusguard.operators import profile as ops
-from cirrusguard.plans import audit, logins, risk
+from cirrusguard.operators import risk as risk_ops
+from cirrusguard.plans import audit, logins
 from cirrusguard.session import fresh_dir
 from cirrusguard.sources import tables
 
@@ -43,14 +45,21 @@ def test_flow_text_files_name_their_streams(spark):
 
 
 def flaky_model(prompt):
-    if "900000000001" in prompt:
+    """Made up for the test: fails when asked about exposed buckets."""
+    if "buckets" in prompt:
         raise TimeoutError("no answer")
     return " Summary text. "
 
 
-def test_executive_summaries(spark, small_dir):
-    rows = risk.report_rows(spark, small_dir)
-    out = {r["account_id"]: r["summary"] for r in risk.executive_summaries(rows, flaky_model, 0.0).collect()}
-    assert out
-    for account, summary in out.items():
-        assert summary.startswith(("Summary text.", "Executive summary unavailable", "All clear"))
+def test_briefings(spark):
+    none = {metric: 0 for metric in risk_ops.METRICS}
+    rows = [{"account_id": "clear", **none}, {"account_id": "written", **none, "shadow_admins": 2, "no_mfa_users": 1},
+            {"account_id": "failed", **none, "exposed_buckets": 3}]
+    overview = spark.createDataFrame(rows)
+    out = {r["account_id"]: r for r in enrich.briefings(overview, flaky_model).collect()}
+    assert (out["clear"]["status"], out["clear"]["prompt"], out["clear"]["findings"]) == ("clear", None, 0)
+    assert (out["written"]["status"], out["written"]["summary"], out["written"]["findings"]) == (
+        "written", "Summary text.", 2)
+    assert out["written"]["prompt"].split("\n")[1:] == [
+        "2 users without a high-risk policy can still escalate their privileges.", "1 identities have no MFA device."]
+    assert out["failed"]["status"] == "unavailable" and "no answer" in out["failed"]["summary"]
