@@ -12,7 +12,8 @@
 Links join documents into groups (connected components), found by repeated minimum propagation on written tables.
 
 Nothing is capped: a link between different texts is missed only with the chance that the recall states.
-A null or empty text has no shingles, so it links to nothing and is a group of its own.
+A null or empty text has no shingles, so it links to nothing and is a group of its own.  A repeated row is one more copy.
+Ids should be unique otherwise: of different texts with one id, only the first in text order is compared.
 """
 
 from __future__ import annotations
@@ -62,8 +63,8 @@ def min_hashes(shingles: np.ndarray, multipliers: np.ndarray, shifts: np.ndarray
 
 
 def signatures(docs: DataFrame, bands: int, rows: int, width: int) -> DataFrame:
-    """(id, text) to one row per document with at least one word: id, the sums of its shingles' hashes (equal for equal
-    shingles), their number, and a hash for each band."""
+    """(id, text) to id, the sums of the text's shingle hashes (equal for equal shingles), their number, and a hash for
+    each band.  A text without words has no bands, and its id in place of the first sum."""
     schema = "id bigint, sum_1 bigint, sum_2 bigint, n_shingles bigint, bands array<bigint>"
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,19 +73,20 @@ def signatures(docs: DataFrame, bands: int, rows: int, width: int) -> DataFrame:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for first, data, starts in hashing.text_chunks(batch.column(1)):
                 words, begins = hashing.word_hashes(data, starts)
-                kept, sums, signed = np.flatnonzero(np.diff(begins)), [], []
-                for k in kept:
+                sums, signed, filled = [], [np.zeros((0, bands * rows), np.uint32)], np.diff(begins) > 0
+                for k, own_id in enumerate(ids[first:first + len(filled)]):
+                    if not filled[k]:
+                        sums.append((own_id.astype(np.uint64), 0, 0))
+                        continue
                     shingles = hashing.shingle_hashes(words[begins[k]:begins[k + 1]], width)
                     sums.append((shingles.sum(), (shingles * (shingles | np.uint64(1))).sum(), len(shingles)))
-                    signed.append(min_hashes(shingles, multipliers, shifts))
-                if not len(kept):
-                    continue
-                banded = np.array(signed).reshape(-1, bands, rows).astype(np.uint64) + np.uint64(1)
+                    signed.append(min_hashes(shingles, multipliers, shifts)[None])
+                banded = np.concatenate(signed).reshape(-1, bands, rows).astype(np.uint64) + np.uint64(1)
                 banded = (banded * hashing.PLACES[:rows]).sum(axis=2) + np.arange(bands, dtype=np.uint64)
-                offsets = np.arange(len(kept) + 1, dtype=np.int32) * bands
+                offsets = np.append(0, np.cumsum(filled) * bands).astype(np.int32)
                 columns = np.array(sums, np.uint64).view(np.int64).T.copy()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[first + kept]), *map(pa.array, columns),
+                    [pa.array(ids[first:first + len(filled)]), *map(pa.array, columns),
                      pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashing._mix(banded).view(np.int64).ravel()))],
                     names=["id", "sum_1", "sum_2", "n_shingles", "bands"])
 
@@ -144,7 +146,8 @@ def verified_links(members: DataFrame, texts: DataFrame, threshold: float, width
                       F.greatest("own", "with").alias("high")))
 
     def verify(group: pa.Table) -> pa.Table:
-        group = group.combine_chunks().sort_by("id")
+        group = group.combine_chunks().sort_by([("id", "ascending"), ("text", "ascending")])
+        group = group.filter(pa.array(np.diff(group["id"].to_numpy(), prepend=group["id"][0].as_py() - 1) != 0))
         sets = []
         for _, data, starts in hashing.text_chunks(group["text"].combine_chunks()):
             words, begins = hashing.word_hashes(data, starts)
@@ -187,7 +190,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, width: int =
                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id, ``group_id`` (the smallest id of its group), ``class_id`` (the smallest
     id with equal shingles), ``n_copies`` (documents of that class) and ``n_links`` (other documents at or above
-    the threshold, copies included).  Ids are expected to be unique; rows with a null id are left out."""
+    the threshold, copies included).  Rows with a null id are left out."""
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     signed = materialize(signatures(docs, *choose_bands(threshold, recall), width), "signatures")
     classes = materialize(signed.groupBy("sum_1", "sum_2", "n_shingles").agg(
@@ -206,16 +209,15 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, width: int =
                  .select("sum_1", "sum_2", "n_shingles", "class_id", "n_copies",
                          F.coalesce("group", "class_id").alias("group_id"),
                          (F.col("n_copies") - 1 + F.coalesce("n_others", F.lit(0))).alias("n_links")))
-    members = signed.select("id", "sum_1", "sum_2", "n_shingles").join(described, ["sum_1", "sum_2", "n_shingles"])
-    return (docs.select("id").join(members, "id", "left")
-            .select(F.col("id").alias(id_col), F.coalesce("group_id", "id").alias("group_id"),
-                    F.coalesce("class_id", "id").alias("class_id"),
-                    F.coalesce("n_copies", F.lit(1)).cast("bigint").alias("n_copies"),
-                    F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links")))
+    return (signed.select("id", "sum_1", "sum_2", "n_shingles").join(described, ["sum_1", "sum_2", "n_shingles"])
+            .select(F.col("id").alias(id_col), "group_id", "class_id", "n_copies", "n_links"))
 
 
 def keep_one_per_group(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the smallest id.  Columns stay."""
+    """``docs`` with one document of each near-duplicate group: the one with the smallest id.  Columns stay.
+
+    Of repeated ids one row stays.  Rows without an id can't be compared, so all of them stay."""
     groups = near_duplicate_groups(docs.select("doc_id", "text"), threshold, width)
     others = groups.where("doc_id <> group_id").select("doc_id")
-    return docs.join(others.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
+    first = docs.where("doc_id IS NOT NULL").join(others.hint("merge"), "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return first.select(*docs.columns).union(docs.where("doc_id IS NULL"))

@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cirrusguard.llm import hashing
@@ -109,9 +109,9 @@ def chunk_scores(model: Model, data: np.ndarray, starts: np.ndarray) -> np.ndarr
     return 1 / (1 + np.exp(-(sums / np.maximum(counts, 1) + model.bias)))
 
 
-def score_quality(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` with ``score``, the probability of good quality of the whole text (replaces a column of that name)."""
-    sent = docs.sparkSession.sparkContext.broadcast(tuple(model))
+def quality_score(spark: SparkSession, model: Model) -> Column:
+    """The probability of good quality of the whole ``text``."""
+    sent = spark.sparkContext.broadcast(tuple(model))
 
     @F.arrow_udf("double")
     def scored(texts: pa.Array) -> pa.Array:
@@ -119,7 +119,7 @@ def score_quality(docs: DataFrame, model: Model) -> DataFrame:
         parts = [chunk_scores(fitted, data, starts) for _, data, starts in hashing.text_chunks(texts)]
         return pa.array(np.concatenate([np.zeros(0), *parts]))
 
-    return docs.withColumn("score", scored(F.col("text")))
+    return scored(F.col("text"))
 
 
 def held_out() -> Column:
@@ -142,14 +142,11 @@ def quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
 
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Per document: whether it was held out from training, its score, and 1 if the score is accepted, else 0."""
-    scored = score_quality(docs.select("doc_id", "text"), quality_model(docs, labels))
-    return scored.select("doc_id", held_out().alias("held_out"), "score",
-                         (F.col("score") >= ACCEPTED).cast("int").alias("predicted"))
+    score = quality_score(docs.sparkSession, quality_model(docs, labels))
+    return docs.select("doc_id", held_out().alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= ACCEPTED).cast("int"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those that the classifier rejects.  Columns stay."""
-    scored = score_quality(docs.withColumnRenamed("score", "_own_score") if "score" in docs.columns else docs,
-                           quality_model(docs, labels))
-    kept = scored.where(F.col("score") >= ACCEPTED).drop("score")
-    return (kept.withColumnRenamed("_own_score", "score") if "score" in docs.columns else kept).select(*docs.columns)
+    return docs.where(quality_score(docs.sparkSession, quality_model(docs, labels)) >= ACCEPTED)

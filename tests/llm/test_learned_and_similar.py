@@ -56,6 +56,17 @@ def test_banding_reaches_the_wanted_recall():
         assert 1 - (1 - threshold ** rows) ** bands >= 0.995
 
 
+def test_repeated_rows_are_copies_and_rows_without_an_id_stay(spark, similar_texts):
+    text = similar_texts[-1]
+    rows = [(5, text), (5, text), (7, text + " more"), (8, None), (8, None), (9, "alone"), (None, text), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("group_id", F.lit("own"))
+    found = sorted(map(tuple, ngram_join.near_duplicate_groups(docs).collect()))
+    assert found == [(5, 5, 5, 2, 2), (5, 5, 5, 2, 2), (7, 5, 7, 1, 2), (8, 8, 8, 2, 1), (8, 8, 8, 2, 1), (9, 9, 9, 1, 0)]
+    kept = ngram_join.keep_one_per_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(row["doc_id"] or 0 for row in kept.collect()) == [0, 0, 5, 8, 9]
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert ngram_join.near_duplicate_groups(docs).count() == 0
@@ -72,9 +83,10 @@ def test_classifier_is_right_on_held_out_labels(spark, data_root):
 def test_scores_do_not_depend_on_neighbouring_texts(spark):
     model = quality_classifier.fit(["good plain words here", "BAD!! BAD!!", None], [1, 0, 0])
     texts = ["plain words", None, "", "BAD!! words", "x", "plain words"]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").withColumn("score", F.lit("own"))
-    together = [row["score"] for row in quality_classifier.score_quality(docs.coalesce(1), model).orderBy("doc_id").collect()]
-    alone = [quality_classifier.score_quality(docs.where(F.col("doc_id") == k), model).first()["score"] for k in range(6)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    score = quality_classifier.quality_score(spark, model)
+    together = [row[1] for row in docs.coalesce(1).select("doc_id", score).orderBy("doc_id").collect()]
+    alone = [docs.where(F.col("doc_id") == k).select(score).first()[0] for k in range(6)]
     assert together == pytest.approx(alone) and together[0] == together[5] and together[1] == together[2]
     assert all(0 <= score <= 1 for score in together)
 
