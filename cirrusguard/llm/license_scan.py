@@ -5,7 +5,8 @@ votes for a diagonal: the word at which the template would begin in the text.  A
 changes spreads its votes over neighbouring diagonals, which are merged into one span.  A span counts if it covers
 enough of its template's runs.  Short phrases count only where all their words stand in a row.
 
-Null and empty texts have no words and no labels.
+Null and empty texts have no words and no labels.  Repeated rows get equal results.  Rows without a document id get
+their word count only.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ COVERAGE = 0.6
 
 PHRASES = {"mit": "under the mit license", "apache-2": "apache license version 2", "cc-by-nc": "cc by nc"}
 
-# Opening sentences and usual notices of common licenses.
+# Opening sentences and usual notices of common licenses, of at most 64 runs each.
 STATEMENTS = (
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
             "documentation files to deal in the software without restriction"),
@@ -41,12 +42,12 @@ STATEMENTS = (
 
 
 def template_grams(spark: SparkSession) -> DataFrame:
-    """(template, label, is_phrase, n_grams, template_at, gram): a few hundred rows, fixed by the tables above."""
+    """(template, label, is_phrase, n_grams, place, gram): a few hundred rows, fixed by the tables above."""
     rows = [(k, label, text, k < len(PHRASES)) for k, (label, text) in enumerate([*PHRASES.items(), *STATEMENTS])]
     templates = spark.createDataFrame(rows, "template int, label string, text string, is_phrase boolean")
     hashed = templates.withColumn("grams", let(plain_words(F.col("text")), _grams))
     return hashed.select("template", "label", "is_phrase", F.size("grams").alias("n_grams"),
-                         F.posexplode("grams").alias("template_at", "gram"))
+                         F.posexplode("grams").alias("place", "gram"))
 
 
 def _grams(words):
@@ -54,28 +55,28 @@ def _grams(words):
 
 
 def license_spans(docs: DataFrame) -> DataFrame:
-    """(doc_id, label, is_phrase, first_word, last_word, n_places, coverage): one row per statement found, and one per
-    document and phrase with the number of places, of which the first and last are given."""
+    """(doc_id, label, is_phrase, first_word, last_word, coverage): one row per statement and per place of a phrase.
+
+    The template begins between ``first_word`` and ``last_word``, which differ if words were added or left out.  Votes are
+    kept as a set of template places (one bit each), so repeated rows of a document don't count twice."""
     grams = (docs.select("doc_id", let(plain_words(text_or_empty()), _grams).alias("grams"))
              .select("doc_id", F.posexplode("grams").alias("at", "gram")))
+    template = ["doc_id", "template", "label", "is_phrase", "n_grams"]
     votes = (grams.join(F.broadcast(template_grams(docs.sparkSession)), "gram")
-             .groupBy("doc_id", "template", "label", "is_phrase", "n_grams",
-                      (F.col("at") - F.col("template_at")).alias("diagonal")).agg(F.count(F.lit(1)).alias("votes")))
-    phrases = (votes.where("is_phrase AND votes = n_grams").groupBy("doc_id", "label", "is_phrase")
-               .agg(F.min("diagonal").alias("first_word"), F.max("diagonal").alias("last_word"),
-                    F.count(F.lit(1)).alias("n_places"), F.lit(1.0).alias("coverage")))
+             .groupBy(*template, (F.col("at") - F.col("place")).alias("diagonal"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("places")))
 
     ordered = Window.partitionBy("doc_id", "template").orderBy("diagonal")
-    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(ordered) > LARGEST_GAP, F.lit(True))
-    merged = (votes.where("NOT is_phrase").withColumn("span", F.sum(apart.cast("int")).over(
-                  ordered.rowsBetween(Window.unboundedPreceding, 0)))
-              .groupBy("doc_id", "template", "label", "is_phrase", "n_grams", "span")
+    gap = F.when(F.col("is_phrase"), 0).otherwise(LARGEST_GAP)
+    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(ordered) > gap, F.lit(True))
+    merged = (votes.withColumn("apart", apart.cast("int"))
+              .withColumn("span", F.sum("apart").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+              .groupBy(*template, "span")
               .agg(F.min("diagonal").alias("first_word"), F.max("diagonal").alias("last_word"),
-                   F.sum("votes").alias("votes")))
-    statements = merged.withColumn("coverage", F.least(F.lit(1.0), F.col("votes") / F.col("n_grams")))
-    return phrases.unionByName(statements.where(F.col("coverage") >= COVERAGE).select(
-        "doc_id", "label", "is_phrase", "first_word", "last_word", F.lit(1).cast("bigint").alias("n_places"),
-        "coverage"))
+                   (F.bit_count(F.bit_or("places")) / F.col("n_grams")).alias("coverage")))
+    needed = F.when(F.col("is_phrase"), 1.0).otherwise(COVERAGE)
+    return merged.where(F.col("coverage") >= needed).select("doc_id", "label", "is_phrase", "first_word", "last_word",
+                                                            "coverage")
 
 
 def license_report(docs: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def license_report(docs: DataFrame) -> DataFrame:
         return F.array_join(F.array_sort(F.collect_set(of)), ",")
 
     found = license_spans(docs.select("doc_id", "text")).groupBy("doc_id").agg(
-        F.sum(F.when(phrase, F.col("n_places"))).alias("n_base"),
+        F.count(phrase).alias("n_base"),
         F.min(F.when(phrase, F.col("first_word"))).cast("bigint").alias("first_word"),
         F.max(F.when(phrase, F.col("last_word"))).cast("bigint").alias("last_word"),
         labels(F.when(phrase, F.col("label"))).alias("base_labels"), labels(F.col("label")).alias("labels"),
