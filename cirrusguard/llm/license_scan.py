@@ -59,8 +59,9 @@ def license_spans(docs: DataFrame) -> DataFrame:
 
     The template begins between ``first_word`` and ``last_word``, which differ if words were added or left out.  Votes are
     kept as a set of template places (one bit each), so repeated rows of a document don't count twice."""
+    # An inner explode would hash everything twice: Spark first filters its input by the size of the array.
     grams = (docs.select("doc_id", let(plain_words(text_or_empty()), _grams).alias("grams"))
-             .select("doc_id", F.posexplode("grams").alias("at", "gram")))
+             .select("doc_id", F.posexplode_outer("grams").alias("at", "gram")))
     template = ["doc_id", "template", "label", "is_phrase", "n_grams"]
     votes = (grams.join(F.broadcast(template_grams(docs.sparkSession)), "gram")
              .groupBy(*template, (F.col("at") - F.col("place")).alias("diagonal"))
