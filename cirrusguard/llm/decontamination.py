@@ -34,10 +34,12 @@ def seed_hashes(words: Column) -> Column:
 
 
 def _seeds(texts: DataFrame, *columns: str) -> DataFrame:
-    """(columns, start word, seed) for every window of every text."""
+    """(columns, start word, seed) for every window of every text, and one row without a seed for shorter texts.
+
+    An inner explode would hash everything twice: Spark first filters its input by the size of the array."""
     hashed = texts.select(*columns, seed_hashes(F.col("words")).alias("_seeds"))
     exploded = hashed.select(*columns, (F.size("_seeds") / len(MASKS)).cast("int").alias("_windows"),
-                             F.posexplode("_seeds").alias("_place", "seed"))
+                             F.posexplode_outer("_seeds").alias("_place", "seed"))
     return exploded.select(*columns, (F.col("_place") % F.col("_windows")).alias("at"), "seed")
 
 
