@@ -1,9 +1,13 @@
 """Find license statements in texts by diagonal voting.
 
-All runs of three words of every text are joined by hash with the places where license templates hold them.  Each match
-votes for a diagonal: the word at which the template would begin in the text.  A statement that was copied with small
-changes spreads its votes over neighbouring diagonals, which are merged into one span.  A span counts if it covers
-enough of its template's runs.  Short phrases count only where all their words stand in a row.
+All runs of three words of every
+text are joined by hash with the places where templates hold them.  Each match votes for a diagonal: the word at which
+the template would begin in the text.  A statement that was copied with small changes spreads its votes over
+neighbouring diagonals, which are merged into one span.
+
+Spans are then verified by the set of template places whose words stand in the text.  A span counts if it covers enough
+of its template's runs, and where spans overlap, the template with the most of them in the text is kept.  Related
+licenses share most of their wording, so the words that tell them apart decide: a notice needs them.  Short phrases count only where all their words stand in a row.
 
 Null and empty texts have no words and no labels.  Repeated rows get equal results.  Rows without a document id get
 their word count only.
@@ -19,10 +23,11 @@ from cirrusguard.llm.expressions import let, plain_words, text_or_empty, windows
 GRAM = 3
 LARGEST_GAP = 4        # words that may be added or missing between two parts of one statement
 COVERAGE = 0.6
+NEAR = 128             # words between the beginnings of two spans up to which they are compared
 
 PHRASES = {"mit": "under the mit license", "apache-2": "apache license version 2", "cc-by-nc": "cc by nc"}
 
-# Opening sentences and usual notices of common licenses, of at most 64 runs each.
+# Usual notices of common licenses, of at most 63 runs each.
 STATEMENTS = (
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
             "documentation files to deal in the software without restriction"),
@@ -32,21 +37,43 @@ STATEMENTS = (
     ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
             "public license as published by the free software foundation"),
     ("lgpl", "under the terms of the gnu lesser general public license"),
+    ("lgpl", "licensed under the gnu lesser general public license"),
+    ("agpl", "under the terms of the gnu affero general public license"),
+    ("agpl", "licensed under the gnu affero general public license"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that "
             "the following conditions are met"),
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
     ("cc-by-nc", "licensed under a creative commons attribution noncommercial"),
     ("cc-by-sa", "licensed under a creative commons attribution sharealike"),
     ("cc-by", "licensed under a creative commons attribution 4 0 international license"),
+    ("cc-by", "creative commons attribution 4 0 international public license"),
+    ("cc-by-nc", "creative commons attribution noncommercial 4 0 international public license"),
+    ("cc-by-sa", "creative commons attribution sharealike 4 0 international public license"),
 )
 
+# Related licenses, with the words that tell each from the others.
+DECIDING = {
+    "gnu": {"gpl": "gnu general public", "lgpl": "lesser general public", "agpl": "affero general public"},
+    "creative commons": {"cc-by": "attribution 4 0", "cc-by-nc": "noncommercial", "cc-by-sa": "sharealike"},
+}
+
+
+def _deciding_places(label: str, text: str) -> tuple[str, int]:
+    """The label's family, and a bit for each run of the text that holds the label's deciding words."""
+    family = next((name for name, labels in DECIDING.items() if label in labels), label)
+    wanted, words = f" {DECIDING.get(family, {}).get(label, '-')} ", text.split()
+    return family, sum(1 << k for k in range(len(words) - GRAM + 1) if wanted in f" {' '.join(words[k:k + GRAM])} ")
+
 
 def template_grams(spark: SparkSession) -> DataFrame:
-    """(template, label, is_phrase, n_grams, place, gram): a few hundred rows, fixed by the tables above."""
-    rows = [(k, label, text, k < len(PHRASES)) for k, (label, text) in enumerate([*PHRASES.items(), *STATEMENTS])]
-    templates = spark.createDataFrame(rows, "template int, label string, text string, is_phrase boolean")
+    """(template, label, family, kind, deciding, n_grams, place, gram): a few hundred rows, fixed by the tables above."""
+    kinds = {"phrase": PHRASES.items(), "notice": STATEMENTS}
+    texts = [(kind, label, text) for kind, of_kind in kinds.items() for label, text in of_kind]
+    rows = [(k, label, kind, text, *_deciding_places(label, text)) for k, (kind, label, text) in enumerate(texts)]
+    templates = spark.createDataFrame(rows, "template int, label string, kind string, text string, family string, "
+                                            "deciding bigint")
     hashed = templates.withColumn("grams", let(plain_words(F.col("text")), _grams))
-    return hashed.select("template", "label", "is_phrase", F.size("grams").alias("n_grams"),
+    return hashed.select("template", "label", "family", "kind", "deciding", F.size("grams").alias("n_grams"),
                          F.posexplode("grams").alias("place", "gram"))
 
 
@@ -55,44 +82,74 @@ def _grams(words):
 
 
 def license_spans(docs: DataFrame) -> DataFrame:
-    """(doc_id, label, is_phrase, first_word, last_word, coverage): one row per statement and per place of a phrase.
+    """(doc_id, label, family, is_phrase, decided, first_word, last_word, coverage): one row per statement, per passage
+    and per place of a phrase.
 
-    The template begins between ``first_word`` and ``last_word``, which differ if words were added or left out.  Votes are
-    kept as a set of template places (one bit each), so repeated rows of a document don't count twice."""
+    The template begins between ``first_word`` and ``last_word``, which differ if words were added or left out.
+    ``decided`` is false if the words that tell the label from related ones are not in the span.  Votes are kept as a set
+    of template places (one bit each), so repeated rows of a document don't count twice."""
     # An inner explode would hash everything twice: Spark first filters its input by the size of the array.
     grams = (docs.select("doc_id", let(plain_words(text_or_empty()), _grams).alias("grams"))
              .select("doc_id", F.posexplode_outer("grams").alias("at", "gram")))
-    template = ["doc_id", "template", "label", "is_phrase", "n_grams"]
-    votes = (grams.join(F.broadcast(template_grams(docs.sparkSession)), "gram")
-             .groupBy(*template, (F.col("at") - F.col("place")).alias("diagonal"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("places")))
+    templates = template_grams(docs.sparkSession)
+    votes = (grams.join(F.broadcast(templates.select("template", "kind", "n_grams", "place", "gram")), "gram")
+             .groupBy("doc_id", "template", "kind", "n_grams", (F.col("at") - F.col("place")).alias("diagonal"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("places"), F.min("at").alias("begin"),
+                  (F.max("at") + GRAM).alias("end")))
 
     ordered = Window.partitionBy("doc_id", "template").orderBy("diagonal")
-    gap = F.when(F.col("is_phrase"), 0).otherwise(LARGEST_GAP)
+    gap = F.when(F.col("kind") == "phrase", 0).otherwise(LARGEST_GAP)
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(ordered) > gap, F.lit(True))
     merged = (votes.withColumn("apart", apart.cast("int"))
               .withColumn("span", F.sum("apart").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
-              .groupBy(*template, "span")
+              .groupBy("doc_id", "template", "kind", "n_grams", "span")
               .agg(F.min("diagonal").alias("first_word"), F.max("diagonal").alias("last_word"),
-                   (F.bit_count(F.bit_or("places")) / F.col("n_grams")).alias("coverage")))
-    needed = F.when(F.col("is_phrase"), 1.0).otherwise(COVERAGE)
-    return merged.where(F.col("coverage") >= needed).select("doc_id", "label", "is_phrase", "first_word", "last_word",
-                                                            "coverage")
+                   F.min("begin").cast("bigint").alias("begin"), F.max("end").alias("end"),
+                   F.bit_or("places").alias("places")))
+    needed = F.when(F.col("kind") == "phrase", 1.0).otherwise(COVERAGE)
+    covered = (merged.withColumn("found", F.bit_count("places")).withColumn("coverage", F.col("found") / F.col("n_grams"))
+               .where(F.col("coverage") >= needed))
+    fixed = templates.select("template", "label", "family", "deciding").distinct()
+    decided = (F.col("deciding").bitwiseAND(F.col("places")) != 0) | ~F.col("family").isin(list(DECIDING))
+    verified = (covered.join(F.broadcast(fixed), "template").withColumn("is_phrase", F.col("kind") == "phrase")
+                .withColumn("decided", F.col("is_phrase") | decided).where((F.col("kind") != "notice") | F.col("decided")))
+    return _best_where_overlapping(verified).select(
+        "doc_id", "label", "family", "is_phrase", "decided", "first_word", "last_word", "coverage")
+
+
+def _best_where_overlapping(spans: DataFrame) -> DataFrame:
+    """Phrases, and the spans of which no better one covers more than half.  Of equally good spans with one label the
+    first template's is kept; with different labels all are."""
+    near = Window.partitionBy("doc_id", "is_phrase").orderBy("begin").rangeBetween(-NEAR, NEAR)
+    compared = spans.withColumn("near", F.collect_list(F.struct("begin", "end", "found", "label", "template")).over(near))
+
+    def beats(other):
+        shared = F.least(other["end"], F.col("end")) - F.greatest(other["begin"], F.col("begin"))
+        first = (other["found"] == F.col("found")) & (other["label"] == F.col("label")) & (
+            other["template"] < F.col("template"))
+        return (2 * shared > F.col("end") - F.col("begin")) & ((other["found"] > F.col("found")) | first)
+
+    return compared.where(F.col("is_phrase") | ~F.exists("near", beats))
 
 
 def license_report(docs: DataFrame) -> DataFrame:
     """Per document: its words, the places of the fixed phrases, their labels, all labels, and a score from 0 to 1."""
     phrase = F.when(F.col("is_phrase"), F.lit(True))
 
-    def labels(of):
-        return F.array_join(F.array_sort(F.collect_set(of)), ",")
+    def joined(labels):
+        return F.array_join(F.array_sort(labels), ",")
 
     found = license_spans(docs.select("doc_id", "text")).groupBy("doc_id").agg(
         F.count(phrase).alias("n_base"),
         F.min(F.when(phrase, F.col("first_word"))).cast("bigint").alias("first_word"),
         F.max(F.when(phrase, F.col("last_word"))).cast("bigint").alias("last_word"),
-        labels(F.when(phrase, F.col("label"))).alias("base_labels"), labels(F.col("label")).alias("labels"),
+        joined(F.collect_set(F.when(phrase, F.col("label")))).alias("base_labels"),
+        F.collect_set(F.when(F.col("decided"), F.col("label"))).alias("_decided"),
+        F.collect_set(F.when(F.col("decided"), F.col("family"))).alias("_families"),
+        F.collect_set(F.when(~F.col("decided"), F.struct("family", "label"))).alias("_open"),
         F.max("coverage").alias("score"))
+    still_open = F.filter("_open", lambda span: ~F.array_contains("_families", span["family"]))
+    found = found.withColumn("labels", joined(F.concat("_decided", F.transform(still_open, lambda span: span["label"]))))
     counted = docs.select("doc_id", F.size(plain_words(text_or_empty())).cast("bigint").alias("n_words"))
     return counted.join(found, "doc_id", "left").select(
         "doc_id", "n_words", F.coalesce("n_base", F.lit(0).cast("bigint")).alias("n_base"), "first_word", "last_word",
