@@ -1,13 +1,15 @@
-"""Find license statements in texts by diagonal voting.
+"""Find license statements and passages of license texts by diagonal voting.
 
-All runs of three words of every
+Templates are short notices and the whole texts in ``licenses``, cut into passages.  All runs of three words of every
 text are joined by hash with the places where templates hold them.  Each match votes for a diagonal: the word at which
 the template would begin in the text.  A statement that was copied with small changes spreads its votes over
 neighbouring diagonals, which are merged into one span.
 
 Spans are then verified by the set of template places whose words stand in the text.  A span counts if it covers enough
 of its template's runs, and where spans overlap, the template with the most of them in the text is kept.  Related
-licenses share most of their wording, so the words that tell them apart decide: a notice needs them.  Short phrases count only where all their words stand in a row.
+licenses share most of their wording, so the words that tell them apart decide: a notice needs them, and a passage
+without them names its license only if nothing else in the document decides between the related ones.  A passage that
+is the same in several licenses names them all.  Short phrases count only where all their words stand in a row.
 
 Null and empty texts have no words and no labels.  Repeated rows get equal results.  Rows without a document id get
 their word count only.
@@ -15,6 +17,9 @@ their word count only.
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +28,8 @@ from cirrusguard.llm.expressions import let, plain_words, text_or_empty, windows
 GRAM = 3
 LARGEST_GAP = 4        # words that may be added or missing between two parts of one statement
 COVERAGE = 0.6
+PASSAGE = 32           # runs of a passage at most; a template's places are the bits of one number, so 63 is the limit
+LEAST_WORDS, SHORT = 12, 8     # shorter sentences are too common to name a license; SHORT ones explain quoted names
 NEAR = 128             # words between the beginnings of two spans up to which they are compared
 
 PHRASES = {"mit": "under the mit license", "apache-2": "apache license version 2", "cc-by-nc": "cc by nc"}
@@ -58,6 +65,21 @@ DECIDING = {
 }
 
 
+def license_passages() -> list[tuple[str, str]]:
+    """(label, words) for every sentence of the license texts.
+
+    Long sentences give passages that overlap by half, so a notice quoted in one lies within a passage.  A file is named by its label and, after a dot, the version."""
+    passages = {}
+    for file in sorted(resources.files(__package__).joinpath("licenses").iterdir(), key=lambda file: file.name):
+        for sentence in re.split(r"\n\s*\n|(?<=\.)\s", file.read_text("utf-8")):
+            words = re.findall("[a-z0-9]+", sentence.lower())
+            runs = len(words) - GRAM + 1
+            for start in range(0, max(1, runs - PASSAGE // 2) if len(words) >= SHORT else 0, PASSAGE // 2):
+                part = words[start:start + PASSAGE + GRAM - 1]
+                passages[file.name.split(".")[0], " ".join(part)] = None
+    return list(passages)
+
+
 def _deciding_places(label: str, text: str) -> tuple[str, int]:
     """The label's family, and a bit for each run of the text that holds the label's deciding words."""
     family = next((name for name, labels in DECIDING.items() if label in labels), label)
@@ -66,9 +88,12 @@ def _deciding_places(label: str, text: str) -> tuple[str, int]:
 
 
 def template_grams(spark: SparkSession) -> DataFrame:
-    """(template, label, family, kind, deciding, n_grams, place, gram): a few hundred rows, fixed by the tables above."""
-    kinds = {"phrase": PHRASES.items(), "notice": STATEMENTS}
+    """(template, label, family, kind, deciding, n_grams, place, gram): some ten thousand rows, fixed by the tables above
+    and the license texts."""
+    kinds = {"phrase": PHRASES.items(), "notice": STATEMENTS, "passage": license_passages()}
     texts = [(kind, label, text) for kind, of_kind in kinds.items() for label, text in of_kind]
+    texts = [("short" if kind == "passage" and len(text.split()) < LEAST_WORDS else kind, label, text)
+             for kind, label, text in texts]
     rows = [(k, label, kind, text, *_deciding_places(label, text)) for k, (kind, label, text) in enumerate(texts)]
     templates = spark.createDataFrame(rows, "template int, label string, kind string, text string, family string, "
                                             "deciding bigint")
@@ -113,7 +138,7 @@ def license_spans(docs: DataFrame) -> DataFrame:
     decided = (F.col("deciding").bitwiseAND(F.col("places")) != 0) | ~F.col("family").isin(list(DECIDING))
     verified = (covered.join(F.broadcast(fixed), "template").withColumn("is_phrase", F.col("kind") == "phrase")
                 .withColumn("decided", F.col("is_phrase") | decided).where((F.col("kind") != "notice") | F.col("decided")))
-    return _best_where_overlapping(verified).select(
+    return _best_where_overlapping(verified).where("kind <> 'short'").select(
         "doc_id", "label", "family", "is_phrase", "decided", "first_word", "last_word", "coverage")
 
 
