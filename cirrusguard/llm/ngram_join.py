@@ -154,7 +154,7 @@ def verified_links(members: DataFrame, texts: DataFrame, threshold: float, width
             sets += [np.unique(hashing.shingle_hashes(words[a:b], width)) for a, b in zip(begins[:-1], begins[1:])]
         linked = linked_matrix(sets, threshold)
         own_block = group["own"].to_numpy()
-        if own_block.min() != own_block.max():      # pairs inside one block are another task's
+        if group["low"][0] != group["high"][0]:     # pairs inside one block are another task's
             linked &= own_block[:, None] != own_block[None, :]
         counts = linked.astype(np.float64) @ group["n_copies"].to_numpy()
         return pa.table({"id": group["id"], "label": group["id"].take(pa.array(component_labels(linked))),

@@ -50,6 +50,13 @@ def test_links_and_groups_equal_a_comparison_of_all_pairs(spark, similar_texts,
     assert {row["doc_id"] for row in kept.collect()} >= set(groups.values())
 
 
+def test_links_inside_one_block_count_once_if_the_other_block_is_empty(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", 50)       # two blocks for each pair of texts
+    texts = [" ".join(f"w{pair}x{k}" for k in range(40 + more)) for pair in range(12) for more in (0, 1)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert [row["n_links"] for row in ngram_join.near_duplicate_groups(docs).collect()] == [1] * len(texts)
+
+
 def test_banding_reaches_the_wanted_recall():
     for threshold in (0.5, 0.8, 0.95):
         bands, rows = ngram_join.choose_bands(threshold, 0.995)
