@@ -4,7 +4,8 @@ Every node is cut along the dimension in which its documents are spread widest,
 number of shards, the matching share) of their bytes.  Medians are found by histograms: each pass narrows every node's
 cut to one of 4,096 parts of the remaining range, so only counts of fixed size leave the tasks.
 
-Dimensions depend on the text alone and equal texts get equal coordinates, so copies stay together.  Only a group of
+Dimensions are the logarithm of a text's size and its characters per byte, each scaled by its range over the corpus, so
+that their spreads compare.  They depend on the text alone and equal texts get equal coordinates, so copies stay together.  Only a group of
 copies that is large against a shard is spread by document id.
 """
 
@@ -21,7 +22,7 @@ from cirrusguard.session import materialize
 
 COORDINATE_BITS, TIE_BITS, STEP_BITS = 20, 40, 12
 LARGE_GROUP = 0.01     # share of a shard above which a group of equal texts is spread
-DIMENSIONS = ("length", "density", "content")
+DIMENSIONS = ("length", "density")
 
 
 class Node(NamedTuple):
@@ -39,7 +40,11 @@ def place_documents(docs: DataFrame, shards: int) -> DataFrame:
                         F.length(text).alias("characters"), F.crc32(text.cast("binary")).alias("text_crc32"),
                         F.xxhash64(text).alias("content_hash"))
     sized = materialize(sized, "sized")
-    total = sized.agg(F.sum("size")).first()[0] or 0
+    measures = {"length": F.log2("size"), "density": F.col("characters") / F.col("size")}
+    ranges = sized.agg(F.sum("size").alias("total"), *(
+        F.struct(F.min(value).alias("low"), F.max(value).alias("high")).alias(name)
+        for name, value in measures.items())).first()
+    total = ranges["total"] or 0
     large = (sized.groupBy("content_hash").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n"))
              .where((F.col("bytes") > LARGE_GROUP * total / shards) & (F.col("n") > 1))
              .select("content_hash", F.lit(True).alias("spread")))
@@ -47,11 +52,10 @@ def place_documents(docs: DataFrame, shards: int) -> DataFrame:
     marked = sized.join(F.broadcast(large), "content_hash", "left")
     tie = F.when(F.col("spread"), F.xxhash64("content_hash", "doc_id")).otherwise(F.col("content_hash"))
     top = (1 << COORDINATE_BITS) - 1
-    coordinates = {
-        "length": F.least(F.log2(F.col("size")) * F.lit(top / 40), F.lit(top)),
-        "density": F.col("characters") / F.col("size") * F.lit(top),
-        "content": F.pmod(F.xxhash64("content_hash", F.lit(1)), F.lit(top + 1)),
-    }
+    coordinates = {}
+    for name, value in measures.items():
+        low, high = ranges[name]["low"] or 0.0, ranges[name]["high"] or 0.0
+        coordinates[name] = (value - low) / ((high - low) or 1.0) * top
     return marked.select("doc_id", "size", "text_crc32", *(
         F.shiftleft(F.floor(value).cast("bigint"), TIE_BITS).bitwiseOR(F.pmod(tie, F.lit(1 << TIE_BITS))).alias(name)
         for name, value in coordinates.items()))

@@ -108,6 +108,13 @@ def test_shards_are_even_and_keep_copies_together(spark, docs, texts):
     assert max(sizes) - min(sizes) <= max(row["size"] for row in rows)
 
 
+def test_shards_follow_the_metadata_that_differs_most(spark):
+    texts = [f"{k:04d}" + ("a" * 296 if k < 100 else "é" * 148) for k in range(200)]      # 300 bytes each
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rows = kd_sharding.shard_documents(docs, 2).collect()
+    assert {(row["doc_id"] < 100, row["shard"]) for row in rows} == {(True, 1), (False, 0)}
+
+
 def test_shards_of_an_empty_table(docs):
     assert kd_sharding.shard_documents(docs.limit(0), 4).count() == 0
     assert bin_packing.pack_documents(docs.limit(0)).count() == 0
