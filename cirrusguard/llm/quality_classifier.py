@@ -8,6 +8,7 @@ Since the layer is linear, every table row contributes one fixed number to the s
 numbers, so the model that tasks receive is 2 MB, and whole texts are scored from their Arrow buffers.
 
 A null or empty text gets the model's score for a document without features, which is its bias.
+Without any label to train on there is no model: scores are null, and the filter keeps all documents.
 """
 
 from __future__ import annotations
@@ -109,8 +110,10 @@ def chunk_scores(model: Model, data: np.ndarray, starts: np.ndarray) -> np.ndarr
     return 1 / (1 + np.exp(-(sums / np.maximum(counts, 1) + model.bias)))
 
 
-def quality_score(spark: SparkSession, model: Model) -> Column:
-    """The probability of good quality of the whole ``text``."""
+def quality_score(spark: SparkSession, model: Model | None) -> Column:
+    """The probability of good quality of the whole ``text``; null without a model."""
+    if model is None:
+        return F.lit(None).cast("double")
     sent = spark.sparkContext.broadcast(tuple(model))
 
     @F.arrow_udf("double")
@@ -127,8 +130,8 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Model:
-    """A model from the labels of documents that are not held out.
+def quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Model | None:
+    """A model from the labels of documents that are not held out, or None if there are none.
 
     Of more than ``rows`` labelled documents, those with the smallest hashes of their ids are taken: a repeatable random
     sample.  Documents without a label are left out."""
@@ -137,7 +140,7 @@ def quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
     texts = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").toArrow()
              .sort_by([("doc_id", "ascending"), ("quality", "ascending")]))
-    return fit(texts["text"].to_pylist(), texts["quality"].to_pylist())
+    return fit(texts["text"].to_pylist(), texts["quality"].to_pylist()) if len(texts) else None
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -148,5 +151,6 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those that the classifier rejects.  Columns stay."""
-    return docs.where(quality_score(docs.sparkSession, quality_model(docs, labels)) >= ACCEPTED)
+    """``docs`` without those that the classifier rejects; all of them if no label can train it.  Columns stay."""
+    model = quality_model(docs, labels)
+    return docs if model is None else docs.where(quality_score(docs.sparkSession, model) >= ACCEPTED)

@@ -87,6 +87,14 @@ def test_classifier_is_right_on_held_out_labels(spark, data_root):
     assert right.first()[0] > 0.95
 
 
+def test_without_training_labels_all_documents_stay(spark):
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id bigint, text string")
+    for rows in ([], [(77, 1)]):
+        labels = spark.createDataFrame(rows, "doc_id bigint, quality int")
+        assert quality_classifier.keep_good(docs, labels).count() == 2
+        assert [row["score"] for row in quality_classifier.quality_scores(docs, labels).collect()] == [None, None]
+
+
 def test_scores_do_not_depend_on_neighbouring_texts(spark):
     model = quality_classifier.fit(["good plain words here", "BAD!! BAD!!", None], [1, 0, 0])
     texts = ["plain words", None, "", "BAD!! words", "x", "plain words"]
