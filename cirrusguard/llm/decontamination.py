@@ -6,7 +6,8 @@ item would lie in the document; there the words are compared one by one.  A docu
 ``STRETCH`` words (the whole item, if that is shorter) agrees in at least ``AGREEMENT`` of its words.
 
 Items and documents shorter than a window have no seeds and never count as leaks, null and empty texts included.  Of
-items with equal words only the one with the smallest id is reported.
+items with equal words only the one with the smallest id is reported.  Documents without an id are told apart by their
+text.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cirrusguard.llm.expressions import let, plain_words, text_or_empty, windows
+from cirrusguard.llm.expressions import let, plain_words, row_key, text_or_empty, windows
 from cirrusguard.session import materialize
 
 # 1: the word counts, 0: it may differ.  Together they find windows with a replaced word at most places.
@@ -56,6 +57,12 @@ def _agreement(found: Column, wanted: Column) -> Column:
 def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, first_word, n_equal): each document that holds a passage of an item, where the item would
     begin in it (in words from 0; negative if its beginning is missing), and the words equal in the best stretch."""
+    leaks = _leaks(docs.select(row_key().alias("doc_id"), "text"), benchmark)
+    return leaks.withColumn("doc_id", F.col("doc_id.doc_id"))
+
+
+def _leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The leaked passages of documents whose ``doc_id`` is never null."""
     items = (benchmark.select("item_id", plain_words(text_or_empty()).alias("words"))
              .groupBy("words").agg(F.min("item_id").alias("item_id")))
     items = materialize(items.where(F.size("words") >= SPAN), "items")
@@ -91,5 +98,5 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage.  Columns stay."""
-    leaks = leaked_passages(docs.select("doc_id", "text"), benchmark).select("doc_id").distinct()
-    return docs.join(leaks.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
+    leaks = _leaks(docs.select(row_key().alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_key")).distinct()
+    return docs.withColumn("_key", row_key()).join(leaks.hint("merge"), "_key", "left_anti").select(*docs.columns)

@@ -20,6 +20,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def row_key() -> Column:
+    """What tells documents apart in joins: ``doc_id``, and for rows without one the hash of their text."""
+    return F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("text_hash"))
+
+
 def split_words(text: Column, separators: str) -> Column:
     """The non-empty parts of ``text`` between runs of the ``separators`` pattern."""
     return F.array_remove(F.split(text, separators), "")

@@ -11,8 +11,8 @@ licenses share most of their wording, so the words that tell them apart decide:
 without them names its license only if nothing else in the document decides between the related ones.  A passage that
 is the same in several licenses names them all.  Short phrases count only where all their words stand in a row.
 
-Null and empty texts have no words and no labels.  Repeated rows get equal results.  Rows without a document id get
-their word count only.
+Null and empty texts have no words and no labels.  Repeated rows get equal results.  The report tells rows without a
+document id apart by their text.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cirrusguard.llm.expressions import let, plain_words, text_or_empty, windows
+from cirrusguard.llm.expressions import let, plain_words, row_key, text_or_empty, windows
 
 GRAM = 3
 LARGEST_GAP = 4        # words that may be added or missing between two parts of one statement
@@ -159,12 +159,13 @@ def _best_where_overlapping(spans: DataFrame) -> DataFrame:
 
 def license_report(docs: DataFrame) -> DataFrame:
     """Per document: its words, the places of the fixed phrases, their labels, all labels, and a score from 0 to 1."""
+    docs = docs.select(row_key().alias("doc_id"), "text")
     phrase = F.when(F.col("is_phrase"), F.lit(True))
 
     def joined(labels):
         return F.array_join(F.array_sort(labels), ",")
 
-    found = license_spans(docs.select("doc_id", "text")).groupBy("doc_id").agg(
+    found = license_spans(docs).groupBy("doc_id").agg(
         F.count(phrase).alias("n_base"),
         F.min(F.when(phrase, F.col("first_word"))).cast("bigint").alias("first_word"),
         F.max(F.when(phrase, F.col("last_word"))).cast("bigint").alias("last_word"),
@@ -177,6 +178,6 @@ def license_report(docs: DataFrame) -> DataFrame:
     found = found.withColumn("labels", joined(F.concat("_decided", F.transform(still_open, lambda span: span["label"]))))
     counted = docs.select("doc_id", F.size(plain_words(text_or_empty())).cast("bigint").alias("n_words"))
     return counted.join(found, "doc_id", "left").select(
-        "doc_id", "n_words", F.coalesce("n_base", F.lit(0).cast("bigint")).alias("n_base"), "first_word", "last_word",
+        "doc_id.doc_id", "n_words", F.coalesce("n_base", F.lit(0).cast("bigint")).alias("n_base"), "first_word", "last_word",
         F.coalesce("base_labels", F.lit("")).alias("base_labels"), F.coalesce("labels", F.lit("")).alias("labels"),
         F.coalesce("score", F.lit(0.0)).alias("score"))
