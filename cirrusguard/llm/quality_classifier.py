@@ -134,11 +134,12 @@ def quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     """A model from the labels of documents that are not held out, or None if there are none.
 
     Of more than ``rows`` labelled documents, those with the smallest hashes of their ids are taken: a repeatable random
-    sample.  Documents without a label are left out."""
+    sample.  Of rows with one id the first in text order is taken.  Documents without a label are left out."""
     labelled = labels.where(F.col("quality").isNotNull() & ~held_out()).select("doc_id", "quality")
     sample = (labelled.join(docs.select("doc_id"), "doc_id", "left_semi")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    texts = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").toArrow()
+    texts = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+             .groupBy("doc_id", "quality").agg(F.min("text").alias("text")).toArrow()
              .sort_by([("doc_id", "ascending"), ("quality", "ascending")]))
     return fit(texts["text"].to_pylist(), texts["quality"].to_pylist()) if len(texts) else None
 

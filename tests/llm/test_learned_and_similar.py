@@ -87,6 +87,14 @@ def test_classifier_is_right_on_held_out_labels(spark, data_root):
     assert right.first()[0] > 0.95
 
 
+def test_a_repeated_id_is_one_training_document(spark, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "fit", lambda texts, good: (texts, good))
+    docs = spark.createDataFrame([(1, f"text {k}") for k in range(50)] + [(3, "other")], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(9)], "doc_id bigint, quality int")
+    texts, _ = quality_classifier.quality_model(docs, labels.where(~quality_classifier.held_out()))
+    assert len(texts) == len(set(texts)) <= 2
+
+
 def test_without_training_labels_all_documents_stay(spark):
     docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id bigint, text string")
     for rows in ([], [(77, 1)]):
