@@ -34,12 +34,12 @@ BLOCK_TEXTS, BLOCK_SHINGLES = 1_500, 1_500_000     # what one side of a verifica
 
 def choose_bands(threshold: float, recall: float, max_bands: int = 30) -> tuple[int, int]:
     """(bands, rows per band): the most selective banding of at most ``max_bands`` that finds a pair at the
-    threshold with at least the wanted probability."""
+    threshold with at least the wanted probability.  Low thresholds get one row per band and as many bands as needed."""
     best = (1, 1)
     for rows in range(1, 33):
         missed = math.log1p(-min(threshold, 1 - 1e-9) ** rows)
         bands = max(1, math.ceil(math.log(1 - recall) / missed))
-        if bands > max_bands:
+        if bands > max_bands and rows > 1:
             break
         best = bands, rows
     return best

@@ -58,7 +58,7 @@ def test_links_inside_one_block_count_once_if_the_other_block_is_empty(spark, mo
 
 
 def test_banding_reaches_the_wanted_recall():
-    for threshold in (0.5, 0.8, 0.95):
+    for threshold in (0.02, 0.1, 0.5, 0.8, 0.95):
         bands, rows = ngram_join.choose_bands(threshold, 0.995)
         assert 1 - (1 - threshold ** rows) ** bands >= 0.995
 
