@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cirrusguard.llm import (bin_packing, decontamination, kd_sharding, license_scan, ngram_join, quality_classifier,
-                             quality_rules, secret_scan, token_matrices)
+from cirrusguard.llm import (bin_packing, decontamination, importance_sampling, kd_sharding, license_scan, ngram_join,
+                             quality_classifier, quality_rules, secret_scan, suffix_dedup, token_matrices)
 
 
 def _read(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
@@ -61,3 +61,13 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """License statements in documents."""
     return license_scan.license_report(_documents(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages that occur elsewhere too."""
+    return suffix_dedup.remove_repeats(_documents(spark, data_dir))
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn for their likeness to the benchmark."""
+    return importance_sampling.resample(_documents(spark, data_dir), _read(spark, data_dir, "benchmark", "text"))
