@@ -3,6 +3,8 @@ whole-stage code generation."""
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,3 +67,18 @@ def unit_hash(seed: int, *cols: Column) -> Column:
     """A repeatable pseudo-random number in [0, 1) from the given key columns and a seed."""
     h = F.xxhash64(F.lit(seed), *cols)
     return (F.pmod(h, F.lit(1 << 52)).cast("double") / F.lit(float(1 << 52)))
+
+
+def fold_case(text: Column | str) -> Column:
+    """Lower-case A to Z only."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def call_name(source: str = "event_source", name: str = "event_name") -> Column:
+    """What an audit event called, as policies write it: the service, a colon and the event's name, in lower case."""
+    return fold_case(F.concat(F.substring_index(source, ".", 1), F.lit(":"), name))
+
+
+def like_pattern(entry: Column | str) -> Column:
+    """A policy entry, in which ``*`` and ``?`` are wildcards, in LIKE syntax with its own special characters escaped."""
+    return F.translate(F.regexp_replace(entry, r"([%_\\])", r"\\$1"), "*?", "%_")

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cirrusguard import rules
-from cirrusguard.functions.columns import MICROS_PER_SECOND, epoch_micros
+from cirrusguard.functions.columns import MICROS_PER_SECOND, call_name, epoch_micros, fold_case, like_pattern
 from cirrusguard.operators import audit as audit_ops
 from cirrusguard.operators import flows as flow_ops
 from cirrusguard.operators import iam as iam_ops
@@ -22,28 +22,31 @@ USER = ["account_id", "user_name"]
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def latest_before(events: DataFrame, marks: DataFrame, seconds: int, same_time: bool) -> DataFrame:
-    """Events that have a mark of the same user at most ``seconds`` before them, with ``mark``: the (us, event_id) of
-    the latest one, at equal times the smallest id.  ``same_time`` says whether a mark at the event's own time counts.
+def latest_before(events: DataFrame, marks: DataFrame, seconds: int, same_time: bool, carry: str = "event_id") -> DataFrame:
+    """Events that have a mark of the same user at most ``seconds`` before them, with ``mark``: its time ``us`` and its
+    ``carry`` column for the latest one, at equal times the smallest.  ``same_time`` says whether a mark at the event's own
+    time counts.
 
-    Users are cut into hours, and each mark is copied into the hours that it can reach, so no task holds the whole
-    history of a user."""
-    hour = 3600 * MICROS_PER_SECOND
+    Users are cut into spans of an hour, or an eighth of the reach if that is longer.  Later spans only need the last mark
+    of a span, so only that one is copied, and no task holds the whole history of a user."""
+    span = max(3600, seconds // 8) * MICROS_PER_SECOND
 
     def placed(rows: DataFrame) -> DataFrame:
         us = epoch_micros(F.col("event_time"))
-        return rows.withColumn("_us", us).withColumn("_hour", F.floor(us / F.lit(hour)))
-
-    first = placed(marks).groupBy(*USER, "_us", "_hour").agg(F.min("event_id").alias("_id"))
-    reach = F.floor((F.col("_us") + F.lit(seconds * MICROS_PER_SECOND)) / F.lit(hour))
-    copies = first.select(*USER, "_us", F.explode(F.sequence("_hour", reach)).alias("_hour"),
-                          F.struct(F.col("_us").alias("us"), F.col("_id").alias("event_id")).alias("_mark"))
-    before = (Window.partitionBy(*USER, "_hour").orderBy("_us")
+        return rows.withColumn("_us", us).withColumn("_span", F.floor(us / F.lit(span)))
+
+    own = (placed(marks).groupBy(*USER, "_us", "_span").agg(F.min(carry).alias("_carried"))
+           .select(*USER, "_us", "_span", F.struct(F.col("_us").alias("us"), F.col("_carried").alias(carry)).alias("_mark")))
+    reach = F.floor((F.col("_mark.us") + F.lit(seconds * MICROS_PER_SECOND)) / F.lit(span))
+    later = (own.groupBy(*USER, "_span").agg(F.max("_mark").alias("_mark")).where(reach > F.col("_span"))
+             .select(*USER, F.col("_mark.us").alias("_us"), F.explode(F.sequence(F.col("_span") + 1, reach)).alias("_span"),
+                     "_mark"))
+    before = (Window.partitionBy(*USER, "_span").orderBy("_us")
               .rangeBetween(Window.unboundedPreceding, 0 if same_time else -1))
-    return (placed(events).unionByName(copies, allowMissingColumns=True)
+    return (placed(events).unionByName(own.unionByName(later), allowMissingColumns=True)
             .withColumn("mark", F.max("_mark").over(before))
             .where(F.col("_mark").isNull() & (F.col("_us") - F.col("mark.us") <= seconds * MICROS_PER_SECOND))
-            .drop("_mark", "_hour"))
+            .drop("_mark", "_span"))
 
 
 def takeovers(events: DataFrame) -> DataFrame:
@@ -71,25 +74,48 @@ def takeover_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     return trail(shared_events(spark, data_dir))
 
 
-def _fold(text: Column | str) -> Column:
-    """Lower-case A to Z only."""
-    return F.translate(text, UPPER, LOWER)
+def attack_chains(events: DataFrame, days: int = 7) -> DataFrame:
+    """Policy changes that end a takeover: a failed login, a successful one, a new access key and the change, in this order
+    and within ``days``.
+
+    Each step takes the latest step before it.  That also gives the latest possible failed login, so a chain that is too
+    long this way has no shorter one."""
+    reach = days * 86_400
+    logins = events.where((F.col("event_name") == rules.CONSOLE_LOGIN) & F.col("user_name").isNotNull())
+    changes = events.where(F.col("event_source").startswith("iam.") & F.col("error_code").isNull()
+                           & F.col("user_name").isNotNull())
+    keys = changes.where(F.col("event_name") == "CreateAccessKey")
+    policy_events = [name.removeprefix("iam:") for name in rules.ESCALATION_ACTIONS if "Policy" in name]
+
+    def step(later: DataFrame, earlier: DataFrame, carry: str) -> DataFrame:
+        """The later events with what came before; ``steps`` lists the times of all steps so far, the latest first."""
+        found = latest_before(later, earlier, reach, same_time=False, carry=carry)
+        known = F.array(F.col("mark.us")) if carry == "event_id" else F.concat(F.array(F.col("mark.us")), F.col("mark.steps"))
+        return found.withColumn("steps", known).drop("mark", "_us")
+
+    logged_in = step(logins.where("error_code IS NULL"), logins.where("error_code IS NOT NULL"), "event_id")
+    chains = step(changes.where(F.col("event_name").isin(policy_events)), step(keys, logged_in, "steps"), "steps")
+    us, at = epoch_micros(F.col("event_time")), lambda k: F.timestamp_micros(F.col("steps")[k])
+    return chains.where(us - F.col("steps")[2] <= reach * MICROS_PER_SECOND).select(
+        "event_id", *USER, "event_name", at(2).alias("login_failed_at"), at(1).alias("logged_in_at"),
+        at(0).alias("key_created_at"), F.col("event_time").alias("changed_at"))
+
+
+def takeover_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return attack_chains(shared_events(spark, data_dir))
 
 
 def usage_of(granted: DataFrame, events: DataFrame) -> DataFrame:
     """How often and when each granted action was last used by its user; ``*`` and ``?`` in an action are wildcards.
 
     Calls are counted per user and name first, so that only distinct names meet the grants."""
-    name = F.concat(F.substring_index("event_source", ".", 1), F.lit(":"), "event_name")
     calls = (events.where("error_code IS NULL AND user_name IS NOT NULL AND event_name IS NOT NULL")
-             .groupBy(*USER, _fold(name).alias("call"))
+             .groupBy(*USER, call_name().alias("call"))
              .agg(F.count(F.lit(1)).alias("n"), F.max("event_time").alias("last")))
     calls = materialize(calls, "calls")
     wild = F.col("action").rlike(r"[*?]")
-    # The same action in LIKE syntax, with its own special characters escaped.
-    pattern = F.translate(F.regexp_replace(_fold("action"), r"([%_\\])", r"\\$1"), "*?", "%_")
-    exact = granted.where(~wild).withColumn("call", _fold("action")).join(calls, [*USER, "call"])
-    matched = granted.where(wild).withColumn("_pattern", pattern).join(calls, USER).where("call LIKE _pattern")
+    exact = granted.where(~wild).withColumn("call", fold_case("action")).join(calls, [*USER, "call"])
+    matched = granted.where(wild).withColumn("_pattern", like_pattern(fold_case("action"))).join(calls, USER).where("call LIKE _pattern")
     used = (exact.select(*USER, "action", "n", "last").unionByName(matched.select(*USER, "action", "n", "last"))
             .groupBy(*USER, "action").agg(F.sum("n").alias("uses"), F.max("last").alias("last_used")))
     return granted.join(used, [*USER, "action"], "left").select(
@@ -148,6 +174,21 @@ SELECT event_id, account_id, user_name, event_time, event_name, source_ip, takeo
        coalesce(starts_with(event_source, 'iam.') AND 'iam:' || event_name IN {ESCALATION_LIST}, false) AS escalation
 FROM pairs QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY us, takeover_id) = 1"""
 
+ATTACK_CHAINS_SQL = f"""WITH {BRUTE_FORCE_CTE},
+steps AS (SELECT *, error_code IS NULL AS ok, starts_with(event_source, 'iam.') AS iam FROM audit_events WHERE user_name IS NOT NULL),
+chains AS (
+  SELECT c.event_id, c.account_id, c.user_name, c.event_name, f.event_time AS login_failed_at, l.event_time AS logged_in_at,
+         k.event_time AS key_created_at, c.event_time AS changed_at
+  FROM steps c JOIN steps k USING (account_id, user_name) JOIN steps l USING (account_id, user_name)
+    JOIN steps f USING (account_id, user_name)
+  WHERE f.event_name = 'ConsoleLogin' AND NOT f.ok AND l.event_name = 'ConsoleLogin' AND l.ok
+    AND k.event_name = 'CreateAccessKey' AND k.ok AND k.iam
+    AND 'iam:' || c.event_name IN {ESCALATION_LIST} AND c.event_name LIKE '%Policy%' AND c.ok AND c.iam
+    AND f.event_time < l.event_time AND l.event_time < k.event_time AND k.event_time < c.event_time
+    AND c.event_time - f.event_time <= INTERVAL 7 DAY)
+SELECT DISTINCT * FROM chains
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY key_created_at DESC, logged_in_at DESC, login_failed_at DESC) = 1"""
+
 PERMISSION_USAGE_SQL = f"""WITH {BRUTE_FORCE_CTE}, {USER_ACTIONS_CTE},
 calls AS (SELECT account_id, user_name, event_time,
                  translate(split_part(event_source, '.', 1) || ':' || event_name, '{UPPER}', '{LOWER}') AS call

@@ -86,6 +86,7 @@ TABLES = {
     "iam_user_history": _history(IAM_USERS),
     "bucket_history": _history(BUCKETS),
     "security_group_history": _history(SECURITY_GROUPS),
+    "iam_group_history": _history(IAM_GROUPS),
 }
 
 # The flat, typed audit event that every audit-log analysis reads.

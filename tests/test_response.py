@@ -32,3 +32,28 @@ def test_flows_accepted_after_the_fifth_reject(spark):
 def test_account_reports_match_expected_sql(spark, table_dir, name):
     df = getattr(risk, name)(spark, table_dir)
     compare.assert_same(df, compare.duck(table_dir), getattr(risk, name.upper() + "_SQL"))
+
+
+def test_attack_chains_match_expected_sql(spark, table_dir):
+    df = response.takeover_chains(spark, table_dir)
+    compare.assert_same(df, compare.duck(table_dir), response.ATTACK_CHAINS_SQL)
+
+
+def test_chains_take_the_latest_steps_in_strict_order(spark):
+    """Made-up events of one user, given as (second, name, failed)."""
+    day = 86_400
+
+    def chains(*steps):
+        rows = [(f"e{k}", "1", at(second), "ana", "iam.cloud.example" if name != "ConsoleLogin" else "signin.cloud.example",
+                 name, None, "Denied" if failed else None, False) for k, (second, name, failed) in enumerate(steps)]
+        found = response.attack_chains(spark.createDataFrame(rows, schemas.AUDIT_EVENTS)).collect()
+        return {r["event_id"]: tuple((r[c] - at(0).replace(tzinfo=None)).total_seconds() for c in (
+            "login_failed_at", "logged_in_at", "key_created_at")) for r in found}
+
+    failed, login, key = ("ConsoleLogin", True), ("ConsoleLogin", False), ("CreateAccessKey", False)
+    change = ("PutUserPolicy", False)
+    assert chains((0, *failed), (5, *failed), (9, *login), (20, *key), (30, *key), (40, *change)) == {"e5": (5, 9, 30)}
+    assert chains((0, *failed), (9, *login), (9, *key), (40, *change)) == {}
+    assert chains((0, *failed), (9, *login), (20, "CreateAccessKey", True), (40, *change)) == {}
+    assert chains((0, *failed), (2 * day, *login), (4 * day, *key), (7 * day, *change), (7 * day + 1, *change)) == {
+        "e3": (0, 2 * day, 4 * day)}
