@@ -18,6 +18,7 @@ AUDIT_PAYLOAD = T.StructType([
     T.StructField("sourceIPAddress", T.StringType()),
     T.StructField("errorCode", T.StringType()),
     T.StructField("readOnly", T.StringType()),
+    T.StructField("cloudRegion", T.StringType()),
     T.StructField("_corrupt_record", T.StringType()),
 ])
 USER_IDENTITY = T.StructType([
@@ -31,6 +32,11 @@ def parse_audit_payload(text: Column) -> Column:
     return F.from_json(text, AUDIT_PAYLOAD, {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"})
 
 
+def valid_json(text: Column | str) -> Column:
+    """Whether a text is one JSON value and nothing else; false for NULL.  An object may repeat a key."""
+    return F.coalesce(F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")) == 1, F.lit(False))
+
+
 def parse_user_identity(text: Column) -> Column:
     return F.from_json(text, USER_IDENTITY)
 

@@ -62,6 +62,7 @@ def parse_payloads(events: DataFrame) -> DataFrame:
             .withColumn("source_ip", F.when(F.col("_valid"), F.col("_p.sourceIPAddress")))
             .withColumn("error_code", F.when(F.col("_valid"), F.col("_p.errorCode")))
             .withColumn("read_only", F.coalesce(F.col("_valid") & (F.col("_p.readOnly") == F.lit("true")), F.lit(False)))
+            .withColumn("region", F.when(F.col("_valid"), F.col("_p.cloudRegion")))
             .withColumn("user_type", F.when(F.col("_valid"), F.col("_ident.type")))
             .withColumn("payload_valid", F.col("_valid"))
             .drop("_p", "_ident", "_valid"))
@@ -71,12 +72,12 @@ RAW_EVENT_COLUMNS = ["account_id", "event_time", "delivered_at", "event_source",
                      "cloud_trail_event"]
 
 
-def flatten_audit(raw: DataFrame) -> DataFrame:
-    """Raw audit export -> one flat typed row per distinct event (the audit event schema).
+def flatten_audit(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Raw audit export -> one flat typed row per distinct event (the audit event schema and ``extra`` payload fields).
 
     Copies are removed first and each surviving payload is parsed once, in parallel after the shuffle.  Jobs
     that read the flat events several times materialize them, so the JSON is never parsed twice."""
-    return parse_payloads(dedupe_deliveries(raw, RAW_EVENT_COLUMNS)).select(*FLAT_COLUMNS)
+    return parse_payloads(dedupe_deliveries(raw, RAW_EVENT_COLUMNS)).select(*FLAT_COLUMNS, *extra)
 
 
 def curate_audit(raw: DataFrame, keep_payload: bool = False) -> DataFrame:

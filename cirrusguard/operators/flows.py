@@ -41,6 +41,12 @@ def tokenize(lines: DataFrame, min_tokens: int = rules.FLOW_MIN_TOKENS) -> DataF
             .withColumns(fields).drop("_tokens"))
 
 
+def flow_bytes() -> F.Column:
+    """The size of a flow line; 0 where it is no number of up to 18 digits."""
+    size = F.get(tokens(F.col("message")), 9)
+    return F.when(size.rlike(r"^[0-9]{1,18}$"), size.cast("bigint")).otherwise(F.lit(0))
+
+
 def parse_flows(lines: DataFrame, min_tokens: int = rules.FLOW_MIN_TOKENS) -> DataFrame:
     """Flow lines with at least ``min_tokens`` tokens, split into fields (exact token text)."""
     return tokenize(lines, min_tokens).filter(F.col("_n_tokens") >= min_tokens).drop("_n_tokens")

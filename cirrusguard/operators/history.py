@@ -56,6 +56,40 @@ def finding_lifecycle(users: DataFrame, buckets: DataFrame, groups: DataFrame) -
         "account_id", "kind", "resource", "opened_at", "last_seen_at", "snapshots", "resolved_at")
 
 
+def privilege_changes(users: DataFrame, groups: DataFrame) -> DataFrame:
+    """Policies and group memberships that each user gained or lost between consecutive snapshots of an account.
+
+    Each holding is compared with itself one snapshot later, in a single aggregation."""
+    def holdings(rows: DataFrame, via: Column) -> DataFrame:
+        """(snapshot, user_name, via, kind, item, document) for the policies of each row."""
+        policies = F.concat(
+            F.transform("attached_policies", lambda p: F.struct(
+                F.lit("attached").alias("kind"), p["policy_arn"].alias("item"), F.lit(None).cast("string").alias("document"))),
+            F.transform("inline_policies", lambda p: F.struct(
+                F.lit("inline").alias("kind"), p["policy_name"].alias("item"), F.sha2(p["document"], 256).alias("document"))))
+        return rows.select(*SNAPSHOT, "user_name", via.alias("via"), F.explode(policies).alias("_h")).select(
+            *SNAPSHOT, "user_name", "via", "_h.*")
+
+    def changes(history: DataFrame, held: DataFrame) -> DataFrame:
+        order = Window.partitionBy("account_id").orderBy("snapshot_at")
+        taken = history.select(*SNAPSHOT).distinct().select(
+            *SNAPSHOT, F.row_number().over(order).alias("_n"), F.lag("snapshot_at").over(order).alias("previous_at"))
+        key = ["account_id", "user_name", "via", "kind", "item"]
+        twice = F.explode(F.array(*(F.struct((F.col("_n") + later).alias("n"), F.lit(not later).alias("now")) for later in (0, 1))))
+        seen = (held.where("user_name IS NOT NULL AND item IS NOT NULL").join(taken.drop("previous_at"), SNAPSHOT)
+                .select(*key, "document", twice.alias("_s")).groupBy(*key, "document", F.col("_s.n").alias("_n"))
+                .agg(F.max("_s.now").alias("_now"), F.max(~F.col("_s.now")).alias("_before")).where("_now <> _before"))
+        return (seen.join(taken.where("previous_at IS NOT NULL"), ["account_id", "_n"])
+                .select(*key, F.when(F.col("_now"), "gained").otherwise("lost").alias("change"),
+                        F.col("snapshot_at").alias("changed_at"), "previous_at").distinct())
+
+    members = groups.withColumn("user_name", F.explode(F.array_distinct("members")))
+    membership = members.select(*SNAPSHOT, "user_name", F.col("group_id").alias("via"), F.lit("group").alias("kind"),
+                                F.col("group_id").alias("item"), F.lit(None).cast("string").alias("document"))
+    return changes(users, holdings(users, F.lit("direct"))).unionByName(
+        changes(groups, membership.unionByName(holdings(members, F.col("group_id")))))
+
+
 def _counts(rows: DataFrame, **conditions: Column | str) -> DataFrame:
     """Per snapshot, the number of rows that meet each condition."""
     counted = rows.groupBy("account_id").agg(*(

@@ -10,9 +10,12 @@ ports are a constant array matched per rule, so no join and no shuffle is needed
 
 from __future__ import annotations
 
+import ipaddress
+import re
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cirrusguard import rules
@@ -21,6 +24,8 @@ FULLY_BLOCKED = "Fully Blocked"
 PARTIALLY_OPEN = "Partially Open"
 NOT_CONFIGURED = "Not Configured"
 PUBLIC_GRANT = "YES - Public Grant Found"
+WRITTEN_RANGE = re.compile(r"[0-9A-Fa-f:.]+/[0-9]+", re.ASCII)
+PRIVATE_NETWORKS = [ipaddress.IPv4Network(text) for text in ("10.0.0.0/8", "172.16.0.0/12", "192.168.0.0/16")]
 FINDING_COLUMNS = ["account_id", "security_group", "open_port", "service", "open_to", "risk_level"]
 
 
@@ -98,6 +103,47 @@ def dangerous_open_ports(open_rules: DataFrame, ports=rules.DANGEROUS_PORTS) ->
     return all_ports_open(open_rules).unionByName(per_port)
 
 
+def united_share(ranges: list[str], version: int) -> tuple[float, bool] | None:
+    """The share of all addresses that the public ranges cover together, and whether none is missing."""
+    kind = ipaddress.IPv4Network if version == 4 else ipaddress.IPv6Network
+    networks = []
+    for text in ranges:
+        if text is not None and WRITTEN_RANGE.fullmatch(text):
+            try:
+                network = kind(text, strict=False)
+            except ValueError:
+                continue
+            if version == 6 or not any(network.subnet_of(private) for private in PRIVATE_NETWORKS):
+                networks.append(network)
+    if not networks:
+        return None
+    covered = sum(network.num_addresses for network in ipaddress.collapse_addresses(networks))
+    everything = 1 << networks[0].max_prefixlen
+    return covered / everything, covered == everything
+
+
+def open_address_space(groups: DataFrame, ports=rules.DANGEROUS_PORTS) -> DataFrame:
+    """How much of each address space a group's rules let in on each dangerous port, all rules taken together.
+
+    A group's rules lie in one row, so this never shuffles."""
+    def covering(port: int, version: int) -> Column:
+        holds = lambda r: F.coalesce(r["from_port"].isNull() | F.lit(port).between(r["from_port"], r["to_port"]), F.lit(False))
+        listed, name = ("ip_ranges", "cidr_ip") if version == 4 else ("ipv6_ranges", "cidr_ipv6")
+        texts = F.transform(F.filter("ip_permissions", holds), lambda r: F.coalesce(r[listed][name], F.array().cast("array<string>")))
+        return F.struct(F.lit(port).alias("port"), F.lit(version).alias("ip_version"),
+                        F.array_distinct(F.flatten(texts)).alias("ranges"))
+
+    @F.pandas_udf("struct<share: double, open_to_all: boolean>")
+    def united(ranges: pd.Series, versions: pd.Series) -> pd.DataFrame:
+        found = [united_share(texts, version) or (None, None) for texts, version in zip(ranges, versions)]
+        return pd.DataFrame(found, columns=["share", "open_to_all"]).astype({"share": "float64", "open_to_all": "boolean"})
+
+    per_port = F.explode(F.array(*(covering(port, version) for port, _ in ports for version in (4, 6))))
+    return (groups.select("group_id", "account_id", per_port.alias("_p")).select("group_id", "account_id", "_p.*")
+            .where(F.size("ranges") > 0).withColumn("_u", united("ranges", "ip_version"))
+            .select("group_id", "account_id", "port", "ip_version", "_u.share", "_u.open_to_all").where("share IS NOT NULL"))
+
+
 def group_summary(groups: DataFrame, findings: DataFrame) -> DataFrame:
     scanned = groups.groupBy("account_id").agg(F.count(F.lit(1)).alias("groups"))
     found = findings.groupBy("account_id").agg(F.count(F.lit(1)).alias("findings"))

@@ -103,6 +103,16 @@ def risk_drivers(findings: dict[str, DataFrame]) -> DataFrame:
         F.least(F.lit(100), F.col("_sum") - F.col("points")).cast("int").alias("score_if_fixed"))
 
 
+def findings_cube(findings: DataFrame) -> DataFrame:
+    """Numbers of findings (account_id, region, kind) with the subtotals over any of the three, marked 'ALL'."""
+    by = ["account_id", "region", "kind"]
+    counted = findings.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
+    cube = counted.cube(*by).agg(F.sum("n").alias("findings"), *(F.grouping(name).alias(f"_{name}") for name in by))
+    kept = F.concat_ws(",", *(F.when(F.col(f"_{name}") == 0, F.lit(name)) for name in by))
+    return cube.select(kept.alias("grouped_by"),
+                       *(F.when(F.col(f"_{name}") == 1, "ALL").otherwise(F.col(name)).alias(name) for name in by), "findings")
+
+
 def overview(counts: DataFrame) -> DataFrame:
     c = F.col
     return counts.select(

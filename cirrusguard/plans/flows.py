@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cirrusguard.operators import behaviour, scans
 from cirrusguard.operators import flows as ops
 from cirrusguard.session import fresh_dir
 from cirrusguard.sources import tables
@@ -45,6 +46,20 @@ def scanner_port_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.scanner_port_spread(parsed_flows(spark, data_dir))
 
 
+def outbound_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.outbound_surges(tables.flow_log(spark, data_dir))
+
+
+def run_scan_summaries(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write the hourly rejects of each source, by day.  ``scans.slow_scans`` answers any period from them."""
+    return write_and_read(spark, scans.hourly_rejects(tables.flow_log(spark, data_dir)), f"{out_dir}/hourly_rejects", ["day"])
+
+
+def slow_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slow scans over the whole log."""
+    return scans.slow_scans(run_scan_summaries(spark, data_dir, fresh_dir(spark, "slow_scans")))
+
+
 def flow_latest_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.latest_sample(ops.distinct_lines(tables.flow_log(spark, data_dir))).select(
         "log_group", "log_stream", "line_id", "event_ts", "message", "stream_rank", "line_rank")
@@ -112,3 +127,32 @@ SCANNER_PORT_SPREAD_SQL = f"""WITH {FLOWS_CTE}
 SELECT account_token, src_ip, count(*) AS rejected_attempts, count(DISTINCT dst_port) AS distinct_ports,
        count(DISTINCT dst_ip) AS distinct_hosts
 FROM flows WHERE action = 'REJECT' GROUP BY account_token, src_ip HAVING count(*) >= 5"""
+
+_TIMED_CTE = f"""{FLOWS_CTE},
+timed AS (SELECT f.*, l.event_ts, t[3] AS interface, regexp_matches(f.src_ip, '{behaviour.PRIVATE}') AS inside,
+                 CASE WHEN regexp_full_match(t[10], '[0-9]{{1,18}}') THEN CAST(t[10] AS BIGINT) ELSE 0 END AS bytes
+          FROM flows f JOIN flow_tokens l USING (line_id))"""
+
+# Distinct ports and hosts are exact here.
+SLOW_SCANS_SQL = f"""WITH {_TIMED_CTE},
+hours AS (SELECT src_ip, date_trunc('hour', event_ts) AS hour, count(*) AS n FROM timed
+          WHERE action = 'REJECT' AND NOT inside GROUP BY ALL),
+slow AS (SELECT src_ip, count(*) AS active_hours FROM hours GROUP BY src_ip HAVING sum(n) >= 5 AND max(n) < 5)
+SELECT src_ip, count(*) AS rejected_attempts, active_hours, min(event_ts) AS first_seen_at, max(event_ts) AS last_seen_at,
+       count(DISTINCT dst_port) AS ports, count(DISTINCT dst_ip) AS hosts
+FROM timed JOIN slow USING (src_ip) WHERE action = 'REJECT' GROUP BY ALL"""
+
+OUTBOUND_SURGES_SQL = f"""WITH {_TIMED_CTE},
+sent AS (SELECT account_token, interface, CAST(event_ts AS DATE) AS day, dst_ip, sum(bytes) AS bytes FROM timed
+         WHERE action = 'ACCEPT' AND inside AND NOT regexp_matches(dst_ip, '{behaviour.PRIVATE}') GROUP BY ALL),
+daily AS (SELECT account_token, interface, day, CAST(sum(bytes) AS BIGINT) AS bytes_out FROM sent GROUP BY ALL),
+days AS (SELECT unnest(generate_series(min(CAST(event_ts AS DATE)), max(CAST(event_ts AS DATE)), INTERVAL 1 DAY)) AS day FROM flow_log),
+every AS (SELECT account_token, interface, CAST(days.day AS DATE) AS day, coalesce(bytes_out, 0) AS bytes_out
+          FROM (SELECT DISTINCT account_token, interface FROM daily) CROSS JOIN days
+               LEFT JOIN daily USING (account_token, interface, day)),
+rated AS (SELECT *, median(bytes_out) OVER w AS usual, count(*) OVER w AS n FROM every
+          WINDOW w AS (PARTITION BY account_token, interface ORDER BY day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING))
+SELECT account_token, interface, day, bytes_out, CAST(usual AS BIGINT) AS usual, dst_ip AS top_destination,
+       CAST(bytes AS BIGINT) AS top_bytes
+FROM rated JOIN sent USING (account_token, interface, day) WHERE n = 7 AND bytes_out > 5 * usual
+QUALIFY row_number() OVER (PARTITION BY account_token, interface, day ORDER BY bytes DESC, dst_ip) = 1"""

@@ -37,6 +37,10 @@ def daily_account_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.daily_risk(calendar, attacks, *snapshots, tables.managed_policies(spark, data_dir))
 
 
+def privilege_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.privilege_changes(*(tables.read_table(spark, data_dir, name) for name in ("iam_user_history", "iam_group_history")))
+
+
 # Expected results as SQL (DuckDB dialect) over views named like the tables.  The rules for one snapshot are reused with the
 # account id replaced by the account id and the snapshot's time or day.
 
@@ -112,3 +116,31 @@ scored AS (
                  + 10 * open_port_findings + 15 * untrusted_users + 5 * no_mfa_users AS BIGINT) AS raw_score FROM counts)
 SELECT *, CAST(least(100, raw_score) AS INTEGER) AS risk_score,
        CAST(raw_score - lag(raw_score) OVER (PARTITION BY account_id ORDER BY day) AS BIGINT) AS change FROM scored"""
+
+PRIVILEGE_CHANGES_SQL = """WITH members AS (SELECT * EXCLUDE (members), unnest(members) AS user_name FROM iam_group_history),
+owners AS (
+  SELECT 'u' AS source, account_id, snapshot_at, user_name, 'direct' AS via, attached_policies, inline_policies FROM iam_user_history
+  UNION ALL
+  SELECT 'g', account_id, snapshot_at, user_name, group_id, attached_policies, inline_policies FROM members),
+held AS (
+  SELECT source, account_id, snapshot_at, user_name, via, 'attached' AS kind, unnest(attached_policies).policy_arn AS item,
+         NULL AS document FROM owners
+  UNION
+  SELECT source, account_id, snapshot_at, user_name, via, 'inline', p.policy_name, p.document
+  FROM (SELECT *, unnest(inline_policies) AS p FROM owners)
+  UNION
+  SELECT 'g', account_id, snapshot_at, user_name, group_id, 'group', group_id, NULL FROM members),
+known AS (SELECT * FROM held WHERE user_name IS NOT NULL AND item IS NOT NULL),
+snapshots AS (SELECT DISTINCT 'u' AS source, account_id, snapshot_at FROM iam_user_history
+              UNION SELECT DISTINCT 'g', account_id, snapshot_at FROM iam_group_history),
+pairs AS (SELECT *, lag(snapshot_at) OVER (PARTITION BY source, account_id ORDER BY snapshot_at) AS previous_at FROM snapshots),
+gained AS (SELECT k.* EXCLUDE (snapshot_at), 'gained' AS change, p.snapshot_at AS changed_at, p.previous_at
+           FROM known k JOIN pairs p USING (source, account_id, snapshot_at) WHERE p.previous_at IS NOT NULL),
+lost AS (SELECT k.* EXCLUDE (snapshot_at), 'lost' AS change, p.snapshot_at AS changed_at, p.previous_at
+         FROM known k JOIN pairs p ON k.source = p.source AND k.account_id = p.account_id AND k.snapshot_at = p.previous_at)
+SELECT DISTINCT account_id, user_name, via, kind, item, change, changed_at, previous_at
+FROM (SELECT * FROM gained UNION ALL SELECT * FROM lost) c
+WHERE NOT EXISTS (SELECT 1 FROM known k WHERE (k.source, k.account_id, k.user_name, k.via, k.kind, k.item)
+                    = (c.source, c.account_id, c.user_name, c.via, c.kind, c.item)
+                  AND k.document IS NOT DISTINCT FROM c.document
+                  AND k.snapshot_at = CASE c.change WHEN 'gained' THEN c.previous_at ELSE c.changed_at END)"""

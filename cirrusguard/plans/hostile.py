@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cirrusguard.operators import flows as flow_ops
+from cirrusguard.operators.behaviour import PRIVATE
 from cirrusguard.plans import audit, flows
 from cirrusguard.session import materialize
 
-# IPv4 addresses that are private to a network: 10.0.0.0/8, 172.16.0.0/12 and 192.168.0.0/16.
-PRIVATE = r"^(10\.[0-9]+|172\.(1[6-9]|2[0-9]|3[01])|192\.168)\.[0-9]+\.[0-9]+$"
-
 
 def hostile_addresses(attacks: DataFrame, parsed: DataFrame) -> DataFrame:
     """One row per public address that made brute-force logins or scanned ports in any account.

@@ -61,6 +61,10 @@ def dangerous_open_ports(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.dangerous_open_ports(open_rules(spark, data_dir))
 
 
+def open_address_space(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.open_address_space(tables.security_groups(spark, data_dir))
+
+
 def security_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = tables.security_groups(spark, data_dir)
     return ops.group_summary(groups, ops.dangerous_open_ports(ops.world_open(ops.ingress_ranges(groups))))

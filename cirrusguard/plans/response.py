@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from cirrusguard import rules
 from cirrusguard.functions.columns import MICROS_PER_SECOND, call_name, epoch_micros, fold_case, like_pattern
 from cirrusguard.operators import audit as audit_ops
+from cirrusguard.operators import behaviour
 from cirrusguard.operators import flows as flow_ops
 from cirrusguard.operators import iam as iam_ops
+from cirrusguard.operators.behaviour import PRIVATE
 from cirrusguard.plans.audit import BRUTE_FORCE_CTE, shared_events
 from cirrusguard.plans.flows import FLOWS_CTE
-from cirrusguard.plans.hostile import PRIVATE
 from cirrusguard.plans.iam import ESCALATION_LIST, USER_ACTIONS_CTE
 from cirrusguard.session import fresh_dir, materialize
 from cirrusguard.sources import tables
@@ -105,6 +106,10 @@ def takeover_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return attack_chains(shared_events(spark, data_dir))
 
 
+def new_user_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.new_user_behaviour(audit_ops.flatten_audit(tables.audit_log(spark, data_dir), ("region",)))
+
+
 def usage_of(granted: DataFrame, events: DataFrame) -> DataFrame:
     """How often and when each granted action was last used by its user; ``*`` and ``?`` in an action are wildcards.
 
@@ -138,10 +143,9 @@ def permission_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def breakthroughs(lines: DataFrame, min_rejects: int = rules.SCANNER_MIN_REJECTS) -> DataFrame:
     """Connections accepted from a public source after its ``min_rejects``-th reject anywhere in the fleet."""
-    size = F.get(flow_ops.tokens(F.col("message")), 9)
     parsed = flow_ops.parse_flows(flow_ops.distinct_lines(lines)).select(
         "account_token", "src_ip", "dst_ip", "dst_port", "action", "event_ts",
-        F.when(size.rlike(r"^[0-9]{1,18}$"), size.cast("bigint")).otherwise(F.lit(0)).alias("bytes"))
+        flow_ops.flow_bytes().alias("bytes"))
     flows = materialize(parsed.where(~F.col("src_ip").rlike(PRIVATE)), "public_flows")
     # Spark keeps only the first rejects of each source in every task before it shuffles them.
     nth = F.row_number().over(Window.partitionBy("src_ip").orderBy("event_ts"))
@@ -189,6 +193,20 @@ chains AS (
 SELECT DISTINCT * FROM chains
 QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY key_created_at DESC, logged_in_at DESC, login_failed_at DESC) = 1"""
 
+NEW_USER_BEHAVIOUR_SQL = f"""WITH {BRUTE_FORCE_CTE},
+located AS (SELECT e.*, json_extract_string(payload, '$.cloudRegion') AS region
+            FROM audit_events e JOIN audit_parsed USING (event_id)),
+used AS (SELECT account_id, user_name, event_time, 'service' AS kind, event_source AS value FROM located
+         UNION ALL SELECT account_id, user_name, event_time, 'address', source_ip FROM located
+         UNION ALL SELECT account_id, user_name, event_time, 'region', region FROM located),
+starts AS (SELECT account_id, user_name, min(event_time) AS begun FROM located GROUP BY ALL),
+known AS (SELECT account_id, kind, value, min(event_time) AS known_since FROM used GROUP BY ALL)
+SELECT u.account_id, u.user_name, u.kind, u.value, min(event_time) AS first_seen_at, count(*) AS uses,
+       min(event_time) = any_value(known_since) AS new_to_account
+FROM used u JOIN starts s ON u.account_id = s.account_id AND u.user_name = s.user_name
+  JOIN known k ON u.account_id = k.account_id AND u.kind = k.kind AND u.value = k.value
+GROUP BY u.account_id, u.user_name, u.kind, u.value HAVING min(event_time) >= any_value(begun) + INTERVAL 7 DAY"""
+
 PERMISSION_USAGE_SQL = f"""WITH {BRUTE_FORCE_CTE}, {USER_ACTIONS_CTE},
 calls AS (SELECT account_id, user_name, event_time,
                  translate(split_part(event_source, '.', 1) || ':' || event_name, '{UPPER}', '{LOWER}') AS call

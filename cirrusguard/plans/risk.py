@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,6 +104,22 @@ def module_counts(spark: SparkSession, data_dir: str, metrics=tuple(ops.SCORED_M
                               [ops.count_rows(rows, metric) for metric, rows in found.items()], tuple(metrics))
 
 
+def findings_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All findings behind the overall risk score by account, region and kind.  Only buckets and logins have a region."""
+    events = materialize(audit_ops.flatten_audit(tables.audit_log(spark, data_dir), ("region",)), "audit_events")
+    others = [metric for metric in ops.SCORED_METRICS if metric not in ("brute_force_events", "exposed_buckets")]
+    buckets = tables.buckets(spark, data_dir)
+    exposed = posture_ops.bucket_exposure(buckets).where("risk_level = 'HIGH'").select("bucket_name").join(buckets, "bucket_name")
+
+    def rows(found: DataFrame, region: Column, kind: str) -> DataFrame:
+        return found.select("account_id", F.coalesce(region, F.lit("none")).alias("region"), F.lit(kind).alias("kind"))
+
+    parts = [rows(found, F.lit("none"), metric) for metric, found in finding_rows(spark, data_dir, events, others).items()]
+    parts += [rows(audit_ops.brute_force_flags(events).where("brute_force_detected"), F.col("region"), "brute_force_events"),
+              rows(exposed, F.col("bucket_region"), "exposed_buckets")]
+    return ops.findings_cube(reduce(DataFrame.unionByName, parts))
+
+
 def overall_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.overall_risk(module_counts(spark, data_dir))
 
@@ -289,3 +307,21 @@ FROM accounts a"""
 
 
 INCIDENT_TOTALS_SQL = _incident_totals_sql()
+
+FINDINGS_CUBE_SQL = f"""WITH {RISK_CTE},
+found AS (
+  SELECT f.account_id, coalesce(json_extract_string(payload, '$.cloudRegion'), 'none') AS region, 'brute_force_events' AS kind, 1 AS n
+  FROM flagged f JOIN audit_parsed USING (event_id) WHERE brute_force_detected
+  UNION ALL
+  SELECT f.account_id, coalesce(bucket_region, 'none'), 'exposed_buckets', 1
+  FROM bucket_findings f JOIN buckets USING (bucket_name) WHERE risk_level = 'HIGH'
+  UNION ALL
+  SELECT account_id, 'none', kind, n
+  FROM (UNPIVOT risk_counts ON high_risk_users, shadow_admins, open_port_findings, untrusted_users, no_mfa_users
+        INTO NAME kind VALUE n) WHERE n > 0)
+SELECT concat_ws(',', CASE WHEN grouping(account_id) = 0 THEN 'account_id' END, CASE WHEN grouping(region) = 0 THEN 'region' END,
+                 CASE WHEN grouping(kind) = 0 THEN 'kind' END) AS grouped_by,
+       CASE WHEN grouping(account_id) = 1 THEN 'ALL' ELSE account_id END AS account_id,
+       CASE WHEN grouping(region) = 1 THEN 'ALL' ELSE region END AS region,
+       CASE WHEN grouping(kind) = 1 THEN 'ALL' ELSE kind END AS kind, CAST(sum(n) AS BIGINT) AS findings
+FROM found GROUP BY CUBE (account_id, region, kind)"""

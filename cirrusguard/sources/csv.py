@@ -33,6 +33,9 @@ LOGIN_TYPES = {
 }
 
 
+# What the readers take a bare empty field for, so that it differs from a quoted one: NULL, not an empty text.
+BARE = "\x00bare\x00"
+
 # One CSV field after its separating comma: a quoted value (quotes doubled inside) or a run of characters
 # without a comma.  Lines are matched with a comma in front, so every field match is non-empty.
 CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
@@ -60,14 +63,14 @@ def rows_by_header(spark: SparkSession, paths) -> DataFrame:
         schema = ", ".join(f"c{k} string" for k in range(len(row["names"])))
         named = {name: F.col(f"c{k}") for k, name in enumerate(row["names"]) if name}
         read = (spark.read.schema(schema).option("header", True).option("multiLine", True).option("quote", '"')
-                .option("escape", '"').csv([unquote(file) for file in row["files"]]))
+                .option("escape", '"').option("nullValue", BARE).csv([unquote(file) for file in row["files"]]))
         groups.append(read.select(
             F.map_from_arrays(F.array(*map(F.lit, named)), F.array(*named.values())).alias("fields")))
     return reduce(DataFrame.union, groups) if groups else spark.createDataFrame([], "fields map<string,string>")
 
 
 def field(name: str, dtype: str = "string") -> Column:
-    raw = F.nullif(F.col("fields").getItem(name), F.lit(""))
+    raw = F.col("fields").getItem(name)
     if dtype == "string":
         return raw
     if dtype == "timestamp":
@@ -86,18 +89,19 @@ def extra_fields(known) -> Column:
 
 def read_audit_csv(spark: SparkSession, paths) -> DataFrame:
     """Audit event exports with spaced headers -> flat event columns plus ``extra_columns`` (the rest).
-    A time that does not parse gives NULL; ``Read-only`` accepts True/False in any case."""
+    A time that does not parse gives NULL, and so does an empty text; ``Read-only`` accepts True/False in any case."""
     rows = rows_by_header(spark, paths)
     typed = {target: field(header, "timestamp" if target == "event_time" else
                            "boolean" if target == "read_only" else "string")
              for header, target in AUDIT_HEADERS.items()}
-    return rows.select(*[typed[t].alias(t) for t in AUDIT_HEADERS.values()],
+    texts = {t for t in typed if t not in ("event_time", "read_only")}
+    return rows.select(*[(F.nullif(typed[t], F.lit("")) if t in texts else typed[t]).alias(t) for t in AUDIT_HEADERS.values()],
                        extra_fields(AUDIT_HEADERS.keys()).alias("extra_columns"))
 
 
 def read_login_csv(spark: SparkSession, paths) -> DataFrame:
     """Labelled or unlabelled login-feature files -> the typed feature schema (``is_attack`` NULL when the file
-    has no label column) plus ``extra_columns``.  Values that do not convert give NULL."""
+    has no label column) plus ``extra_columns``.  Values that do not convert give NULL; a quoted empty text stays one."""
     rows = rows_by_header(spark, paths)
     return rows.select(*[field(name, dtype).alias(name) for name, dtype in LOGIN_TYPES.items()],
                        extra_fields(LOGIN_TYPES.keys()).alias("extra_columns"))
@@ -118,4 +122,4 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     """Read files written by ``write_csv`` back, every column as text (quoted line breaks allowed)."""
     schema = ", ".join(f"`{c}` string" for c in columns)
     return (spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", '"')
-            .option("multiLine", True).option("nullValue", "").csv(path))
+            .option("multiLine", True).option("nullValue", BARE).csv(path))

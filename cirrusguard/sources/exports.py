@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cirrusguard import schemas
+from cirrusguard.functions.columns import valid_json
 
 TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 IDENTITY_PAGE = """Users array<struct<UserId string, AccountId string, UserName string, Path string, CreateDate timestamp,
@@ -32,7 +33,7 @@ def read_identity_pages(spark: SparkSession, path: str) -> tuple[DataFrame, Data
     A page is rejected whole if it is not valid JSON or if a user lacks one of the three lists."""
     page = F.from_json("text", IDENTITY_PAGE, TIMES)
     lacking = F.exists("page.Users", lambda u: u.isNull() | u[LISTS[0]].isNull() | u[LISTS[1]].isNull() | u[LISTS[2]].isNull())
-    reason = (F.when(F.try_parse_json("text").isNull(), "not valid JSON")
+    reason = (F.when(~valid_json("text"), "not valid JSON")
               .when(F.col("page.Users").isNull(), "no list of users").when(lacking, "a user lacks a list"))
     pages = (spark.read.text(path).select(F.col("value").alias("text"), F.col("_metadata.file_path").alias("file"))
              .withColumn("page", page).withColumn("reason", reason))
@@ -45,7 +46,7 @@ def read_bucket_records(spark: SparkSession, path: str) -> tuple[DataFrame, Data
 
     A setting or grant list of null is a failed lookup and stays NULL; a record without the field is rejected."""
     keys = F.coalesce(F.json_object_keys("text"), F.array().cast("array<string>"))
-    reason = (F.when(F.try_parse_json("text").isNull(), "not valid JSON")
+    reason = (F.when(~valid_json("text"), "not valid JSON")
               .when(~F.array_contains(keys, "PublicAccessBlockConfiguration"), "no block settings")
               .when(~F.array_contains(keys, "Grants"), "no grants"))
     records = (spark.read.text(path).select(F.col("value").alias("text"), F.col("_metadata.file_path").alias("file"))

@@ -12,7 +12,7 @@ import pandas as pd
 
 TABLE_NAMES = ["audit_log", "flow_log", "login_events", "iam_users", "builtin_policies", "account_policies",
                "buckets", "security_groups", "iam_groups", "iam_roles", "bucket_policies", "iam_user_history",
-               "bucket_history", "security_group_history"]
+               "bucket_history", "security_group_history", "iam_group_history"]
 
 
 def data_root() -> str:

@@ -52,6 +52,14 @@ def test_login_csv_files_with_different_orders(spark):
     assert rows[1]["extra_columns"] == {"extra": "x"}
 
 
+def test_empty_names_and_missing_ones_stay_apart(spark):
+    rows = [(1, "", 2.5), (2, None, None), (3, " ", 0.0)]
+    path = fresh_dir(spark, "empty-names") + "/csv"
+    write_csv(spark.createDataFrame(rows, "event_id bigint, user_name string, hour_of_day double"), path)
+    back = read_login_csv(spark, path).orderBy("event_id")
+    assert [(r["event_id"], r["user_name"], r["hour_of_day"]) for r in back.collect()] == rows
+
+
 def test_findings_round_trip(spark, data_root):
     findings = iam.iam_risk_audit(spark, f"{data_root}/sf0.01")
     back = exports.export_findings(spark, findings, f"{fresh_dir(spark, 'export-test')}/csv")
@@ -64,7 +72,7 @@ def test_csv_writer_keeps_awkward_values(spark):
     path = fresh_dir(spark, "awkward") + "/export"
     write_csv(df, path)
     back = read_csv_text(spark, path, df.columns).first()
-    assert (back["c1"], back["c2"], back["c3"], back["c4"]) == ("a,b", 'say "hi"', "line\nbreak", None)
+    assert tuple(back) == rows[0]
 
 
 def test_values_like_headers_line_breaks_and_outer_blanks_survive(spark):

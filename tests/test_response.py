@@ -8,7 +8,7 @@ from tests import compare
 from tests.builders import at
 
 
-@pytest.mark.parametrize("name", ["takeover_trail", "permission_usage", "scanner_breakthroughs"])
+@pytest.mark.parametrize("name", ["takeover_trail", "permission_usage", "scanner_breakthroughs", "new_user_behaviour"])
 def test_response_matches_expected_sql(spark, table_dir, name):
     df = getattr(response, name)(spark, table_dir)
     compare.assert_same(df, compare.duck(table_dir), getattr(response, name.upper() + "_SQL"))
@@ -28,7 +28,7 @@ def test_flows_accepted_after_the_fifth_reject(spark):
     assert got == [("198.51.100.7", at(5).replace(tzinfo=None), 2, 40)]
 
 
-@pytest.mark.parametrize("name", ["risk_drivers", "incident_totals"])
+@pytest.mark.parametrize("name", ["risk_drivers", "incident_totals", "findings_cube"])
 def test_account_reports_match_expected_sql(spark, table_dir, name):
     df = getattr(risk, name)(spark, table_dir)
     compare.assert_same(df, compare.duck(table_dir), getattr(risk, name.upper() + "_SQL"))
