@@ -2,10 +2,12 @@
 
 The lexer reads assignments of source code and configuration files (``name = "literal"``, ``"name": literal``,
 ``name := a + b``) into pairs of a name and its literals.  Names that were assigned a literal earlier in the text are
-constants: where another assignment refers to one, the constant's literal counts for the new name as well.  A literal
-is a secret if its most sensitive name, weighted by how random the literal looks, reaches the threshold.
+constants: where another assignment refers to one, the constant's literals count for the new name as well.  A literal
+is a secret if its most sensitive name, weighted by how random the literal looks, reaches the threshold.  Names may have any
+length and any blanks and tabs around the operator, and the time grows with the text alone.
 
-Positions are code points, ends are exclusive.  Null and empty texts have no spans.
+Positions are code points, ends are exclusive.  Null and empty texts have no spans.  Rows are scanned one by one, so repeated
+rows and rows without an id change nothing.
 """
 
 from __future__ import annotations
@@ -33,11 +35,13 @@ SHORTEST_ASSIGNED = 6
 NAME_WEIGHTS = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 1.0, "secret": 1.0, "apikey": 1.0,
                 "token": 0.9, "credential": 0.9, "credentials": 0.9, "private": 0.8, "auth": 0.7, "bearer": 0.8,
                 "key": 0.6, "signature": 0.6, "salt": 0.6}
-PLACEHOLDER = re.compile(r"(?i)change.?me|example|placeholder|your|dummy|x{4,}|\*{3,}|<.*>|\$\{")
+PLACEHOLDER = re.compile(r"(?i)change.?me|example|placeholder|your|dummy|x{4,}|\*{3,}|<[^<>]*>|\$\{")
 
 OPERATOR = re.compile(r":=|=>|[:=]")
-TARGET = re.compile(r"""([A-Za-z_][A-Za-z0-9_.\-]{0,99})["'`]?\]?\x20{0,9}\Z""")
-TERM = re.compile(r"""\x20*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([A-Za-z0-9_+/.=\-]+))\x20*(\+?)""")
+# The target before an operator, read backwards: blanks, a closing bracket or quote, then the name.
+TARGET = re.compile(r"""[\x20\t]*+\]?["'`]?([A-Za-z0-9_.\-]*+)""")
+NAME_WINDOW = 64        # characters read first; more if the target goes on
+TERM = re.compile(r"""[\x20\t]*+(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|([A-Za-z0-9_+/.=\-]+))[\x20\t]*+(\+?)""")
 
 
 class Span(NamedTuple):
@@ -53,6 +57,13 @@ class Literal(NamedTuple):
     end: int
 
 
+class Assignment(NamedTuple):
+    """``sources`` are the places of the assignments whose constants it refers to."""
+    name: str
+    literals: list[Literal]
+    sources: list[int]
+
+
 def shaped_secrets(text: str) -> Iterator[Span]:
     """Matches of the three fixed shapes, leftmost and without overlaps within a kind."""
     if ":" in text or "=" in text:
@@ -66,29 +77,51 @@ def shaped_secrets(text: str) -> Iterator[Span]:
         yield Span("hex", m.start(), m.end(), 1.0)
 
 
-def assignments(text: str) -> Iterator[tuple[str, list[Literal]]]:
-    """Each assignment's target name with its literals, constants resolved."""
-    constants: dict[str, list[Literal]] = {}
+def target_before(text: str, operator: int) -> str:
+    """The name that the operator at a place assigns to; empty if there is none."""
+    size = NAME_WINDOW
+    while True:
+        before = text[max(0, operator - size):operator][::-1]
+        found = TARGET.match(before)
+        if found.end() < len(before) or size >= operator:
+            return found[1][::-1].lstrip("0123456789.-")
+        size *= 4
+
+
+def assignments(text: str) -> list[Assignment]:
+    """The text's assignments in order."""
+    found: list[Assignment] = []
+    constants: dict[str, int] = {}
     at = 0
     while operator := OPERATOR.search(text, at):
         at = operator.end()
-        target = TARGET.search(text[max(0, operator.start() - 120):operator.start()])
-        if not target:
+        name = target_before(text, operator.start())
+        if not name:
             continue
-        literals, more = [], "+"
+        literals, sources, more = [], [], "+"
         while more and (term := TERM.match(text, at)):
             at, more = term.end(), term[4]
-            quoted = 1 if term[1] is not None else 2
-            if term[3] is None:
-                literals.append(Literal(term[quoted], *term.span(quoted)))
-            elif term[3] in constants:
-                literals += constants[term[3]]
+            if term[3] in constants:
+                sources.append(constants[term[3]])
             else:
-                literals.append(Literal(term[3], *term.span(3)))
-        if literals:
-            literals = list(dict.fromkeys(literals))
-            constants[target[1]] = literals
-            yield target[1], literals
+                kind = next(k for k in (1, 2, 3) if term[k] is not None)
+                literals.append(Literal(term[kind], *term.span(kind)))
+        if literals or sources:
+            constants[name] = len(found)
+            found.append(Assignment(name, literals, sources))
+    return found
+
+
+def weighted_literals(found: list[Assignment]) -> Iterator[tuple[Literal, float]]:
+    """Each literal with the weight of the most sensitive name that it reaches through constants.
+
+    Constants are assigned before they are used, so one pass from the end settles all weights."""
+    weights = [name_weight(assignment.name) for assignment in found]
+    for place in range(len(found) - 1, -1, -1):
+        for source in found[place].sources:
+            weights[source] = max(weights[source], weights[place])
+        if weights[place]:
+            yield from ((literal, weights[place]) for literal in found[place].literals)
 
 
 def name_weight(name: str) -> float:
@@ -121,14 +154,10 @@ def find_spans(text: str | None, threshold: float = 0.6) -> list[Span]:
     spans = list(shaped_secrets(text))
     if ":" in text or "=" in text:
         taken = {kind: sorted((s.start, s.end) for s in spans if s.kind == kind) for kind in KINDS}
-        best: dict[tuple[int, int], float] = {}
-        for name, literals in assignments(text):
-            if weight := name_weight(name):
-                for value, start, end in literals:
-                    score = weight * randomness(value)
-                    if score >= threshold and not any(_encloses(known, start, end) for known in taken.values()):
-                        best[start, end] = max(score, best.get((start, end), 0))
-        spans += [Span("literal", start, end, score) for (start, end), score in best.items()]
+        for (value, start, end), weight in weighted_literals(assignments(text)):
+            score = weight * randomness(value)
+            if score >= threshold and not any(_encloses(known, start, end) for known in taken.values()):
+                spans.append(Span("literal", start, end, score))
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind), s.end))
 
 
