@@ -5,8 +5,8 @@ number of shards, the matching share) of their bytes.  Medians are found by hist
 cut to one of 4,096 parts of the remaining range, so only counts of fixed size leave the tasks.
 
 Dimensions are the logarithm of a text's size and its characters per byte, each scaled by its range over the corpus, so
-that their spreads compare.  They depend on the text alone and equal texts get equal coordinates, so copies stay together.  Only a group of
-copies that is large against a shard is spread by document id.
+that their spreads compare.  They depend on the text alone and equal texts get equal coordinates, so every cut falls at the
+edge of a group of copies and they stay together.  Only a group of copies larger than a whole shard is spread, by document id.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from cirrusguard.llm.expressions import text_or_empty
 from cirrusguard.session import materialize
 
 COORDINATE_BITS, TIE_BITS, STEP_BITS = 20, 40, 12
-LARGE_GROUP = 0.01     # share of a shard above which a group of equal texts is spread
 DIMENSIONS = ("length", "density")
 
 
@@ -45,10 +44,11 @@ def place_documents(docs: DataFrame, shards: int) -> DataFrame:
         F.struct(F.min(value).alias("low"), F.max(value).alias("high")).alias(name)
         for name, value in measures.items())).first()
     total = ranges["total"] or 0
+    larger_than_a_shard = F.col("bytes") > total / shards
     large = (sized.groupBy("content_hash").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n"))
-             .where((F.col("bytes") > LARGE_GROUP * total / shards) & (F.col("n") > 1))
+             .where(larger_than_a_shard & (F.col("n") > 1))
              .select("content_hash", F.lit(True).alias("spread")))
-    # At most 100 groups a shard can be that large, so they are broadcast.
+    # There are fewer of these groups than shards, so they are broadcast.
     marked = sized.join(F.broadcast(large), "content_hash", "left")
     tie = F.when(F.col("spread"), F.xxhash64("content_hash", "doc_id")).otherwise(F.col("content_hash"))
     top = (1 << COORDINATE_BITS) - 1
