@@ -2,7 +2,8 @@
 
 A seed is a window of consecutive words of which a fixed mask ignores some, so that a passage is still found when
 single words were replaced.  Seeds of benchmark items and documents are joined on their hash.  Every hit says where the
-item would lie in the document; there the words are compared one by one.  A document leaks an item if a stretch of
+item would lie in the document; there the words are compared one by one, ``PLACES`` places at a time, so that a text of few
+different words, which items fit in very many places, takes no more memory than others.  A document leaks an item if a stretch of
 ``STRETCH`` words (the whole item, if that is shorter) agrees in at least ``AGREEMENT`` of its words.
 
 Items and documents shorter than a window have no seeds and never count as leaks, null and empty texts included.  Of
@@ -22,6 +23,7 @@ from cirrusguard.session import materialize
 MASKS = ("11101011", "11011101")
 SPAN = 8
 STRETCH, AGREEMENT = 13, 0.8
+PLACES = 5000
 BROADCAST_ROWS = 1_000_000     # benchmark seeds (about 40 bytes each) up to which they are sent to every executor
 
 
@@ -84,7 +86,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                         F.slice(words, begin + 1, place["length"] - missing).alias("found"))
 
     # Hits grow with the corpus, so they are never broadcast.
-    near = docs.select("doc_id", "text").join(hits.hint("merge"), "doc_id").select("doc_id", F.explode(let(
+    parts = F.transform(F.sequence(F.lit(1), F.size("places"), F.lit(PLACES)), lambda start: F.slice("places", start, PLACES))
+    joined = docs.select("doc_id", "text").join(hits.hint("merge"), "doc_id").select("doc_id", "text", F.explode(parts).alias("places"))
+    near = joined.select("doc_id", F.explode(let(
         plain_words(text_or_empty()), lambda w: F.transform("places", lambda place: aligned(w, place)))).alias("hit"))
     wanted = F.slice("words", F.col("missing") + 1, F.size("found"))
     compared = (near.select("doc_id", "hit.*").join(F.broadcast(items) if fits else items, "item_id")
