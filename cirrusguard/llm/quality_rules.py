@@ -3,7 +3,11 @@
 ``measures`` adds the counts that the rules need, ``RULES`` states each rule as a ratio with the range it may take, and
 ``judge`` turns the table into columns.  Words are runs of characters other than ASCII blanks.
 
-Null and empty texts have no words, so all their counts are 0 and they fail.
+A low share of stop words speaks against a text only if it is in one of their languages.  A text counts as foreign if more than
+one in ``FOREIGN`` of its words' characters is a letter that these languages don't use; prose in other alphabets, or with
+other accents, has many of them.
+
+Null and empty texts have no words, so all their counts are 0 and they fail.  Repeated rows are judged alike.
 """
 
 from __future__ import annotations
@@ -30,13 +34,20 @@ STOP_WORDS = [
 ]
 
 
+# Letters of the stop words' languages; any other letter is foreign to them.
+FOREIGN_LETTERS = r"[\p{L}&&[^a-zA-ZàâäæçèéêëîïñóôöœùúûüÿßáíÀÂÄÆÇÈÉÊËÎÏÑÓÔÖŒÙÚÛÜŸẞÁÍ]]+"
+FOREIGN = 100
+
+
 class Rule(NamedTuple):
-    """The ratio ``part / whole`` must lie in [low, high]; a whole of 0 gives the ratio 0."""
+    """The ratio ``part / whole`` must lie in [low, high]; a whole of 0 gives the ratio 0.  Texts in foreign languages are
+    exempt from the lower limit if ``own_languages`` is set."""
     name: str
     part: str
     whole: str
     low: float
     high: float
+    own_languages: bool = False
 
 
 RULES = (
@@ -44,7 +55,7 @@ RULES = (
     Rule("symbols_per_word", "n_symbols", "n_words", 0.0, 0.2),
     Rule("shouted_marks_per_word", "n_exclamations", "n_words", 0.0, 0.2),
     Rule("capitals_per_character", "n_capitals", "word_chars", 0.0, 0.4),
-    Rule("stop_words_per_word", "n_stop_words", "n_words", 0.04, 0.9),
+    Rule("stop_words_per_word", "n_stop_words", "n_words", 0.04, 0.9, own_languages=True),
     Rule("words_followed_by_themselves", "n_echoes", "n_words", 0.0, 0.3),
     Rule("repeated_lines", "n_dup_lines", "n_lines", 0.0, 0.5),
 )
@@ -83,6 +94,7 @@ def measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "n_symbols": without(text, r"[#*$%&|<>]+").cast("bigint"),
         "n_exclamations": without(text, "!+").cast("bigint"),
         "n_capitals": without(text, r"\p{Lu}+").cast("bigint"),
+        "n_foreign_letters": without(text, FOREIGN_LETTERS).cast("bigint"),
         "n_lines": F.size("_lines").cast("bigint"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint"),
         "n_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))).cast("bigint"),
@@ -99,7 +111,13 @@ def judge(measured: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     def ratio(rule: Rule) -> Column:
         return F.coalesce(F.try_divide(F.col(rule.part), F.col(rule.whole)), F.lit(0.0))
 
-    broken = F.array_compact(F.array(*(F.when(~ratio(r).between(r.low, r.high), F.lit(r.name)) for r in rules)))
+    def keeps(rule: Rule) -> Column:
+        high_enough = ratio(rule) >= rule.low
+        if rule.own_languages:
+            high_enough |= F.col("n_foreign_letters") * FOREIGN > F.col("word_chars")
+        return high_enough & (ratio(rule) <= rule.high)
+
+    broken = F.array_compact(F.array(*(F.when(~keeps(r), F.lit(r.name)) for r in rules)))
     too_short = F.col("n_words") < MIN_WORDS
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     return (measured.withColumns({"base_failed": too_short | too_repetitive, "broken_rules": broken})
