@@ -1,6 +1,6 @@
 """Packing, sharding, token matrices and the fixity audit: exact round trips and invariants on made-up texts."""
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -108,6 +108,22 @@ def test_shards_are_even_and_keep_copies_together(spark, docs, texts):
     assert max(sizes) - min(sizes) <= max(row["size"] for row in rows)
 
 
+def test_no_group_smaller_than_a_shard_is_split(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
+    rows = kd_sharding.shard_documents(docs, 24).collect()
+    groups = defaultdict(list)
+    for row in rows:
+        groups[row["text_crc32"], row["size"]].append(row)
+    shard_size = sum(row["size"] for row in rows) / 24
+    copies = [members for members in groups.values() if len(members) > 1]
+    assert copies and all(len({row["shard"] for row in members}) == 1 for members in copies
+                          if sum(row["size"] for row in members) <= shard_size)
+    sizes = Counter()
+    for row in rows:
+        sizes[row["shard"]] += row["size"]
+    assert max(sizes.values()) <= 1.5 * shard_size and min(sizes.values()) >= 0.5 * shard_size
+
+
 def test_shards_follow_the_metadata_that_differs_most(spark):
     texts = [f"{k:04d}" + ("a" * 296 if k < 100 else "é" * 148) for k in range(200)]      # 300 bytes each
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
