@@ -51,10 +51,13 @@ def find_runs(texts: list[np.ndarray]) -> list[np.ndarray]:
     # A number of its own before, between and after the texts keeps all matches inside one text.
     words = np.concatenate([[-1], *(part for k, text in enumerate(texts) for part in (text, [-2 - k]))]).astype(np.int64)
     place, period = grid_candidates(words, max(map(len, texts), default=0))
+    # A common word can stand at the same grid places of several texts.
+    owner = np.searchsorted(ends, place, side="left") - 1
+    in_one_text = place + (MIN_ROUNDS - 1) * period < ends[owner + 1]
+    place, period, owner = place[in_one_text], period[in_one_text], owner[in_one_text]
     found = [np.zeros((0, 3), np.int64)]
     if len(place):
         # The grammar needs only the texts that have candidates.
-        owner = np.searchsorted(ends, place, side="left") - 1
         needed = np.unique(owner)
         keep = np.zeros(len(words), bool)
         keep[0] = True

@@ -127,6 +127,15 @@ def test_runs_equal_those_of_a_plain_search(spark):
             sha("".join("%d,%d,%d\n" % run for run in runs).encode()), sha(" ".join(kept).encode()))
 
 
+def test_words_common_to_neighbouring_texts_make_no_runs():
+    texts = [np.arange(100)] + [np.append(np.arange(18), 7) for _ in range(6)]      # 7 stands at every 20th place
+    rng = np.random.default_rng(4)
+    assert all(len(runs) == 0 for runs in periodic_runs.find_runs(texts))
+    texts += [rng.integers(0, 3, n) if n % 3 else rng.integers(0, 10_000, n) for n in rng.integers(0, 60, 800).tolist()]
+    assert [[tuple(run) for run in runs.tolist()] for runs in periodic_runs.find_runs(texts)] == [
+        plain_runs(text.tolist()) for text in texts]
+
+
 @pytest.mark.parametrize("longest", [1, 2])
 def test_resampling_follows_its_formula(spark, longest):
     rng = random.Random(2)
