@@ -103,10 +103,15 @@ def daily_risk(calendar: DataFrame, attacks: DataFrame, users: DataFrame, bucket
     last snapshots taken by the end of the day, and its change from the day before.
 
     Findings are counted once per snapshot; only attacked users are looked at day by day."""
+    last_day = F.lit(calendar.agg(F.max("day")).first()[0]).cast("date")
+
     def latest(history: DataFrame) -> DataFrame:
-        taken = history.select(*SNAPSHOT).distinct()
-        return (calendar.join(taken, "account_id").where(utc_date(F.col("snapshot_at")) <= F.col("day"))
-                .groupBy("account_id", "day").agg(F.max("snapshot_at").alias("snapshot_at")))
+        """Each snapshot on the days until the next one; of several on one day the last."""
+        taken = history.select(*SNAPSHOT).distinct().withColumn("_from", utc_date(F.col("snapshot_at")))
+        following = F.lead("_from").over(Window.partitionBy("account_id").orderBy("snapshot_at"))
+        held = taken.withColumn("_to", F.coalesce(F.date_sub(following, 1), last_day)).where("_from <= _to")
+        days = held.select(*SNAPSHOT, F.explode(F.sequence("_from", "_to")).alias("day"))
+        return days.join(calendar, ["account_id", "day"], "left_semi").select("account_id", "day", "snapshot_at")
 
     people = by_snapshot(users)
     calm = trust.trust_signals(people, None)

@@ -237,7 +237,8 @@ def isolation_scores(rows: DataFrame, feature_cols: list[str], group_cols: list[
     """Fit per group and score the same rows.  Returns (scored distinct vectors with ``_weight`` and
     ``raw_score``, the fitted node table)."""
     forest = fit_forest(rows, feature_cols, group_cols, id_col, trees, sample, seed)
-    vectors = distinct_vectors(rows, feature_cols, group_cols)
+    # Written once, as both the sizes of the parts and the scoring read them.
+    vectors = materialize(distinct_vectors(rows, feature_cols, group_cols), "distinct_vectors")
     return materialize(score_vectors(vectors, forest, feature_cols, group_cols), "forest_scores"), forest
 
 

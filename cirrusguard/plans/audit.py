@@ -189,3 +189,11 @@ SELECT account_id, user_name, burst, min(event_time) AS burst_start, max(event_t
        count(*) AS flagged_logins, count(DISTINCT source_ip) AS source_addresses,
        arg_min(event_id, (event_time, event_id)) AS first_event_id
 FROM numbered GROUP BY account_id, user_name, burst"""
+
+ACTIVITY_SESSIONS_SQL = f"""WITH {AUDIT_EVENTS_CTE},
+marked AS (SELECT *, coalesce(event_time - lag(event_time) OVER w > INTERVAL 30 MINUTE, true) AS starts FROM audit_events
+           WHERE user_name IS NOT NULL WINDOW w AS (PARTITION BY account_id, user_name ORDER BY event_time)),
+numbered AS (SELECT *, count_if(starts) OVER (PARTITION BY account_id, user_name ORDER BY event_time) AS session FROM marked)
+SELECT account_id, user_name, min(event_time) AS started_at, max(event_time) AS ended_at, count(*) AS events,
+       count(error_code) AS failed, count(DISTINCT source_ip) AS addresses
+FROM numbered GROUP BY account_id, user_name, session"""
