@@ -83,8 +83,10 @@ def audit_replicas(original: DataFrame, replica: DataFrame) -> DataFrame:
             parents = suspects.select("archive", F.col("node").alias("parent"))
             nodes = [side.withColumn("parent", F.shiftright("node", FAN_BITS))
                      .join(parents, ["archive", "parent"], "left_semi").drop("parent") for side in nodes]
-        suspects = _differing(*nodes, ["archive", "node"]).select("archive", "node")
-    suspects = materialize(suspects, "differing_ranges")
+        # Written at each level, so that the next one reads a few rows instead of all levels above again.
+        suspects = materialize(_differing(*nodes, ["archive", "node"]).select("archive", "node"), "differing_ranges")
+        if suspects.isEmpty():
+            break
 
     def inside(records: DataFrame) -> DataFrame:
         return (records.withColumn("node", F.shiftright("offset", RANGE_BITS))

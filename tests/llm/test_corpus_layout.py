@@ -137,6 +137,15 @@ def test_shards_of_an_empty_table(docs):
     assert token_matrices.packed_matrices(docs.limit(0)).count() == 0
 
 
+def test_equal_and_empty_archives_have_no_faults(spark):
+    """Repeated rows, missing addresses and more columns than the audit reads."""
+    pages = spark.createDataFrame([(1, None, "text", "x"), (1, None, "text", "x"), (2, "u", None, "x")],
+                                  "page_id bigint, url string, html string, digest string")
+    for rows in (pages, pages.limit(0)):
+        archive = materialize(fixity.lay_out_archives(rows.select("page_id", "url", "html")), "archive")
+        assert fixity.audit_replicas(archive, archive).collect() == []
+
+
 def test_audit_names_exactly_the_damaged_records(spark):
     pages = spark.range(3000).select(F.col("id").alias("page_id"), F.concat(F.lit("http://a.example/"), "id").alias("url"),
                                      F.when(F.col("id") % 7 > 0, F.repeat(F.lit("text "), (F.col("id") % 90).cast("int")))
