@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+from cirrusguard.sources.outputs import make_folder
+
 # Settings every job relies on: UTC timestamps, adaptive execution (runtime broadcast of small sides,
 # skew-join splitting, partition coalescing) and Arrow for the few pandas steps.
 DEFAULT_CONF = {
@@ -58,8 +59,7 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root, for one run of one job."""
     root = checkpoint_root(spark)
     path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file://", "").replace("file:", ""), exist_ok=True)
+    make_folder(spark, path)
     return path
 
 
