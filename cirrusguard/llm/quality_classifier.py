@@ -68,21 +68,28 @@ def chunk_features(data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.nd
             yield _rows(sums[at]), np.searchsorted(at, starts)
 
 
-def _document_features(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each text's distinct table rows with their shares among its features."""
-    for text in texts:
-        for _, data, starts in hashing.text_chunks(pa.array([text], pa.string())):
-            rows, counts = np.unique(np.concatenate([rows for rows, _ in chunk_features(data, starts)]),
-                                     return_counts=True)
-            yield rows, (counts / max(1, counts.sum())).astype(np.float32)
+def document_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """A text's distinct table rows with their shares among its features."""
+    _, data, starts = next(hashing.text_chunks(pa.array([text], pa.string())))
+    rows, counts = np.unique(np.concatenate([rows for rows, _ in chunk_features(data, starts)]), return_counts=True)
+    return rows, (counts / max(1, counts.sum())).astype(np.float32)
 
 
-def fit(texts: list[str | None], good: list[int], seed: int = 7) -> Model:
+def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, quality, text) to doc_id, quality and the text's features, one document at a time."""
+    for batch in batches:
+        for k, text in enumerate(batch.column("text")):
+            rows, shares = document_features(text.as_py())
+            yield pa.RecordBatch.from_arrays(
+                [*batch.select(["doc_id", "quality"]).slice(k, 1).columns, pa.array([rows], pa.list_(pa.int32())),
+                 pa.array([shares], pa.list_(pa.float32()))], names=["doc_id", "quality", "rows", "shares"])
+
+
+def fit(features: list[tuple[np.ndarray, np.ndarray]], good: list[int], seed: int = 7) -> Model:
     """Learn embeddings and the softmax layer, one document at a time in a shuffled order."""
     rng = np.random.default_rng(seed)
     table = rng.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (1 << TABLE_BITS, DIMENSIONS)).astype(np.float32)
     layer, bias = np.zeros((DIMENSIONS, 2), np.float32), np.zeros(2, np.float32)
-    features = list(_document_features(texts))
     wanted = np.eye(2, dtype=np.float32)[good] if good else np.zeros((0, 2), np.float32)
     for epoch in range(EPOCHS):
         rate = RATE * (1 - epoch / EPOCHS)
@@ -138,10 +145,13 @@ def quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     labelled = labels.where(F.col("quality").isNotNull() & ~held_out()).select("doc_id", "quality")
     sample = (labelled.join(docs.select("doc_id"), "doc_id", "left_semi")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    texts = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-             .groupBy("doc_id", "quality").agg(F.min("text").alias("text")).toArrow()
+    found = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+             .groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
+             .select(F.col("doc_id").cast("bigint"), F.col("quality").cast("int"), "text")
+             .mapInArrow(_featured, "doc_id bigint, quality int, rows array<int>, shares array<float>").toArrow()
              .sort_by([("doc_id", "ascending"), ("quality", "ascending")]))
-    return fit(texts["text"].to_pylist(), texts["quality"].to_pylist()) if len(texts) else None
+    features = [(rows.values.to_numpy(), shares.values.to_numpy()) for rows, shares in zip(found["rows"], found["shares"])]
+    return fit(features, found["quality"].to_pylist()) if features else None
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -87,12 +87,20 @@ def test_classifier_is_right_on_held_out_labels(spark, data_root):
     assert right.first()[0] > 0.95
 
 
+def test_very_long_training_texts_stay_in_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "fit", lambda features, good: (features, good))
+    docs = spark.range(12).select(F.col("id").alias("doc_id"), F.repeat(F.lit("same words "), 200_000).alias("text"))
+    features, good = quality_classifier.quality_model(docs, docs.select("doc_id", F.lit(1).alias("quality")))
+    assert len(features) == len(good) > 0
+    assert all(len(rows) < 100 and shares.sum() == pytest.approx(1) for rows, shares in features)
+
+
 def test_a_repeated_id_is_one_training_document(spark, monkeypatch):
-    monkeypatch.setattr(quality_classifier, "fit", lambda texts, good: (texts, good))
+    monkeypatch.setattr(quality_classifier, "fit", lambda features, good: (features, good))
     docs = spark.createDataFrame([(1, f"text {k}") for k in range(50)] + [(3, "other")], "doc_id bigint, text string")
     labels = spark.createDataFrame([(k, k % 2) for k in range(9)], "doc_id bigint, quality int")
-    texts, _ = quality_classifier.quality_model(docs, labels.where(~quality_classifier.held_out()))
-    assert len(texts) == len(set(texts)) <= 2
+    features, _ = quality_classifier.quality_model(docs, labels.where(~quality_classifier.held_out()))
+    assert len(features) == len({rows.tobytes() for rows, _ in features}) <= 2
 
 
 def test_without_training_labels_all_documents_stay(spark):
@@ -104,7 +112,8 @@ def test_without_training_labels_all_documents_stay(spark):
 
 
 def test_scores_do_not_depend_on_neighbouring_texts(spark):
-    model = quality_classifier.fit(["good plain words here", "BAD!! BAD!!", None], [1, 0, 0])
+    learned = map(quality_classifier.document_features, ["good plain words here", "BAD!! BAD!!", None])
+    model = quality_classifier.fit(list(learned), [1, 0, 0])
     texts = ["plain words", None, "", "BAD!! words", "x", "plain words"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     score = quality_classifier.quality_score(spark, model)
