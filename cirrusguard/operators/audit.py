@@ -16,6 +16,9 @@ Scale notes
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -207,18 +210,33 @@ def event_name_counts(events: DataFrame, scope: tuple[str, ...] = ("account_id",
 
 
 def brute_force_bursts(flagged_events: DataFrame, gap_seconds: int = rules.BRUTE_FORCE_WINDOW_SECONDS,
-                       scope: tuple[str, ...] = ("account_id",)) -> DataFrame:
+                       bucket_seconds: int = 3_600, scope: tuple[str, ...] = ("account_id",)) -> DataFrame:
     """Group each user's flagged logins into bursts: a gap of more than ``gap_seconds`` starts a new burst.
 
-    Works on flagged logins only (a small share of events), ordered per user by time and ``event_id``."""
+    Starts are found inside hour buckets that also receive the last ``gap_seconds`` before them.  Only the number of
+    starts of each hour is added up over a user's whole history, so no task holds all logins of one user."""
+    if bucket_seconds < gap_seconds:
+        raise ValueError("bucket_seconds must be at least gap_seconds")
     user = [*scope, "user_name"]
-    w = Window.partitionBy(*user).orderBy("event_time", "event_id")
-    gap = epoch_micros(F.col("event_time")) - epoch_micros(F.lag("event_time").over(w))
-    starts = F.coalesce(gap > F.lit(gap_seconds * MICROS_PER_SECOND), F.lit(True)).cast("int")
-    numbered = (flagged_events.withColumn("_start", starts)
-                .withColumn("burst", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))))
-    return (numbered.groupBy(*user, "burst").agg(
-        F.min("event_time").alias("burst_start"), F.max("event_time").alias("burst_end"),
-        F.count(F.lit(1)).alias("flagged_logins"), F.count_distinct("source_ip").alias("source_addresses"),
-        F.min_by("event_id", F.struct("event_time", "event_id")).alias("first_event_id"))
-        .withColumn("burst", F.col("burst").cast("int")))
+    gap_us, bucket_us = gap_seconds * MICROS_PER_SECOND, bucket_seconds * MICROS_PER_SECOND
+    bucket = F.floor(F.col("_us") / F.lit(bucket_us)).cast("long")
+    reaches_next = F.col("_us") >= (bucket + 1) * F.lit(bucket_us) - F.lit(gap_us)
+    spread = (flagged_events.withColumn("_us", epoch_micros(F.col("event_time")))
+              .withColumn("_ahead", F.explode(F.when(reaches_next, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
+              .withColumn("_hour", bucket + F.col("_ahead")))
+    w = Window.partitionBy(*user, "_hour").orderBy("event_time", "event_id")
+    starts = (F.col("_ahead") == 0) & F.coalesce(F.col("_us") - F.lag("_us").over(w) > F.lit(gap_us), F.lit(True))
+    logins = (spread.withColumn("_start", starts.cast("int"))
+              .withColumn("_nth", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+              .filter("_ahead = 0"))
+
+    before = Window.partitionBy(*user).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = (logins.groupBy(*user, "_hour").agg(F.sum("_start").alias("_starts"))
+             .select(*[F.col(c).alias(f"_of_{c}") for c in (*user, "_hour")],
+                     F.coalesce(F.sum("_starts").over(before), F.lit(0)).alias("_earlier")))
+    same_hour = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in (*user, "_hour")])
+    return (logins.join(hours, same_hour).withColumn("burst", (F.col("_earlier") + F.col("_nth")).cast("int"))
+            .groupBy(*user, "burst").agg(
+                F.min("event_time").alias("burst_start"), F.max("event_time").alias("burst_end"),
+                F.count(F.lit(1)).alias("flagged_logins"), F.count_distinct("source_ip").alias("source_addresses"),
+                F.min_by("event_id", F.struct("event_time", "event_id")).alias("first_event_id")))

@@ -3,11 +3,14 @@
 Spark's CSV reader takes the column order of one header for all files.  Exports from different tools list
 columns in different orders, so the readers here bind every row to the header of *its own file*: files are grouped by
 their first line, and each group is read by Spark with that header's columns.  Quoted values may contain line breaks,
-so one file is one task.  Any Hadoop file system URI works.
+so one file is one task unless the caller rules them out.  Any Hadoop file system URI works.
 """
 
 from __future__ import annotations
 
+import csv
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from urllib.parse import unquote
 
@@ -36,34 +39,44 @@ LOGIN_TYPES = {
 # What the readers take a bare empty field for, so that it differs from a quoted one: NULL, not an empty text.
 BARE = "\x00bare\x00"
 
-# One CSV field after its separating comma: a quoted value (quotes doubled inside) or a run of characters
-# without a comma.  Lines are matched with a comma in front, so every field match is non-empty.
-CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+HEADER_READERS = 32     # files whose first lines are fetched at once
 
 
-def split_csv_line(line: Column) -> Column:
-    """Fields of one CSV line as text: surrounding quotes removed and doubled quotes undone."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), 1)
-    quoted = lambda f: f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-    return F.transform(raw, lambda f: F.when(
-        quoted(f), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
+def first_line(spark: SparkSession, file: str) -> str | None:
+    """The first line of a text file that isn't empty.  No more than one buffer of the file is read for it."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(file)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+    stream = path.getFileSystem(conf).open(path)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(
+        codec.createInputStream(stream) if codec else stream, "UTF-8"))
+    try:
+        line = reader.readLine()
+        while line == "":
+            line = reader.readLine()
+        return line
+    finally:
+        reader.close()
 
 
-def rows_by_header(spark: SparkSession, paths) -> DataFrame:
+def rows_by_header(spark: SparkSession, paths, line_breaks: bool = True) -> DataFrame:
     """Every data row of the CSV files as ``fields`` (map header name -> raw text).
 
-    A file's header is its first line.  Only the headers and file names reach the driver."""
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    lines = (spark.read.text(paths).select("value", "_metadata.file_path", "_metadata.file_block_start")
-             .where("file_block_start = 0 AND value <> ''").withColumn("at", F.monotonically_increasing_id()))
-    headers = (lines.groupBy("file_path").agg(F.min_by("value", "at").alias("header"))
-               .groupBy(split_csv_line(F.col("header")).alias("names")).agg(F.collect_list("file_path").alias("files")))
+    A file's header is its first line.  Only the headers and file names reach the driver.  If no quoted value contains
+    a line break, ``line_breaks=False`` lets large files be read by several tasks each."""
+    files = [unquote(file) for file in spark.read.text([paths] if isinstance(paths, str) else list(paths)).inputFiles()]
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        headers = list(pool.map(lambda file: first_line(spark, file), files))
+    by_names = defaultdict(list)
+    for file, header in zip(files, headers):
+        if header is not None:
+            by_names[tuple(next(csv.reader([header])))].append(file)
     groups = []
-    for row in headers.collect():
-        schema = ", ".join(f"c{k} string" for k in range(len(row["names"])))
-        named = {name: F.col(f"c{k}") for k, name in enumerate(row["names"]) if name}
-        read = (spark.read.schema(schema).option("header", True).option("multiLine", True).option("quote", '"')
-                .option("escape", '"').option("nullValue", BARE).csv([unquote(file) for file in row["files"]]))
+    for names, same in by_names.items():
+        schema = ", ".join(f"c{k} string" for k in range(len(names)))
+        named = {name: F.col(f"c{k}") for k, name in enumerate(names) if name}
+        read = (spark.read.schema(schema).option("header", True).option("multiLine", line_breaks).option("quote", '"')
+                .option("escape", '"').option("nullValue", BARE).csv(same))
         groups.append(read.select(
             F.map_from_arrays(F.array(*map(F.lit, named)), F.array(*named.values())).alias("fields")))
     return reduce(DataFrame.union, groups) if groups else spark.createDataFrame([], "fields map<string,string>")
@@ -87,10 +100,10 @@ def extra_fields(known) -> Column:
     return F.map_filter(F.col("fields"), lambda k, v: ~F.array_contains(known_arr, k))
 
 
-def read_audit_csv(spark: SparkSession, paths) -> DataFrame:
+def read_audit_csv(spark: SparkSession, paths, line_breaks: bool = True) -> DataFrame:
     """Audit event exports with spaced headers -> flat event columns plus ``extra_columns`` (the rest).
     A time that does not parse gives NULL, and so does an empty text; ``Read-only`` accepts True/False in any case."""
-    rows = rows_by_header(spark, paths)
+    rows = rows_by_header(spark, paths, line_breaks)
     typed = {target: field(header, "timestamp" if target == "event_time" else
                            "boolean" if target == "read_only" else "string")
              for header, target in AUDIT_HEADERS.items()}
@@ -99,10 +112,10 @@ def read_audit_csv(spark: SparkSession, paths) -> DataFrame:
                        extra_fields(AUDIT_HEADERS.keys()).alias("extra_columns"))
 
 
-def read_login_csv(spark: SparkSession, paths) -> DataFrame:
+def read_login_csv(spark: SparkSession, paths, line_breaks: bool = True) -> DataFrame:
     """Labelled or unlabelled login-feature files -> the typed feature schema (``is_attack`` NULL when the file
     has no label column) plus ``extra_columns``.  Values that do not convert give NULL; a quoted empty text stays one."""
-    rows = rows_by_header(spark, paths)
+    rows = rows_by_header(spark, paths, line_breaks)
     return rows.select(*[field(name, dtype).alias(name) for name, dtype in LOGIN_TYPES.items()],
                        extra_fields(LOGIN_TYPES.keys()).alias("extra_columns"))
 

@@ -73,6 +73,21 @@ def test_brute_force_equals_pair_count(spark, seconds):
     assert got == {f"e{i:03d}": c >= 3 for i, c in enumerate(counts)}
 
 
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.integers(min_value=0, max_value=3_000), min_size=1, max_size=25))
+def test_bursts_do_not_depend_on_bucket_edges(spark, seconds):
+    events = ops.flatten_audit(audit_frame(spark, [audit_row(f"e{i:03d}", s) for i, s in enumerate(seconds)]))
+    got = ops.brute_force_bursts(events, gap_seconds=120, bucket_seconds=150).orderBy("burst").collect()
+    want = []
+    for second in sorted(seconds):
+        if not want or second - want[-1][-1] > 120:
+            want.append([])
+        want[-1].append(second)
+    assert [r["burst"] for r in got] == list(range(1, len(want) + 1))
+    assert [r["flagged_logins"] for r in got] == [len(burst) for burst in want]
+    assert [(r["burst_end"] - r["burst_start"]).total_seconds() for r in got] == [b[-1] - b[0] for b in want]
+
+
 def recent_counts(spark, errors, seconds=None, bucket_seconds=3600):
     seconds = seconds or list(range(len(errors)))
     rows = [audit_row(f"e{i:03d}", s, name="GetObject", error="AccessDenied" if e else None)

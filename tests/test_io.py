@@ -4,6 +4,7 @@ import datetime
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from cirrusguard import schemas
 from cirrusguard.plans import exports, iam, profile
@@ -60,6 +61,27 @@ def test_empty_names_and_missing_ones_stay_apart(spark):
     assert [(r["event_id"], r["user_name"], r["hour_of_day"]) for r in back.collect()] == rows
 
 
+def test_files_without_line_breaks_in_values_are_split(spark):
+    path = fresh_dir(spark, "one large file") + "/csv"
+    write_csv(spark.range(20_000).select(F.col("id").alias("event_id"), F.lit('a, "b"').alias("user_name")).coalesce(1), path)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        whole, split = read_login_csv(spark, path), read_login_csv(spark, path, line_breaks=False)
+        assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+        assert split.agg(F.count_distinct("event_id"), F.count("*"), F.min("user_name")).first()[:] == (20_000, 20_000, 'a, "b"')
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_compressed_and_empty_files_are_read(spark):
+    path = fresh_dir(spark, "compressed") + "/csv"
+    spark.createDataFrame([("event_id,user_name",), ("5,eve",)], "value string").coalesce(1).write.option(
+        "compression", "gzip").text(path)
+    spark.createDataFrame([], "value string").write.mode("append").text(path)
+    assert [(r["event_id"], r["user_name"]) for r in read_login_csv(spark, path).collect()] == [(5, "eve")]
+
+
 def test_findings_round_trip(spark, data_root):
     findings = iam.iam_risk_audit(spark, f"{data_root}/sf0.01")
     back = exports.export_findings(spark, findings, f"{fresh_dir(spark, 'export-test')}/csv")
