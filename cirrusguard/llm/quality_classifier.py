@@ -13,7 +13,7 @@ Without any label to train on there is no model: scores are null, and the filter
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -68,24 +68,52 @@ def chunk_features(data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.nd
             yield _rows(sums[at]), np.searchsorted(at, starts)
 
 
+def _feature_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    _, data, starts = next(hashing.text_chunks(pa.array([text], pa.string())))
+    return np.unique(np.concatenate([rows for rows, _ in chunk_features(data, starts)]), return_counts=True)
+
+
+def _shares(counts: np.ndarray) -> np.ndarray:
+    return (counts / max(1, counts.sum())).astype(np.float32)
+
+
 def document_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """A text's distinct table rows with their shares among its features."""
-    _, data, starts = next(hashing.text_chunks(pa.array([text], pa.string())))
-    rows, counts = np.unique(np.concatenate([rows for rows, _ in chunk_features(data, starts)]), return_counts=True)
-    return rows, (counts / max(1, counts.sum())).astype(np.float32)
+    rows, counts = _feature_counts(text)
+    return rows, _shares(counts)
+
+
+class PackedFeatures(Sequence):
+    """Features of the training documents, compressed to about a fifth and unpacked one document at a time."""
+
+    def __init__(self, packed: list[bytes], sizes: list[int]):
+        self.packed, self.sizes = packed, sizes
+
+    @staticmethod
+    def pack(rows: np.ndarray, counts: np.ndarray) -> bytes:
+        """Rows in rising order are kept as their differences, which are small."""
+        return pa.compress(np.concatenate([np.diff(rows, prepend=0), counts]).astype(np.int32), "zstd", asbytes=True)
+
+    def __len__(self) -> int:
+        return len(self.packed)
+
+    def __getitem__(self, k: int) -> tuple[np.ndarray, np.ndarray]:
+        values = np.frombuffer(pa.decompress(self.packed[k], 8 * self.sizes[k], "zstd"), np.int32)
+        steps, counts = values.reshape(2, -1)
+        return np.cumsum(steps), _shares(counts)
 
 
 def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, quality, text) to doc_id, quality and the text's features, one document at a time."""
+    """(doc_id, quality, text) to doc_id, quality and the text's packed features, one document at a time."""
     for batch in batches:
         for k, text in enumerate(batch.column("text")):
-            rows, shares = document_features(text.as_py())
+            rows, counts = _feature_counts(text.as_py())
             yield pa.RecordBatch.from_arrays(
-                [*batch.select(["doc_id", "quality"]).slice(k, 1).columns, pa.array([rows], pa.list_(pa.int32())),
-                 pa.array([shares], pa.list_(pa.float32()))], names=["doc_id", "quality", "rows", "shares"])
+                [*batch.select(["doc_id", "quality"]).slice(k, 1).columns, pa.array([len(rows)], pa.int32()),
+                 pa.array([PackedFeatures.pack(rows, counts)])], names=["doc_id", "quality", "n_rows", "packed"])
 
 
-def fit(features: list[tuple[np.ndarray, np.ndarray]], good: list[int], seed: int = 7) -> Model:
+def fit(features: Sequence[tuple[np.ndarray, np.ndarray]], good: list[int], seed: int = 7) -> Model:
     """Learn embeddings and the softmax layer, one document at a time in a shuffled order."""
     rng = np.random.default_rng(seed)
     table = rng.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (1 << TABLE_BITS, DIMENSIONS)).astype(np.float32)
@@ -148,9 +176,9 @@ def quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     found = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
              .groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
              .select(F.col("doc_id").cast("bigint"), F.col("quality").cast("int"), "text")
-             .mapInArrow(_featured, "doc_id bigint, quality int, rows array<int>, shares array<float>").toArrow()
+             .mapInArrow(_featured, "doc_id bigint, quality int, n_rows int, packed binary").toArrow()
              .sort_by([("doc_id", "ascending"), ("quality", "ascending")]))
-    features = [(rows.values.to_numpy(), shares.values.to_numpy()) for rows, shares in zip(found["rows"], found["shares"])]
+    features = PackedFeatures(found["packed"].to_pylist(), found["n_rows"].to_pylist())
     return fit(features, found["quality"].to_pylist()) if features else None
 
 
