@@ -95,6 +95,14 @@ def test_very_long_training_texts_stay_in_the_tasks(spark, monkeypatch):
     assert all(len(rows) < 100 and shares.sum() == pytest.approx(1) for rows, shares in features)
 
 
+@pytest.mark.parametrize("text", ["some words, some more words", "x", "", None])
+def test_packed_features_come_back_whole(text):
+    rows, counts = quality_classifier._feature_counts(text)
+    packed = quality_classifier.PackedFeatures([quality_classifier.PackedFeatures.pack(rows, counts)], [len(rows)])
+    for found, wanted in zip(packed[0], quality_classifier.document_features(text), strict=True):
+        assert found.tolist() == wanted.tolist()
+
+
 def test_a_repeated_id_is_one_training_document(spark, monkeypatch):
     monkeypatch.setattr(quality_classifier, "fit", lambda features, good: (features, good))
     docs = spark.createDataFrame([(1, f"text {k}") for k in range(50)] + [(3, "other")], "doc_id bigint, text string")
