@@ -153,3 +153,9 @@ def test_results_survive_repartitioning(spark, table_dir):
     shuffled = events.repartition(13, F.rand(7))
     b = compare.spark_rows(ops.brute_force_flags(shuffled).select("event_id", "brute_force_detected"))
     assert a == b
+
+
+def test_each_payload_is_parsed_once(spark, capsys):
+    ops.curate_audit(audit_frame(spark, [audit_row("e1", 0)])).explain("extended")
+    optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert optimized.count("from_json(") == 2     # the record, and the identity inside it

@@ -10,6 +10,7 @@ from cirrusguard import schemas
 from cirrusguard.plans import exports, iam, profile
 from cirrusguard.session import fresh_dir
 from cirrusguard.sources.csv import read_audit_csv, read_csv_text, read_login_csv, write_csv
+from cirrusguard.sources.outputs import write_table
 from tests import compare
 
 WHEN = datetime.datetime(2026, 9, 1, 8, 30, 15, 123456, tzinfo=datetime.timezone.utc)
@@ -112,3 +113,13 @@ def test_missing_column_is_named(spark, small_dir):
     tables.buckets(spark, small_dir).drop("grants").write.parquet(f"{folder}/buckets.parquet")
     with pytest.raises(ValueError, match="grants"):
         tables.buckets(spark, folder)
+
+
+@pytest.mark.parametrize("summary", [False, True])
+def test_partitioned_tables_have_one_file_for_each_partition(spark, summary):
+    path = fresh_dir(spark, "partitioned-write") + "/table"
+    rows = spark.range(0, 600, 1, 6).select("id", (F.col("id") % 5).cast("string").alias("account_id"))
+    write_table(rows, path, ["account_id"], summary=summary)
+    written = spark.read.parquet(path)
+    assert written.count() == 600
+    assert len(written.inputFiles()) == 5
