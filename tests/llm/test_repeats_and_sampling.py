@@ -61,6 +61,16 @@ def test_blocks_agree_on_passages_that_each_holds_only_once(spark, monkeypatch):
     assert [found[k] for k in range(len(texts))] == list(plain_removal(texts))
 
 
+def test_the_text_that_is_left_is_returned(spark):
+    rng = random.Random(6)
+    own, other, shared = letters(rng, 500), letters(rng, 450), "".join(rng.choices("abcdefgh", k=600))
+    texts = [f"{own}1{shared}2{other}", f"3{shared}4", other[:300], None, "é" + "b" * 399 + "!", "ũ" + "b" * 399 + "?"]
+    # The passage that the last two share begins with the second byte of their first letters.
+    found = {row["doc_id"]: row["text"] for row in suffix_dedup.without_repeats(frame(spark, texts)).collect()}
+    assert [found[k] for k in range(4)] == [f"{own}12{other}", "34", other[:300], ""]
+    assert [found[4], found[5]] == ["!", "?"]
+
+
 def test_all_differences_are_covered():
     cover, modulus = suffix_dedup.COVER, suffix_dedup.MODULUS
     assert {(a - b) % modulus for a in cover for b in cover} == set(range(modulus))
